@@ -2,7 +2,7 @@
 
 import pytest
 
-from taxilake.jobs import loading, storage, views
+from taxilake.jobs import loading, storage, streams, views
 from taxilake.jobs import statement as job_statement
 from taxilake.plans import statement
 from tests.helpers import assert_same_bag, duckdb_rows
@@ -18,6 +18,9 @@ JOBS = {
     "read_trips_by_day_view": (views.read_trips_by_day_view, job_statement),
     "view_keyed_lookup": (views.view_keyed_lookup, job_statement),
     "trip_hour_rollup": (views.trip_hour_rollup, statement),
+    "stream_trips_by_day": (streams.stream_trips_by_day, job_statement),
+    "stream_hourly_tip_sums": (streams.stream_hourly_tip_sums, job_statement),
+    "stream_density_updates": (streams.stream_density_updates, job_statement),
 }
 
 
