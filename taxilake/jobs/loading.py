@@ -14,7 +14,14 @@ from taxilake.functions.time import month_key, utc_date
 from taxilake.plans import loading as L
 from taxilake.schema import PICKUP, TRIP_FIELDS, TRIP_SCHEMA
 from taxilake.session import fresh_dir
+from taxilake.plans.loading import LOADED, loaded_rows
+from taxilake.sources.archives import archives_without_members, land_members
+from taxilake.sources.csv_lines import parse_trip_lines
 from taxilake.sources.loader import Interrupted, decide, load_files, stage_lines
+from taxilake.views import ViewCatalog
+import logging
+
+log = logging.getLogger("taxilake.load")
 from taxilake.sources.store import VersionedTable
 from taxilake.sources.tables import read_feed_files, read_feed_lines
 
@@ -135,3 +142,61 @@ def resume_load_after_stop(spark: SparkSession, data_dir: str,
         except Interrupted:
             stops += 1
     return table.read()
+
+
+def read_trip_archive(spark: SparkSession, archive_folder: str) -> DataFrame:
+    """Typed, judged lines of the CSV members (any depth, any case) of every
+    ZIP archive under ``archive_folder``; archives without a CSV member are
+    logged as errors and yield no rows."""
+    landed = land_members(spark, archive_folder, fresh_dir(spark, "unpacked"), "csv_any")
+    archives_without_members(landed)
+    lines = landed.where(F.col("line_no") > 1)
+    return parse_trip_lines(lines).select("archive", "path", "line_no", "bad", *TRIP_FIELDS)
+
+
+def archive_load_and_build_views(spark: SparkSession, archive_folder: str):
+    """The deployed loader: archive by archive in name order, load the
+    top-level '*.csv' members in name order, stop a run at its first bad
+    member, and rebuild the views after runs without error.
+
+    Returns (trip table, view catalog, errors).  All runs are judged in one
+    distributed pass.  The rows of the runs up to the last clean one are
+    committed first and the views rebuilt over that version, as the
+    sequential loader leaves them; the loaded files of later (failed) runs
+    are committed after.
+    """
+    base = fresh_dir(spark, "archive-load")
+    landed = land_members(spark, archive_folder, f"{base}/unpacked", "csv_top")
+    empty = archives_without_members(landed)
+    files = (landed.where(F.col("line_no") == 0)
+                   .select("file_id", "archive", "path", F.col("archive").alias("drop_dir")))
+    lines = landed.where(F.col("line_no") >= 1).select("file_id", "line_no", "line")
+    staged = stage_lines(spark, files, lines, f"{base}/staging")
+    decided = decide(files, staged, "stop", "archive").checkpoint()
+    errors = [r.error for r in decided.where(F.col("error").isNotNull())
+              .orderBy("archive", "path").collect()]
+    errors += [f"archive {a} holds no CSV member" for a in empty]
+    for message in errors:
+        log.error(message)
+    failed = {r.archive for r in decided.where(F.col("status") != LOADED)
+              .select("archive").distinct().collect()} | set(empty)
+    runs = sorted({r.archive for r in landed.select("archive").distinct().collect()})
+    clean = [a for a in runs if a not in failed]
+    table = VersionedTable(spark, f"{base}/trips", TRIP_SCHEMA)
+    catalog = ViewCatalog(spark, f"{base}/views")
+    loaded = decided.where(F.col("status") == LOADED)
+    if clean:
+        upto = F.col("archive") <= clean[-1]
+        table.append(loaded_rows(staged, loaded.where(upto)), note="runs up to the last clean one")
+        catalog.refresh_all(table.read())
+        later = loaded.where(~upto)
+    else:
+        later = loaded
+    table.append(loaded_rows(staged, later), note="runs after the last clean one")
+    return table, catalog, errors
+
+
+def archive_load_rows(spark: SparkSession, archive_folder: str) -> DataFrame:
+    """The trip table after :func:`archive_load_and_build_views`."""
+    table, _, _ = archive_load_and_build_views(spark, archive_folder)
+    return table.read()
