@@ -117,3 +117,7 @@ def heavy_hitter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trip table, 19 columns in table order, nothing converted."""
     return read_trips(spark, data_dir)
+
+
+def dense_cell_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.dense_cell_regions(read_trips(spark, data_dir))

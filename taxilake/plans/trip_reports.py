@@ -264,3 +264,51 @@ def heavy_hitter_cells(trips: DataFrame, share: float = 0.01) -> DataFrame:
     return (counts.withColumn("__n", total)
                   .where(F.col("taxi_count") > F.col("__n") * share)
                   .select("lon_grid", "lat_grid", "taxi_count"))
+
+
+def _cell_key(lon: F.Column, lat: F.Column) -> F.Column:
+    """A long ordered by (lon_grid, lat_grid); 0.001-degree cells only."""
+    return ((lon * 1000).cast("long") + 180_000) * 1_000_000 + ((lat * 1000).cast("long") + 90_000)
+
+
+def _key_lon(key: F.Column) -> F.Column:
+    return ((F.floor(key / 1_000_000) - 180_000) / 1000).cast("decimal(7,3)")
+
+
+def _key_lat(key: F.Column) -> F.Column:
+    return ((F.pmod(key, F.lit(1_000_000)) - 90_000) / 1000).cast("decimal(7,3)")
+
+
+def dense_cell_regions(trips: DataFrame, busy_share: float = 1e-4) -> DataFrame:
+    """Connected regions of busy pickup cells (eight-neighbour touching).
+
+    A cell is busy when it holds at least ``busy_share`` of all in-box
+    pickups.  Neighbour pairs come from an equi-join on the eight shifted
+    cell keys (no pairwise comparison); regions are the connected
+    components, labelled by their cell with the smallest lon_grid, then
+    lat_grid.
+    """
+    from taxilake.operators.components import connected_components
+
+    counts = count_cells(cells_in_box(trips))
+    total = F.sum("taxi_count").over(Window.partitionBy())
+    busy = (counts.withColumn("__n", total)
+                  .where(F.col("taxi_count") >= F.col("__n") * busy_share)
+                  .select("lon_grid", "lat_grid", "taxi_count",
+                          _cell_key(F.col("lon_grid"), F.col("lat_grid")).alias("id"))
+                  .checkpoint())
+    shifts = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
+    near = busy.select("id", F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                                                for dx, dy in shifts])).alias("o"))
+    # Shifting a key by dx cells of longitude moves it by dx * 1e6; by dy of latitude, by dy.
+    candidates = near.select(F.col("id").alias("src"),
+                             (F.col("id") + F.col("o.dx") * 1_000_000 + F.col("o.dy")).alias("dst"))
+    edges = candidates.join(busy.select(F.col("id").alias("dst")), "dst", "left_semi")
+    regions = connected_components(busy.select("id"), edges)
+    sized = (busy.join(regions, "id")
+                 .withColumn("region_cells", F.count("*").over(Window.partitionBy("component")))
+                 .withColumn("region_trips", F.sum("taxi_count").over(Window.partitionBy("component"))))
+    return sized.select("lon_grid", "lat_grid", "taxi_count",
+                        _key_lon(F.col("component")).alias("region_lon"),
+                        _key_lat(F.col("component")).alias("region_lat"),
+                        "region_cells", F.col("region_trips").cast("bigint"))
