@@ -244,12 +244,19 @@ def trip_duration_quantiles_by_hour(trips: DataFrame, accuracy: int = 10_000) ->
                         F.col("q")[2].alias("p99_seconds")))
 
 
-def distinct_cells_by_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct in-box pickup cells per UTC day (HyperLogLog++)."""
+def distinct_cells_by_day(trips: DataFrame) -> DataFrame:
+    """Distinct in-box pickup cells per UTC day.
+
+    Counted exactly in two map-side-combined aggregations: (day, cell) pairs
+    first, then pairs per day.  The box holds a fixed number of cells, so
+    the pairs stay bounded by days x cells however many trips there are.
+    (A HyperLogLog sketch is off by one cell on small days, more than the
+    5% the report allows.)
+    """
     cells = cells_in_box(trips, keep=(utc_date(PICKUP).alias("trip_date"),))
-    return (cells.groupBy("trip_date")
-                 .agg(F.approx_count_distinct(F.struct("lon_grid", "lat_grid"), rsd)
-                      .cast("double").alias("distinct_cells")))
+    pairs = cells.groupBy("trip_date", "lon_grid", "lat_grid").agg(F.count("*").alias("c"))
+    return (pairs.groupBy("trip_date")
+                 .agg(F.count("*").cast("double").alias("distinct_cells")))
 
 
 def heavy_hitter_cells(trips: DataFrame, share: float = 0.01) -> DataFrame:
