@@ -121,3 +121,28 @@ def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_cell_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.dense_cell_regions(read_trips(spark, data_dir))
+
+
+def pickup_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilake.plans.models import pickup_hotspot_clusters as run
+    return run(read_trips(spark, data_dir))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilake.plans.models import trip_duration_model as run
+    return run(read_trips(spark, data_dir))
+
+
+def tip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilake.plans.models import tip_amount_model as run
+    return run(read_trips(spark, data_dir))
+
+
+def daily_trip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilake.plans.models import daily_trip_forecast as run
+    return run(read_trips(spark, data_dir))
+
+
+def fare_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from taxilake.plans.models import fare_anomaly_detection as run
+    return run(read_trips(spark, data_dir))
