@@ -20,16 +20,19 @@ class BoundingBox:
 CITY_BOX = BoundingBox(west=-74.05, east=-73.75, south=40.63, north=40.85)
 
 
-def in_box(lon: Column | str, lat: Column | str, box: BoundingBox = CITY_BOX) -> Column:
-    """True when both coordinates lie inside the box (bounds inclusive).
-
-    Tested on the unrounded doubles.  NULL and NaN are never inside: the
-    result is false for them, not NULL, so it can be counted directly.
-    """
+def box_filter(lon: Column | str, lat: Column | str, box: BoundingBox = CITY_BOX) -> Column:
+    """Filter condition: both coordinates inside the box (bounds inclusive),
+    on the unrounded doubles.  NULL and NaN never pass.  Plain range
+    comparisons, so Parquet can skip row groups by min/max statistics."""
     lon = F.col(lon) if isinstance(lon, str) else lon
     lat = F.col(lat) if isinstance(lat, str) else lat
-    inside = lon.between(box.west, box.east) & lat.between(box.south, box.north)
-    return F.coalesce(inside, F.lit(False))
+    return lon.between(box.west, box.east) & lat.between(box.south, box.north)
+
+
+def in_box(lon: Column | str, lat: Column | str, box: BoundingBox = CITY_BOX) -> Column:
+    """As :func:`box_filter`, but false (not NULL) for NULL coordinates, so
+    it can be negated and counted directly."""
+    return F.coalesce(box_filter(lon, lat, box), F.lit(False))
 
 
 def _significant15(x: Column) -> Column:

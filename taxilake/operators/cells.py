@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.functions.geo import CITY_BOX, BoundingBox, grid_cell, in_box
+from taxilake.functions.geo import CITY_BOX, BoundingBox, box_filter, grid_cell
 from taxilake.schema import PICKUP
 from taxilake.functions.time import utc_hour, utc_date
 
@@ -18,7 +18,7 @@ def cells_in_box(trips: DataFrame, lon: str = "pickup_longitude",
     The box test runs on the raw doubles, so Parquet can skip row groups by
     their min/max statistics before any cell is computed.
     """
-    kept = trips.where(in_box(lon, lat, box))
+    kept = trips.where(box_filter(lon, lat, box))
     return kept.select(grid_cell(lon, digits).alias("lon_grid"),
                        grid_cell(lat, digits).alias("lat_grid"), *keep)
 

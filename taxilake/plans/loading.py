@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.schema import TRIP_FIELDS
-from taxilake.sources.csv_lines import parse_trip_lines
+from taxilake.sources.csv_lines import parse_trip_lines, spread_small_input
 
 LOADED, REJECTED, NOT_ATTEMPTED = "loaded", "rejected", "not attempted"
 
@@ -58,7 +58,7 @@ def parse_files(files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Judged data lines (line_no > 1) of the given files, with file_id."""
     lines = (feed_lines.where(F.col("line_no") > 1)
                        .join(files.select("file_id"), "file_id", "left_semi"))
-    return parse_trip_lines(lines)
+    return parse_trip_lines(spread_small_input(lines))
 
 
 def file_verdicts(files: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions.geo import CITY_BOX, BoundingBox, grid_cell, in_box
+from taxilake.functions.geo import CITY_BOX, BoundingBox, box_filter, grid_cell, in_box
 from taxilake.functions.time import (
     duration_micros,
     month_key,
@@ -47,8 +47,8 @@ def dropoff_density(trips: DataFrame, box: BoundingBox = CITY_BOX) -> DataFrame:
 
 def pickup_dropoff_cell_pairs(trips: DataFrame, box: BoundingBox = CITY_BOX) -> DataFrame:
     """Trips per (pickup cell, dropoff cell), both ends inside the box."""
-    kept = trips.where(in_box("pickup_longitude", "pickup_latitude", box)
-                       & in_box("dropoff_longitude", "dropoff_latitude", box))
+    kept = trips.where(box_filter("pickup_longitude", "pickup_latitude", box)
+                       & box_filter("dropoff_longitude", "dropoff_latitude", box))
     return (kept.groupBy(grid_cell("pickup_longitude").alias("pickup_lon_grid"),
                          grid_cell("pickup_latitude").alias("pickup_lat_grid"),
                          grid_cell("dropoff_longitude").alias("dropoff_lon_grid"),
