@@ -57,17 +57,22 @@ def write_bucketed(spark: SparkSession, trips: DataFrame, folder: str, buckets:
     """Store trips in ``buckets`` hash buckets of ``key``; a NULL key fails
     the write and nothing becomes readable.
 
-    Rows are first hash-partitioned into a multiple of ``buckets`` tasks by
-    the same key, so each task writes a single bucket's file and the file
-    count stays bounded as the table grows.
+    Rows are shuffled on (bucket number, a hash of the whole record): each
+    task then holds whole buckets' slices and writes one file per bucket it
+    holds, so the file count stays bounded, and a hot key is spread over
+    several tasks instead of landing in one.  The bucket number is Spark's
+    own (``pmod(hash(key), buckets)``), so the files keep bucketing's
+    promise: all rows of a key sit in the same bucket.
     """
     checked = trips.withColumn(
         key, F.when(F.col(key).isNull(),
                     F.raise_error(F.lit(f"refusing a row without {key}"))).otherwise(F.col(key)))
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = buckets * max(1, parallel // buckets)
+    spread = max(1, parallel // buckets)
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    record = F.pmod(F.xxhash64(*[F.col(c) for c in trips.columns]), F.lit(spread))
     name = f"trips_bucketed_{uuid.uuid4().hex[:12]}"
-    (checked.repartition(tasks, key).write.mode("errorifexists")
+    (checked.repartition(buckets * spread, bucket, record).write.mode("errorifexists")
             .option("path", folder).bucketBy(buckets, key).sortBy(key)
             .saveAsTable(name))
     return spark.table(name)
