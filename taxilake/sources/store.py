@@ -85,13 +85,17 @@ class VersionedTable:
             raise NotPopulated(f"table {self.path} has no committed version")
         return self.schema
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows at ``version`` (default: the newest)."""
+    def read(self, version: int | None = None, missing_ok: bool = True) -> DataFrame:
+        """The table's rows at ``version`` (default: the newest).
+
+        With no committed version, an empty table of the declared schema,
+        or :class:`NotPopulated` when ``missing_ok`` is false.
+        """
         commits = self.commits()
         if version is not None:
             commits = [c for c in commits if c.version <= version]
         if not commits:
-            if self.schema is None:
+            if self.schema is None or not missing_ok:
                 raise NotPopulated(f"table {self.path} has no committed version")
             return self.spark.createDataFrame([], self.schema)
         commit = commits[-1]

@@ -85,6 +85,9 @@ class ViewCatalog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs = dict(specs or DASHBOARD_VIEWS)
+        # Definitions never change once written, so a name seen defined
+        # need not be looked up on storage again.
+        self._known: set[str] = set()
 
     def _table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}")
@@ -93,10 +96,15 @@ class ViewCatalog:
         return f"{self.root}/{name}/_definition"
 
     def is_defined(self, name: str) -> bool:
+        if name in self._known:
+            return True
         try:
-            return self.spark.read.schema(_DEFINITION).json(self._definition_path(name)).count() > 0
+            found = self.spark.read.schema(_DEFINITION).json(self._definition_path(name)).count() > 0
         except AnalysisException:
             return False
+        if found:
+            self._known.add(name)
+        return found
 
     def define(self, name: str) -> None:
         """Register a view without computing or storing any data."""
@@ -107,6 +115,7 @@ class ViewCatalog:
         spec = self.specs[name]
         (self.spark.createDataFrame([(name, list(spec.keys))], _DEFINITION).coalesce(1)
              .write.mode("errorifexists").json(self._definition_path(name)))
+        self._known.add(name)
 
     def _require(self, name: str) -> ViewSpec:
         if not self.is_defined(name):
@@ -122,8 +131,7 @@ class ViewCatalog:
 
     def refresh(self, name: str, trips: DataFrame) -> int:
         """Recompute the view from ``trips`` in full and swap it in."""
-        spec = self._require(name)
-        return self.store(name, spec.query(trips))
+        return self.store(name, self._require(name).query(trips))
 
     def version_of(self, name: str) -> int | None:
         """The view's current version number (None before its first refresh)."""
@@ -134,19 +142,14 @@ class ViewCatalog:
         """Every row of the view as of its last refresh (or of ``version``),
         in display order."""
         spec = self._require(name)
-        table = self._table(name)
-        if table.current() is None:
-            raise NotPopulated(f"view {name} has not been populated")
-        df = table.read(version).orderBy(*[o() for o in spec.display_order])
+        df = self._table(name).read(version, missing_ok=False).orderBy(
+            *[o() for o in spec.display_order])
         return df.limit(limit) if limit is not None else df
 
     def lookup(self, name: str, predicate: Column) -> DataFrame:
         """Rows of the view matching a predicate on its keys."""
         self._require(name)
-        table = self._table(name)
-        if table.current() is None:
-            raise NotPopulated(f"view {name} has not been populated")
-        return table.read().where(predicate)
+        return self._table(name).read(missing_ok=False).where(predicate)
 
     def refresh_all(self, trips: DataFrame, names: list[str] | None = None) -> DataFrame:
         """Refresh each view in turn; a failure is reported and the rest go
