@@ -16,11 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxilake.session import storage_root
+
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(id, component) for every vertex; component is the smallest id of
     its component.  ``vertices`` has ``id``; ``edges`` has ``src``, ``dst``
     (either direction is enough)."""
+    storage_root(vertices.sparkSession)  # checkpoints need the shared folder
     both = (edges.select("src", "dst")
                  .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                  .distinct().checkpoint())

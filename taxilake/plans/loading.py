@@ -56,9 +56,9 @@ def archive_top_members(feed_files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Judged data lines (line_no > 1) of the given files, with file_id."""
-    lines = (feed_lines.where(F.col("line_no") > 1)
+    lines = (spread_small_input(feed_lines).where(F.col("line_no") > 1)
                        .join(files.select("file_id"), "file_id", "left_semi"))
-    return parse_trip_lines(spread_small_input(lines))
+    return parse_trip_lines(lines)
 
 
 def file_verdicts(files: DataFrame, parsed: DataFrame) -> DataFrame:

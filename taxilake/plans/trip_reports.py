@@ -296,7 +296,9 @@ def dense_cell_regions(trips: DataFrame, busy_share: float = 1e-4) -> DataFrame:
     lat_grid.
     """
     from taxilake.operators.components import connected_components
+    from taxilake.session import storage_root
 
+    storage_root(trips.sparkSession)  # the busy cells are checkpointed there
     counts = count_cells(cells_in_box(trips))
     total = F.sum("taxi_count").over(Window.partitionBy())
     busy = (counts.withColumn("__n", total)

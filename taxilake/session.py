@@ -38,21 +38,22 @@ def build_session(app_name: str = "taxilake", master: str | None = None,
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Shared folder for tables, views, snapshots and stream checkpoints.
+    """Shared folder for tables, views, snapshots, stream checkpoints and
+    ``DataFrame.checkpoint()`` data.
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint directory set on the
-    context).  Only a local-mode session may fall back to a fresh temporary
-    folder; on a cluster the setting must name storage every executor sees.
+    context), and made the context's checkpoint directory if it is not yet.
+    Only a local-mode session may fall back to a fresh temporary folder; on
+    a cluster the setting must name storage every executor sees.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="taxilake-"))
-        root = spark.sparkContext.getCheckpointDir()
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="taxilake-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
