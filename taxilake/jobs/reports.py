@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from taxilake.operators.ordering import sorted_small
 
 from taxilake.plans import trip_reports as R
 from taxilake.plans import trip_views as V
@@ -10,28 +13,30 @@ from taxilake.sources.tables import read_trips
 
 
 def trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.trips_by_day(read_trips(spark, data_dir)).orderBy("trip_date")
+    return sorted_small(V.trips_by_day(read_trips(spark, data_dir)), "trip_date")
 
 
 def avg_trip_duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.avg_trip_duration_by_hour(read_trips(spark, data_dir)).orderBy("pickup_hour")
+    return sorted_small(V.avg_trip_duration_by_hour(read_trips(spark, data_dir)), "pickup_hour")
 
 
 def tips_mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.tips_mom_change(read_trips(spark, data_dir)).orderBy("month", "pickup_hour")
+    return sorted_small(V.tips_mom_change(read_trips(spark, data_dir)), "month", "pickup_hour")
 
 
 def tips_qoq_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.tips_qoq_change(read_trips(spark, data_dir)).orderBy("quarter", "pickup_hour")
+    return sorted_small(V.tips_qoq_change(read_trips(spark, data_dir)), "quarter", "pickup_hour")
 
 
 def tips_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.tips_yoy_change(read_trips(spark, data_dir)).orderBy("year", "pickup_hour")
+    return sorted_small(V.tips_yoy_change(read_trips(spark, data_dir)), "year", "pickup_hour")
 
 
 def taxi_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.taxi_density(read_trips(spark, data_dir)).orderBy(
-        "taxi_count", "lat_grid", "lon_grid", ascending=[False, True, True])
+    """Busiest cell first (ties by lat_grid, lon_grid); the grid inside the
+    box is bounded, so the result is small."""
+    return sorted_small(V.taxi_density(read_trips(spark, data_dir)),
+                        F.desc("taxi_count"), "lat_grid", "lon_grid")
 
 
 def trips_mom_change(spark: SparkSession, data_dir: str) -> DataFrame:

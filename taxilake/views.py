@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taxilake.operators.ordering import sorted_small
 from taxilake.plans import trip_views as V
 from taxilake.sources.store import NotPopulated, VersionedTable
 
@@ -142,8 +143,9 @@ class ViewCatalog:
         """Every row of the view as of its last refresh (or of ``version``),
         in display order."""
         spec = self._require(name)
-        df = self._table(name).read(version, missing_ok=False).orderBy(
-            *[o() for o in spec.display_order])
+        # Views are small by construction (days, hours, months, box cells).
+        df = sorted_small(self._table(name).read(version, missing_ok=False),
+                          *[o() for o in spec.display_order])
         return df.limit(limit) if limit is not None else df
 
     def lookup(self, name: str, predicate: Column) -> DataFrame:
