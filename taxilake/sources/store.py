@@ -4,7 +4,7 @@ A table lives in one folder::
 
     <table>/data/<commit>/      Parquet files written by one commit
     <table>/ledger/<commit>/    optional ids recorded with the commit
-    <table>/_log/version=N/     the commit record (JSON), written last
+    <table>/_log/N.json         the commit record, written last
 
 A commit writes its data first and its record last; the record lists every
 data folder live at that version.  Readers use the greatest version whose
@@ -20,19 +20,10 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-RECORD_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("operation", T.StringType()),
-    T.StructField("data_dirs", T.ArrayType(T.StringType())),
-    T.StructField("ledger_dirs", T.ArrayType(T.StringType())),
-    T.StructField("rows", T.LongType()),
-    T.StructField("note", T.StringType()),
-    T.StructField("schema_json", T.StringType()),
-])
+from taxilake.sources import meta
 
 
 @dataclass
@@ -59,20 +50,28 @@ class VersionedTable:
         self.schema = schema
 
     # ------------------------------------------------------------ history
+    def _record_path(self, version: int) -> str:
+        return f"{self.path}/_log/{version:012d}.json"
+
+    @staticmethod
+    def _from_record(r: dict) -> Commit:
+        return Commit(r["version"], r["operation"], list(r.get("data_dirs") or []),
+                      list(r.get("ledger_dirs") or []), r.get("rows") or 0, r.get("note"),
+                      r.get("schema_json"))
+
+    def _versions(self) -> list[int]:
+        return [int(n[:-5]) for n in meta.list_names(f"{self.path}/_log", ".json")]
+
     def commits(self) -> list[Commit]:
-        try:
-            records = (self.spark.read.schema(RECORD_SCHEMA)
-                       .option("recursiveFileLookup", "true").json(f"{self.path}/_log"))
-            rows = records.collect()
-        except AnalysisException:
-            return []
-        return sorted((Commit(r.version, r.operation, list(r.data_dirs or []),
-                              list(r.ledger_dirs or []), r.rows or 0, r.note, r.schema_json)
-                       for r in rows), key=lambda c: c.version)
+        """Every commit, oldest first."""
+        records = (meta.read_json(self._record_path(v)) for v in self._versions())
+        return [self._from_record(r) for r in records if r is not None]
 
     def current(self) -> Commit | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        versions = self._versions()
+        if not versions:
+            return None
+        return self._from_record(meta.read_json(self._record_path(versions[-1])))
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -91,9 +90,13 @@ class VersionedTable:
         With no committed version, an empty table of the declared schema,
         or :class:`NotPopulated` when ``missing_ok`` is false.
         """
-        commits = self.commits()
-        if version is not None:
-            commits = [c for c in commits if c.version <= version]
+        if version is None:
+            latest = self.current()
+            commits = [latest] if latest else []
+        else:
+            versions = [v for v in self._versions() if v <= version]
+            commits = [self._from_record(meta.read_json(self._record_path(versions[-1])))] \
+                if versions else []
         if not commits:
             if self.schema is None or not missing_ok:
                 raise NotPopulated(f"table {self.path} has no committed version")
@@ -113,10 +116,17 @@ class VersionedTable:
 
     # ------------------------------------------------------------ writing
     def _write_data(self, df: DataFrame, partition_by: list[str] | None = None,
-                    sort_by: list[str] | None = None, buckets: int | None = None) -> str:
+                    sort_by: list[str] | None = None, files: int | None = None) -> str:
+        """Write ``df`` to a new data folder.  With ``sort_by`` the rows are
+        range-partitioned into ``files`` files (one when not given, for
+        small results such as views) and sorted within each, so readers
+        filtering on the keys skip files and row groups by their min/max
+        statistics."""
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         if sort_by:
-            df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+            spread = df.repartitionByRange(files, *sort_by) if files and files > 1 \
+                else df.repartition(1)
+            df = spread.sortWithinPartitions(*sort_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -124,24 +134,23 @@ class VersionedTable:
         return folder
 
     def _record(self, commit: Commit) -> None:
-        record = {
+        meta.write_json(self._record_path(commit.version), {
             "version": commit.version, "operation": commit.operation,
             "data_dirs": commit.data_dirs, "ledger_dirs": commit.ledger_dirs,
             "rows": commit.rows, "note": commit.note, "schema_json": commit.schema_json,
-        }
-        (self.spark.createDataFrame([record], RECORD_SCHEMA).coalesce(1)
-             .write.mode("errorifexists").json(f"{self.path}/_log/version={commit.version:012d}"))
+        })
 
     def commit(self, df: DataFrame, operation: str = "append", note: str | None = None,
                ledger: DataFrame | None = None, sort_by: list[str] | None = None,
-               partition_by: list[str] | None = None, count: bool = True) -> Commit:
+               partition_by: list[str] | None = None, files: int | None = None,
+               count: bool = True) -> Commit:
         """Write ``df`` and commit it as an append or a replacement.
 
         The row count is read back from the written files (not recomputed
         from ``df``), so the record states exactly what was stored.
         """
         previous = self.current()
-        folder = self._write_data(df, partition_by=partition_by, sort_by=sort_by)
+        folder = self._write_data(df, partition_by=partition_by, sort_by=sort_by, files=files)
         ledger_dirs: list[str] = []
         if ledger is not None:
             ledger_folder = f"{self.path}/ledger/{uuid.uuid4().hex}"

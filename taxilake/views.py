@@ -19,13 +19,12 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from taxilake.operators.ordering import sorted_small
 from taxilake.plans import trip_views as V
+from taxilake.sources import meta
 from taxilake.sources.store import NotPopulated, VersionedTable
 
 log = logging.getLogger("taxilake.views")
@@ -69,10 +68,6 @@ DASHBOARD_VIEWS: dict[str, ViewSpec] = {
 REFRESH_ORDER = ["mv_avg_trip_duration_by_hour", "mv_tips_mom_change", "mv_tips_qoq_change",
                  "mv_taxi_density", "mv_trips_by_day"]
 
-_DEFINITION = T.StructType([T.StructField("name", T.StringType()),
-                            T.StructField("keys", T.ArrayType(T.StringType()))])
-
-
 class ViewError(RuntimeError):
     pass
 
@@ -94,15 +89,12 @@ class ViewCatalog:
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
     def _definition_path(self, name: str) -> str:
-        return f"{self.root}/{name}/_definition"
+        return f"{self.root}/{name}/_definition.json"
 
     def is_defined(self, name: str) -> bool:
         if name in self._known:
             return True
-        try:
-            found = self.spark.read.schema(_DEFINITION).json(self._definition_path(name)).count() > 0
-        except AnalysisException:
-            return False
+        found = meta.read_json(self._definition_path(name)) is not None
         if found:
             self._known.add(name)
         return found
@@ -114,8 +106,7 @@ class ViewCatalog:
         if self.is_defined(name):
             raise ViewError(f"view {name} already exists")
         spec = self.specs[name]
-        (self.spark.createDataFrame([(name, list(spec.keys))], _DEFINITION).coalesce(1)
-             .write.mode("errorifexists").json(self._definition_path(name)))
+        meta.write_json(self._definition_path(name), {"name": name, "keys": list(spec.keys)})
         self._known.add(name)
 
     def _require(self, name: str) -> ViewSpec:
