@@ -16,6 +16,7 @@ from taxilake.schema import PICKUP, TRIP_FIELDS, TRIP_SCHEMA
 from taxilake.session import fresh_dir
 from taxilake.plans.loading import LOADED, loaded_rows
 from taxilake.sources.archives import archives_without_members, land_members
+from taxilake.sources.csv_files import list_files, read_lines
 from taxilake.sources.csv_lines import parse_trip_lines
 from taxilake.sources.loader import Interrupted, decide, load_files, stage_lines
 from taxilake.views import ViewCatalog
@@ -200,3 +201,18 @@ def archive_load_rows(spark: SparkSession, archive_folder: str) -> DataFrame:
     """The trip table after :func:`archive_load_and_build_views`."""
     table, _, _ = archive_load_and_build_views(spark, archive_folder)
     return table.read()
+
+
+def load_landing_folder(spark: SparkSession, folder: str, table_path: str,
+                        policy: str = "skip") -> DataFrame:
+    """Load the CSV files directly in a landing folder (case-sensitive
+    '*.csv', names starting with '_' included) into the trip table at
+    ``table_path``, under the 'skip' or 'stop' policy.  Returns the load
+    report; errors are logged.  No file to load is an error under 'stop'.
+    """
+    files = L.directory_files(list_files(spark, folder))
+    if policy == "stop" and files.limit(1).count() == 0:
+        raise RuntimeError(f"no CSV file to load in {folder}")
+    lines = read_lines(spark, files, fresh_dir(spark, "landing-lines"))
+    table = VersionedTable(spark, table_path, TRIP_SCHEMA)
+    return load_files(spark, table, files, lines, policy=policy).report

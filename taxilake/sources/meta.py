@@ -52,3 +52,20 @@ def list_names(folder: str, suffix: str = "") -> list[str]:
     names = [info.base_name for info in filesystem.get_file_info(selector)
              if info.type == pafs.FileType.File]
     return sorted(n for n in names if n.endswith(suffix) and not n.startswith((".", "_")))
+
+
+def list_files(folder: str, recursive: bool = False) -> list[tuple[str, str, int, float]]:
+    """(relative path, full path, size, modification time in seconds) of
+    every file under ``folder``, hidden names included; none if absent."""
+    filesystem, inner = _resolve(folder)
+    selector = pafs.FileSelector(inner, allow_not_found=True, recursive=recursive)
+    base = inner.rstrip("/") + "/"
+    scheme = folder.split("://", 1)[0] + "://" if "://" in folder else ""
+    out = []
+    for info in filesystem.get_file_info(selector):
+        if info.type != pafs.FileType.File:
+            continue
+        relative = info.path[len(base):] if info.path.startswith(base) else info.base_name
+        mtime = info.mtime.timestamp() if info.mtime is not None else 0.0
+        out.append((relative, scheme + info.path, info.size or 0, mtime))
+    return sorted(out)
