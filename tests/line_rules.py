@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 TRUE = {"t", "tr", "tru", "true", "y", "ye", "yes", "on", "1"}
 FALSE = {"f", "fa", "fal", "fals", "false", "n", "no", "of", "off", "0"}
 TS = re.compile(r"(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?"
-                r"(?:([+-])(\d{2})(?::?(\d{2}))?)?")
+                r"(?:([+-])(\d{2})(?::(\d{2}))?)?")
 
 
 def split_fields(text: str):
@@ -65,7 +65,7 @@ def convert(text: str, dtype):
         if re.fullmatch(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", text):
             v = float(text)
             return v, math.isfinite(v)
-        if re.fullmatch(r"(?i)[+-]?(?:nan|inf|infinity)", text):
+        if re.fullmatch(r"(?i)(?:nan|[+-]?(?:inf|infinity))", text):
             return float(text.lower().replace("infinity", "inf")), True
         return None, False
     if isinstance(dtype, T.BooleanType):

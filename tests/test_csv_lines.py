@@ -38,6 +38,8 @@ CASES = [
     (with_field(12, "   "), True), (with_field(12, '"11"x'), True),
     (with_field(1, "2016-01-10T08:10:00.123456+05:30"), False),
     (with_field(5, "1e400"), True), (with_field(15, "-0.005"), False),
+    (with_field(1, "2015-01-01 00:00:00+0530"), True), (with_field(5, "-NaN"), True),
+    (with_field(5, "inf"), False), (with_field(8, "TRUE"), False), (with_field(8, "ye"), False),
 ]
 
 
