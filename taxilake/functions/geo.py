@@ -39,13 +39,14 @@ def _significant15(x: Column) -> Column:
     """The double taken to 15 significant decimal digits, as a decimal.
 
     The scale is chosen by magnitude so that exactly 15 significant digits
-    survive the cast (which rounds half up); coordinates never exceed 1000.
+    survive the cast (which rounds half up).  Values that are no coordinate
+    (NaN, infinite, 1000 or more) give NULL rather than an error.
     """
     a = F.abs(x)
-    return (F.when(a >= 100, x.cast("decimal(15,12)"))
-            .when(a >= 10, x.cast("decimal(15,13)"))
-            .when(a >= 1, x.cast("decimal(15,14)"))
-            .otherwise(x.cast("decimal(18,17)").cast("decimal(16,15)")))
+    return (F.when(a >= 100, x.try_cast("decimal(15,12)"))
+            .when(a >= 10, x.try_cast("decimal(15,13)"))
+            .when(a >= 1, x.try_cast("decimal(15,14)"))
+            .otherwise(x.try_cast("decimal(18,17)").cast("decimal(16,15)")))
 
 
 def grid_cell(x: Column | str, digits: int = 3) -> Column:

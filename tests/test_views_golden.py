@@ -70,3 +70,10 @@ def test_rollup_feeds_views_exactly(spark, sf_mid):
     for direct, derived in pairs:
         assert direct.exceptAll(derived).count() == 0
         assert derived.exceptAll(direct).count() == 0
+
+
+def test_grid_cell_of_odd_values_is_null_not_an_error(spark):
+    from taxilake.functions.geo import grid_cell
+    df = spark.createDataFrame([(float("nan"),), (float("inf"),), (5000.0,), (-73.9855,), (None,)], "x double")
+    got = [r[0] for r in df.select(grid_cell("x")).collect()]
+    assert got[:3] == [None, None, None] and got[3] == D("-73.986") and got[4] is None
