@@ -146,3 +146,14 @@ def tips_change_from_rollup(rollup: DataFrame, period: str) -> DataFrame:
                            "pickup_hour")
                   .agg(F.sum("tip_sum").alias("tip_sum")))
     return finish_tips_change(sums, period)
+
+
+def tips_change_from_hourly_sums(hourly: DataFrame, period: str) -> DataFrame:
+    """Finish a tip-change view from per-hour-window sums (window_start,
+    trip_count, tip_sum), as kept by the streaming job: exact sums per
+    (period, hour of day), rounded only at the end."""
+    start = F.col("window_start")
+    sums = (hourly.groupBy(period_key(period, utc_date(start)).alias("period_key"),
+                           utc_hour(start).alias("pickup_hour"))
+                  .agg(F.sum("tip_sum").alias("tip_sum")))
+    return finish_tips_change(sums, period)

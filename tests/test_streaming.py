@@ -40,3 +40,11 @@ def test_replayed_batch_is_applied_once(spark):
     merge(spark.createDataFrame([(1, 6)], "k int, n bigint"), 1)
     merge(spark.createDataFrame([(1, 99)], "k int, n bigint"), 1)  # replay of batch 1
     assert sorted(map(tuple, table.read().collect())) == [(1, 6), (2, 7)]
+
+
+def test_hourly_sums_finish_the_tip_views_exactly(spark, sf_small):
+    trips = read_trips(spark, sf_small)
+    hourly = A.hourly_tip_sums(trips)
+    for period, direct in (("month", V.tips_mom_change(trips)), ("quarter", V.tips_qoq_change(trips))):
+        derived = V.tips_change_from_hourly_sums(hourly, period)
+        assert derived.exceptAll(direct).count() == 0 and direct.exceptAll(derived).count() == 0
