@@ -1,6 +1,7 @@
 """Layouts, retention and snapshots on small tables built here."""
 
 import contextlib
+import re
 import datetime as dt
 import io
 import os
@@ -80,3 +81,43 @@ def test_restore_skips_incomplete_and_checks_counts(spark):
     with pytest.raises(SnapshotError):
         restore_latest(spark, root, "taxi_trips", table)
     assert table.read().count() == 22
+
+
+def test_snapshot_job_copies_every_row(spark, sf_small):
+    from taxilake.jobs.storage import snapshot_tables
+    from taxilake.sources.tables import read_trips
+    out = {r.table_name: r for r in snapshot_tables(spark, sf_small).collect()}
+    trips = read_trips(spark, sf_small)
+    assert out["taxi_trips"].row_count == trips.count()
+    assert set(out) == {"taxi_trips", "mv_avg_trip_duration_by_hour", "mv_tips_mom_change",
+                        "mv_tips_qoq_change", "mv_taxi_density", "mv_trips_by_day"}
+    assert len({r.snapshot_id for r in out.values()}) == 1
+    assert re.fullmatch(r"\d{8}T\d{6}Z", out["taxi_trips"].snapshot_id)
+
+
+def test_snapshot_round_trip_keeps_values_and_types(spark):
+    root = tempfile.mkdtemp(prefix="snaps-")
+    trips = edge_trips(spark).unionByName(edge_trips(spark))
+    take_snapshot(spark, {"taxi_trips": trips}, root, dt.datetime(2021, 5, 6, 7, 8, 9, tzinfo=UTC))
+    back = spark.read.parquet(f"{root}/20210506T070809Z/taxi_trips")
+    assert back.schema == trips.schema
+    assert back.exceptAll(trips).count() == 0 and trips.exceptAll(back).count() == 0
+
+
+def test_corrections_replace_every_copy_and_keep_the_rest(spark):
+    from taxilake.schema import TRIP_FIELDS
+    wrong = trip("2016-02-02 10:00:00", "2016-02-02 10:10:00", 0.0, 0.0, "-1.00")
+    right = trip("2016-02-02 11:00:00", "2016-02-02 11:10:00")
+    rows = spark.createDataFrame([wrong, wrong, right], TRIP_SCHEMA)
+    table = VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA)
+    table.append(rows)
+    fixed = dict(zip(TRIP_FIELDS, wrong))
+    fixed.update(pickup_longitude=None, pickup_latitude=None)
+    feed = spark.createDataFrame([tuple(wrong) + tuple(fixed[c] for c in TRIP_FIELDS)],
+                                 ", ".join([f"old_{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA.fields]
+                                           + [f"{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA.fields]))
+    layouts.apply_corrections(table, feed)
+    out = table.read().collect()
+    assert len(out) == 3
+    assert sum(r.pickup_longitude is None for r in out) == 2
+    assert sum(r.pickup_longitude == -73.9855 for r in out) == 1

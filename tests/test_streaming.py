@@ -48,3 +48,31 @@ def test_hourly_sums_finish_the_tip_views_exactly(spark, sf_small):
     for period, direct in (("month", V.tips_mom_change(trips)), ("quarter", V.tips_qoq_change(trips))):
         derived = V.tips_change_from_hourly_sums(hourly, period)
         assert derived.exceptAll(direct).count() == 0 and direct.exceptAll(derived).count() == 0
+
+
+def test_file_ingest_across_arrivals_and_restarts(spark):
+    import datetime as dt
+
+    from taxilake.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA, TRIP_SCHEMA
+    from taxilake.streaming.ingest import ingest_files
+
+    # Made-up delivered files: two good, one bad, one not taken.
+    header = "a,b,c,d,e,f,g,h,i,j,k,l,m,n,o,p,q,r,s"
+    row = ("1,2016-02-01 10:00:00,2016-02-01 10:12:00,1,1.1,-73.99,40.75,1,f,"
+           "-73.98,40.76,1,8.50,0.50,0.50,1.00,0,0.30,10.80")
+    bad = row.replace("1.1", "1.1d")
+    t0 = dt.datetime(2016, 3, 1, tzinfo=dt.timezone.utc)
+    files = [(1, "in", None, "a.csv", t0), (2, "in", None, "b.csv", t0),
+             (3, "in", None, "c.csv", t0), (4, "in", None, "d.CSV", t0)]
+    lines = [(1, 1, header), (1, 2, row), (1, 3, row), (2, 1, header), (2, 2, bad),
+             (3, 1, header), (3, 2, row), (4, 1, header), (4, 2, row)]
+    feed_lines = spark.createDataFrame(lines, FEED_LINES_SCHEMA)
+    landing, work = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="ingest-")
+    table = VersionedTable(spark, f"{work}/table", TRIP_SCHEMA)
+    for n, part in enumerate((files[:2], files[2:], [])):
+        if part:
+            spark.createDataFrame(part, FEED_FILES_SCHEMA).write.parquet(f"{landing}/arrival-{n}")
+        stream = (spark.readStream.schema(FEED_FILES_SCHEMA).option("recursiveFileLookup", "true")
+                  .option("maxFilesPerTrigger", 1).parquet(landing))
+        A.run_to_end(ingest_files(spark, stream, feed_lines, table, f"{work}/checkpoint"))
+    assert table.read().count() == 3  # a.csv's two rows and c.csv's one; b.csv is bad
