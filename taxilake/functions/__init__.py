@@ -2,7 +2,15 @@
 exact rounding and the percent-change text.  All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
-from taxilake.functions.geo import CITY_BOX, BoundingBox, box_filter, grid_cell, in_box
+from taxilake.functions.geo import (
+    CITY_BOX,
+    BoundingBox,
+    box_filter,
+    grid_cell,
+    grid_index,
+    grid_label,
+    in_box,
+)
 from taxilake.functions.numeric import (
     percent_change_text,
     round_half_up_div,
@@ -23,7 +31,7 @@ from taxilake.functions.time import (
 )
 
 __all__ = [
-    "CITY_BOX", "BoundingBox", "box_filter", "grid_cell", "in_box",
+    "CITY_BOX", "BoundingBox", "box_filter", "grid_cell", "grid_index", "grid_label", "in_box",
     "percent_change_text", "round_half_up_div", "whole_number",
     "duration_micros", "month_key", "month_label", "period_key", "period_label",
     "quarter_key", "quarter_label", "utc_date", "utc_hour", "year_key", "year_label",

@@ -58,3 +58,31 @@ def grid_cell(x: Column | str, digits: int = 3) -> Column:
     """
     x = F.col(x) if isinstance(x, str) else x
     return F.round(_significant15(x), digits).cast(f"decimal({4 + digits},{digits})")
+
+
+def grid_index(x: Column | str, digits: int = 3) -> Column:
+    """The grid cell of a coordinate as a whole number of cells (a long):
+    ``grid_cell(x, digits) * 10**digits``, computed exactly but cheaply.
+
+    Away from a half-cell boundary, rounding the double directly gives the
+    same cell as the 15-significant-digit decimal rule (the two can only
+    disagree within about 1e-10 cell of a boundary), so only values within
+    1e-6 cell of one take the exact decimal path.  Grouping on longs and
+    labelling the (few) groups afterwards is several times faster than
+    grouping on decimals.  NaN and values of 1000 or more give NULL.
+    """
+    x = F.col(x) if isinstance(x, str) else x
+    scale = 10 ** digits
+    v = x * float(scale)
+    a = F.abs(v)
+    near_half = F.abs(a - F.floor(a) - 0.5) < 1e-6
+    quick = (F.signum(v) * F.floor(a + 0.5)).cast("long")
+    exact = (grid_cell(x, digits) * scale).cast("long")
+    valid = ~F.isnan(x) & (F.abs(x) < 1000)
+    return F.when(valid, F.when(near_half, exact).otherwise(quick))
+
+
+def grid_label(index: Column | str, digits: int = 3) -> Column:
+    """The ``decimal(4+digits, digits)`` label of a cell index."""
+    index = F.col(index) if isinstance(index, str) else index
+    return (index.cast("decimal(18,0)") / (10 ** digits)).cast(f"decimal({4 + digits},{digits})")

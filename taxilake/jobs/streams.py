@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilake.session import fresh_dir
 from taxilake.sources.store import VersionedTable
-from taxilake.sources.tables import read_feed_lines
+from taxilake.sources.tables import read_feed_lines, stream_location
 from taxilake.streaming import aggregates as A
 from taxilake.streaming.ingest import file_arrivals, ingest_files
 from taxilake.schema import TRIP_SCHEMA
@@ -20,10 +20,12 @@ from taxilake.schema import TRIP_SCHEMA
 
 def _maintain(spark: SparkSession, data_dir: str, build, keys: list[str], purpose: str) -> DataFrame:
     base = fresh_dir(spark, purpose)
-    table = VersionedTable(spark, f"{base}/table")
+    folder, glob = stream_location(data_dir, "taxi_trips")
+    table = None
     for _ in range(2):  # the second start resumes from the checkpoint
-        stream = A.trip_stream(spark, data_dir, glob="taxi_trips.parquet")
-        A.run_to_end(A.keep_current(build(stream), table, keys, f"{base}/checkpoint"))
+        aggregate = build(A.trip_stream(spark, folder, glob=glob))
+        table = table or VersionedTable(spark, f"{base}/table", aggregate.schema)
+        A.run_to_end(A.keep_current(aggregate, table, keys, f"{base}/checkpoint"))
     return table.read()
 
 
@@ -43,8 +45,9 @@ def stream_ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "stream-ingest")
     table = VersionedTable(spark, f"{base}/table", TRIP_SCHEMA)
     lines = read_feed_lines(spark, data_dir)
+    folder, glob = stream_location(data_dir, "feed_files")
     for _ in range(2):
-        arrivals = file_arrivals(spark, data_dir, glob="feed_files.parquet")
+        arrivals = file_arrivals(spark, folder, glob=glob)
         query = ingest_files(spark, arrivals, lines, table, f"{base}/checkpoint")
         A.run_to_end(query)
     return table.read()

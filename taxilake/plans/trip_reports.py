@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions.geo import CITY_BOX, BoundingBox, box_filter, grid_cell, in_box
+from taxilake.functions.geo import CITY_BOX, BoundingBox, box_filter, grid_index, in_box
 from taxilake.functions.time import (
     duration_micros,
     month_key,
@@ -15,7 +15,7 @@ from taxilake.functions.time import (
     utc_date,
     utc_hour,
 )
-from taxilake.operators.cells import cells_in_box, count_cells
+from taxilake.operators.cells import cells_in_box, count_cells, with_grid_labels
 from taxilake.operators.period_change import with_percent_change
 from taxilake.plans.trip_views import rounded_mean_minutes
 from taxilake.schema import DROPOFF, PICKUP, TRIP_FIELDS
@@ -49,11 +49,12 @@ def pickup_dropoff_cell_pairs(trips: DataFrame, box: BoundingBox = CITY_BOX) ->
     """Trips per (pickup cell, dropoff cell), both ends inside the box."""
     kept = trips.where(box_filter("pickup_longitude", "pickup_latitude", box)
                        & box_filter("dropoff_longitude", "dropoff_latitude", box))
-    return (kept.groupBy(grid_cell("pickup_longitude").alias("pickup_lon_grid"),
-                         grid_cell("pickup_latitude").alias("pickup_lat_grid"),
-                         grid_cell("dropoff_longitude").alias("dropoff_lon_grid"),
-                         grid_cell("dropoff_latitude").alias("dropoff_lat_grid"))
-                .agg(F.count("*").alias("trips")))
+    pairs = (kept.groupBy(grid_index("pickup_longitude").alias("pickup_lon_cell"),
+                          grid_index("pickup_latitude").alias("pickup_lat_cell"),
+                          grid_index("dropoff_longitude").alias("dropoff_lon_cell"),
+                          grid_index("dropoff_latitude").alias("dropoff_lat_cell"))
+                 .agg(F.count("*").alias("trips")))
+    return with_grid_labels(with_grid_labels(pairs, prefix="pickup_"), prefix="dropoff_")
 
 
 def top_density_cells(trips: DataFrame, n: int = 100) -> DataFrame:
@@ -254,7 +255,7 @@ def distinct_cells_by_day(trips: DataFrame) -> DataFrame:
     5% the report allows.)
     """
     cells = cells_in_box(trips, keep=(utc_date(PICKUP).alias("trip_date"),))
-    pairs = cells.groupBy("trip_date", "lon_grid", "lat_grid").agg(F.count("*").alias("c"))
+    pairs = cells.groupBy("trip_date", "lon_cell", "lat_cell").agg(F.count("*").alias("c"))
     return (pairs.groupBy("trip_date")
                  .agg(F.count("*").cast("double").alias("distinct_cells")))
 

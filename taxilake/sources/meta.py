@@ -69,3 +69,8 @@ def list_files(folder: str, recursive: bool = False) -> list[tuple[str, str, int
         mtime = info.mtime.timestamp() if info.mtime is not None else 0.0
         out.append((relative, scheme + info.path, info.size or 0, mtime))
     return sorted(out)
+
+
+def is_dir(path: str) -> bool:
+    filesystem, inner = _resolve(path)
+    return filesystem.get_file_info(inner).type == pafs.FileType.Directory

@@ -27,3 +27,15 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_LINES_SCHEMA).parquet(table_path(data_dir, "feed_lines"))
+
+
+def stream_location(data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file-name filter) to read table ``name`` as a file stream:
+    the table's own folder when it is stored as one, else the data folder
+    filtered to its single file."""
+    from taxilake.sources import meta
+
+    path = table_path(data_dir, name)
+    if meta.is_dir(path):
+        return path, "*.parquet"
+    return data_dir.rstrip("/"), f"{name}.parquet"

@@ -38,7 +38,7 @@ def test_distinct_cells_within_five_percent(spark, sf_mid):
     trips = read_trips(spark, sf_mid)
     got = {r.trip_date: r.distinct_cells for r in R.distinct_cells_by_day(trips).collect()}
     exact = {r[0]: r[1] for r in cells_in_box(trips, keep=(utc_date("tpep_pickup_datetime").alias("d"),))
-             .groupBy("d").agg(F.countDistinct("lon_grid", "lat_grid")).collect()}
+             .groupBy("d").agg(F.countDistinct("lon_cell", "lat_cell")).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 

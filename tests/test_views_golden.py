@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxilake.functions.numeric import percent_change_text
@@ -77,3 +78,19 @@ def test_grid_cell_of_odd_values_is_null_not_an_error(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (5000.0,), (-73.9855,), (None,)], "x double")
     got = [r[0] for r in df.select(grid_cell("x")).collect()]
     assert got[:3] == [None, None, None] and got[3] == D("-73.986") and got[4] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_grid_index_agrees_with_the_decimal_rule(spark, folder):
+    import os
+
+    from taxilake.functions.geo import grid_cell, grid_index
+    from tests.conftest import data_root
+    trips = spark.read.parquet(os.path.join(data_root(), folder, "taxi_trips.parquet"))
+    cols = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
+    values = trips.select(F.explode(F.array(*cols)).alias("x"))
+    edge = spark.createDataFrame([(-73.98549999999999,), (-73.9855,), (40.7585,), (40.75849999999999,),
+                                  (-73.98963848053018,), (-74.0505,), (0.0005,), (-0.0005,)], "x double")
+    both = values.unionByName(edge).where(F.abs("x") < 1000)
+    mismatched = both.where(~(grid_index("x")).eqNullSafe((grid_cell("x") * 1000).cast("long")))
+    assert mismatched.count() == 0
