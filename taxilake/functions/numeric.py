@@ -42,3 +42,34 @@ def percent_change_text(current: Column, previous: Column) -> Column:
     return (F.when(previous.isNull() | (previous == 0), F.lit("No change"))
             .when(current.isNull(), F.lit(None).cast("string"))
             .otherwise(text))
+
+
+# Exact sums on long accumulators.  Spark sums a decimal(10,2) into a
+# decimal(20,2) buffer, which is too wide for a long, so every row pays for
+# arbitrary-precision arithmetic.  Instead each whole-number value is split
+# into a high part (multiples of SPLIT_UNIT) and the remainder, and both are
+# summed as longs: hi * SPLIT_UNIT + lo equals the value exactly however hi is
+# rounded, and neither sum can overflow for any realistic group.
+SPLIT_UNIT = 1_000_000
+
+
+def cents(money: Column) -> Column:
+    """A scale-2 decimal as a whole number of cents (long), exactly."""
+    return (money * F.lit(100).cast("decimal(3,0)")).cast("long")
+
+
+def split_sum(value: Column, name: str) -> list[Column]:
+    """Aggregates whose combination (:func:`split_sum_total`) is the exact
+    sum of the long ``value`` (NULL when it has no values)."""
+    hi = F.floor(value / SPLIT_UNIT)
+    return [F.sum(hi).alias(f"{name}__hi"), F.sum(value - hi * SPLIT_UNIT).alias(f"{name}__lo")]
+
+
+def split_sum_total(name: str, scale: int = 0) -> Column:
+    """The exact sum from :func:`split_sum` as ``decimal(38, scale)``,
+    dividing by 10**scale (for example cents back to dollars)."""
+    whole = (F.col(f"{name}__hi").cast("decimal(38,0)") * SPLIT_UNIT
+             + F.col(f"{name}__lo").cast("decimal(38,0)"))
+    if scale:
+        whole = whole / (10 ** scale)
+    return whole.cast(f"decimal(38,{scale})")

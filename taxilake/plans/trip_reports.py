@@ -17,6 +17,7 @@ from taxilake.functions.time import (
 )
 from taxilake.operators.cells import cells_in_box, count_cells, with_grid_labels
 from taxilake.operators.period_change import with_percent_change
+from taxilake.functions.numeric import cents, split_sum, split_sum_total
 from taxilake.plans.trip_views import rounded_mean_minutes
 from taxilake.schema import DROPOFF, PICKUP, TRIP_FIELDS
 
@@ -85,9 +86,9 @@ def avg_trip_duration_by_month_hour(trips: DataFrame) -> DataFrame:
     kept = trips.where(F.col(DROPOFF) > F.col(PICKUP))
     grouped = (kept.groupBy(_month().alias("month_key"), utc_hour(PICKUP).alias("pickup_hour"))
                    .agg(F.count("*").alias("trips"),
-                        F.sum(duration_micros(PICKUP, DROPOFF).cast("decimal(20,0)")).alias("s")))
+                        *split_sum(duration_micros(PICKUP, DROPOFF), "s")))
     return grouped.select(month_label(F.col("month_key")).alias("month"), "pickup_hour", "trips",
-                          rounded_mean_minutes(F.col("s"), F.col("trips"))
+                          rounded_mean_minutes(split_sum_total("s"), F.col("trips"))
                           .alias("avg_trip_duration_minutes"))
 
 
@@ -95,9 +96,11 @@ def revenue_by_day(trips: DataFrame) -> DataFrame:
     """Exact money sums per UTC pickup day (NULL when a day has no values)."""
     money = {"fare_sum": "fare_amount", "tip_sum": "tip_amount",
              "tolls_sum": "tolls_amount", "total_sum": "total_amount"}
+    sums = [agg for out, src in money.items() for agg in split_sum(cents(F.col(src)), out)]
     return (trips.groupBy(utc_date(PICKUP).alias("trip_date"))
-                 .agg(F.count("*").alias("trips"),
-                      *[F.sum(src).cast("decimal(38,2)").alias(out) for out, src in money.items()]))
+                 .agg(F.count("*").alias("trips"), *sums)
+                 .select("trip_date", "trips",
+                         *[split_sum_total(out, 2).alias(out) for out in money]))
 
 
 def payment_mix_by_month(trips: DataFrame) -> DataFrame:
@@ -165,10 +168,11 @@ def card_tip_rate_by_hour(trips: DataFrame) -> DataFrame:
                        & F.col("tip_amount").isNotNull())
     return (kept.groupBy(utc_hour(PICKUP).alias("pickup_hour"))
                 .agg(F.count("*").alias("trips"),
-                     F.sum("tip_amount").alias("tips"), F.sum("fare_amount").alias("fares"))
+                     *split_sum(cents(F.col("tip_amount")), "tips"),
+                     *split_sum(cents(F.col("fare_amount")), "fares"))
                 .select("pickup_hour", "trips",
-                        (F.col("tips").cast("double") / F.col("fares").cast("double"))
-                        .alias("tip_rate")))
+                        (split_sum_total("tips", 2).cast("double")
+                         / split_sum_total("fares", 2).cast("double")).alias("tip_rate")))
 
 
 def days_without_trips(trips: DataFrame, first_year: int = 2015, last_year: int = 2016) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.functions.geo import CITY_BOX, BoundingBox
-from taxilake.functions.numeric import round_half_up_div, whole_number
+from taxilake.functions.numeric import (
+    cents,
+    round_half_up_div,
+    split_sum,
+    split_sum_total,
+    whole_number,
+)
 from taxilake.functions.time import (
     duration_micros,
     period_key,
@@ -55,10 +61,9 @@ def avg_trip_duration_by_hour(trips: DataFrame) -> DataFrame:
     """
     kept = _kept_duration(trips)
     return (kept.groupBy("pickup_hour")
-                .agg(F.sum(F.col("micros").cast("decimal(20,0)")).alias("s"),
-                     F.count("*").alias("n"))
+                .agg(*split_sum(F.col("micros"), "s"), F.count("*").alias("n"))
                 .select("pickup_hour",
-                        rounded_mean_minutes(F.col("s"), F.col("n"))
+                        rounded_mean_minutes(split_sum_total("s"), F.col("n"))
                         .alias("avg_trip_duration_minutes")))
 
 
@@ -76,7 +81,8 @@ def tips_change(trips: DataFrame, period: str) -> DataFrame:
     date = utc_date(PICKUP)
     sums = (trips.groupBy(period_key(period, date).alias("period_key"),
                           utc_hour(PICKUP).alias("pickup_hour"))
-                 .agg(F.sum("tip_amount").alias("tip_sum")))
+                 .agg(*split_sum(cents(F.col("tip_amount")), "tip"))
+                 .select("period_key", "pickup_hour", split_sum_total("tip", 2).alias("tip_sum")))
     return finish_tips_change(sums, period)
 
 
@@ -116,14 +122,17 @@ def trip_hour_rollup(trips: DataFrame) -> DataFrame:
     from it exactly, with rounding at the very end.
     """
     kept = F.col(DROPOFF) > F.col(PICKUP)
-    micros = duration_micros(PICKUP, DROPOFF).cast("decimal(20,0)")
+    micros = F.when(kept, duration_micros(PICKUP, DROPOFF))
     return (trips.groupBy(utc_date(PICKUP).alias("trip_date"),
                           utc_hour(PICKUP).alias("pickup_hour"))
                  .agg(F.count("*").alias("trip_count"),
-                      F.sum("tip_amount").cast("decimal(38,2)").alias("tip_sum"),
+                      *split_sum(cents(F.col("tip_amount")), "tip"),
                       F.count("tip_amount").alias("tip_rows"),
                       F.count_if(F.coalesce(kept, F.lit(False))).alias("duration_rows"),
-                      F.sum(F.when(kept, micros)).cast("decimal(38,0)").alias("duration_micros")))
+                      *split_sum(micros, "micros"))
+                 .select("trip_date", "pickup_hour", "trip_count",
+                         split_sum_total("tip", 2).alias("tip_sum"), "tip_rows", "duration_rows",
+                         split_sum_total("micros").alias("duration_micros")))
 
 
 def trips_by_day_from_rollup(rollup: DataFrame) -> DataFrame:

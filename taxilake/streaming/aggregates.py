@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from taxilake.functions.numeric import cents, split_sum, split_sum_total
 from taxilake.functions.time import utc_date
 from taxilake.operators.cells import cells_in_box, count_cells
 from taxilake.schema import PICKUP, TRIP_SCHEMA
@@ -42,8 +43,8 @@ def daily_counts(trips: DataFrame) -> DataFrame:
 def hourly_tip_sums(trips: DataFrame) -> DataFrame:
     """Trip count and exact tip sum per whole UTC hour of pickup."""
     return (trips.groupBy(F.window(PICKUP, "1 hour").start.alias("window_start"))
-                 .agg(F.count("*").alias("trip_count"),
-                      F.sum("tip_amount").cast("decimal(38,2)").alias("tip_sum")))
+                 .agg(F.count("*").alias("trip_count"), *split_sum(cents(F.col("tip_amount")), "tip"))
+                 .select("window_start", "trip_count", split_sum_total("tip", 2).alias("tip_sum")))
 
 
 def density_counts(trips: DataFrame) -> DataFrame:

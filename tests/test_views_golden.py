@@ -94,3 +94,18 @@ def test_grid_index_agrees_with_the_decimal_rule(spark, folder):
     both = values.unionByName(edge).where(F.abs("x") < 1000)
     mismatched = both.where(~(grid_index("x")).eqNullSafe((grid_cell("x") * 1000).cast("long")))
     assert mismatched.count() == 0
+
+
+def test_split_sum_is_exact_past_the_long_range(spark):
+    from decimal import Decimal as Dec
+
+    from taxilake.functions.numeric import cents, split_sum, split_sum_total
+    big = 4_611_686_018_427_387_000  # about 2**62: two of them overflow a long
+    df = spark.createDataFrame([(big,), (big,), (-5,), (None,)], "v bigint")
+    total = df.agg(*split_sum(F.col("v"), "s")).select(split_sum_total("s")).collect()[0][0]
+    assert total == Dec(2 * big - 5)
+    money = spark.createDataFrame([(Dec("99999999.99"),), (Dec("-0.01"),), (None,)], "m decimal(10,2)")
+    total = money.agg(*split_sum(cents(F.col("m")), "s")).select(split_sum_total("s", 2)).collect()[0][0]
+    assert total == Dec("99999999.98")
+    empty = spark.createDataFrame([(None,)], "m decimal(10,2)")
+    assert empty.agg(*split_sum(cents(F.col("m")), "s")).select(split_sum_total("s", 2)).collect()[0][0] is None
