@@ -74,3 +74,11 @@ def list_files(folder: str, recursive: bool = False) -> list[tuple[str, str, int
 def is_dir(path: str) -> bool:
     filesystem, inner = _resolve(path)
     return filesystem.get_file_info(inner).type == pafs.FileType.Directory
+
+
+def remove_dir(path: str) -> None:
+    """Delete a folder and everything in it (callers pass only folders they
+    created themselves in the same run)."""
+    filesystem, inner = _resolve(path)
+    if filesystem.get_file_info(inner).type == pafs.FileType.Directory:
+        filesystem.delete_dir(inner)
