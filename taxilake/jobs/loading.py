@@ -75,6 +75,11 @@ def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
                              for c in ("good_rows", "late_rows", "early_rows")]))
 
 
+def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from the end of each monthly file's month to its arrival."""
+    return L.feed_delivery_lag(read_feed_files(spark, data_dir))
+
+
 def scan_trip_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files a landing-folder load takes, with their rank by name."""
     return L.directory_files(read_feed_files(spark, data_dir)).select(

@@ -151,3 +151,7 @@ def daily_trip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     from taxilake.plans.models import fare_anomaly_detection as run
     return run(read_trips(spark, data_dir))
+
+
+def trip_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.trip_speed_by_hour(read_trips(spark, data_dir))

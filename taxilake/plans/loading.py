@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilake.functions.time import utc_date
 from taxilake.schema import TRIP_FIELDS
 from taxilake.sources.csv_lines import parse_trip_lines, spread_small_input
 
@@ -110,3 +111,18 @@ def loaded_rows(parsed: DataFrame, decided: DataFrame) -> DataFrame:
     """Typed rows of the files whose status is 'loaded', repeats kept."""
     ok = decided.where(F.col("status") == LOADED).select("file_id")
     return parsed.join(ok, "file_id", "left_semi").select(*TRIP_FIELDS)
+
+
+def feed_delivery_lag(feed_files: DataFrame) -> DataFrame:
+    """How late each monthly trip file arrived: for every delivered file
+    (loose or in an archive) ending in '.csv' in any case whose name holds
+    'yellow_tripdata_YYYY-MM_', the whole UTC days from the first day after
+    its month to its arrival (negative when it came early)."""
+    name = F.element_at(F.split("path", "/"), -1)
+    month = F.regexp_extract(name, r"yellow_tripdata_([0-9]{4}-[0-9]{2})_", 1)
+    monthly = (feed_files.where(F.lower("path").endswith(".csv"))
+                         .withColumn("file_month", month).where(F.col("file_month") != ""))
+    month_end = F.add_months(F.to_date(F.concat(F.col("file_month"), F.lit("-01"))), 1)
+    arrived = utc_date("arrived_at")
+    return monthly.select("file_id", "drop_dir", "archive", "path", "file_month", "arrived_at",
+                          F.datediff(arrived, month_end).alias("lag_days"))

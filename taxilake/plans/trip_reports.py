@@ -326,3 +326,23 @@ def dense_cell_regions(trips: DataFrame, busy_share: float = 1e-4) -> DataFrame:
                         _key_lon(F.col("component")).alias("region_lon"),
                         _key_lat(F.col("component")).alias("region_lat"),
                         "region_cells", F.col("region_trips").cast("bigint"))
+
+
+def trip_speed_by_hour(trips: DataFrame, fast_mph: float = 60.0, accuracy: int = 10_000) -> DataFrame:
+    """Trip speeds per UTC pickup hour: how many usable trips, the median and
+    95th percentile speed in miles per hour (mergeable quantile sketch, rank
+    error at most 1/accuracy), and the exact share above ``fast_mph``, a
+    sign of meter faults.  Usable: dropoff after pickup and a finite,
+    positive distance."""
+    d = F.col("trip_distance")
+    kept = trips.where((F.col(DROPOFF) > F.col(PICKUP)) & (d > 0) & (d < float("inf"))
+                       & ~F.isnan(d))
+    hours = duration_micros(PICKUP, DROPOFF) / 3_600_000_000
+    speeds = kept.select(utc_hour(PICKUP).alias("pickup_hour"), (d / hours).alias("mph"))
+    q = F.percentile_approx("mph", [0.5, 0.95], accuracy)
+    return (speeds.groupBy("pickup_hour")
+                  .agg(F.count("*").alias("trips"), q.alias("q"),
+                       F.count_if(F.col("mph") > fast_mph).alias("fast"))
+                  .select("pickup_hour", "trips", F.col("q")[0].alias("median_mph"),
+                          F.col("q")[1].alias("p95_mph"),
+                          (F.col("fast") / F.col("trips")).alias("share_over_fast")))

@@ -83,3 +83,25 @@ def test_dense_regions_match_union_find(spark, sf_small):
             r = cells[m]
             assert (int(r.region_lon * 1000), int(r.region_lat * 1000)) == min(members)
             assert r.region_cells == len(members) and r.region_trips == trips_sum
+
+
+def test_speed_quantiles_within_rank_error(spark, sf_mid):
+    trips = read_trips(spark, sf_mid)
+    got = {r.pickup_hour: r for r in R.trip_speed_by_hour(trips).collect()}
+    d = F.col("trip_distance")
+    mins = (F.unix_micros("tpep_dropoff_datetime") - F.unix_micros("tpep_pickup_datetime")) / 3.6e9
+    rows = (trips.where((F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime")) & (d > 0)
+                        & ~F.isnan(d) & (d < float("inf")))
+                 .select(utc_hour("tpep_pickup_datetime").alias("h"), (d / mins).alias("v")).collect())
+    by_hour = collections.defaultdict(list)
+    for h, v in rows:
+        by_hour[h].append(v)
+    for h, values in by_hour.items():
+        values.sort()
+        n = len(values)
+        assert got[h].trips == n
+        assert got[h].share_over_fast == sum(v > 60 for v in values) / n
+        for q, col in ((0.5, "median_mph"), (0.95, "p95_mph")):
+            lo = bisect.bisect_left(values, got[h][col]) + 1
+            hi = bisect.bisect_right(values, got[h][col])
+            assert lo <= hi and (lo <= q * n <= hi or min(abs(lo - q * n), abs(hi - q * n)) <= 0.01 * n)
