@@ -56,7 +56,10 @@ def merge_batches(table: VersionedTable, keys: list[str]) -> Callable[[DataFrame
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream batch {batch_id}"
-        if any(c.note == tag for c in table.commits()):
+        # After a restart the engine replays at most its last batch, whose
+        # commit (if it got that far) is the newest one.
+        latest = table.current()
+        if latest is not None and latest.note == tag:
             return
         if table.exists():
             kept = table.read().join(batch.select(*keys), keys, "left_anti")
