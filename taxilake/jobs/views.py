@@ -61,9 +61,11 @@ def refresh_view_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.define(name)
     catalog.refresh(name, trips.read())
     trips.append(read_trips(spark, data_dir), note="second copy")
-    # A refresh whose job fails part-way: some tasks hit an error.
+    # A refresh whose job fails part-way: the task holding the latest pickup
+    # hits an error while the others run.
+    latest = trips.read().agg(F.max(PICKUP)).collect()[0][0]
     failing = trips.read().withColumn(
-        PICKUP, F.when(F.dayofmonth(PICKUP) == 15, F.raise_error(F.lit("simulated failure")))
+        PICKUP, F.when(F.col(PICKUP) == F.lit(latest), F.raise_error(F.lit("simulated failure")))
                  .otherwise(F.col(PICKUP)))
     try:
         catalog.refresh(name, failing)
