@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.operators.ordering import sorted_small
+from taxilake.operators.ordering import sorted_in_place, sorted_small
 
 from taxilake.plans import trip_reports as R
 from taxilake.plans import trip_views as V
@@ -21,15 +21,15 @@ def avg_trip_duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tips_mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sorted_small(V.tips_mom_change(read_trips(spark, data_dir)), "month", "pickup_hour")
+    return sorted_in_place(V.tips_mom_change(read_trips(spark, data_dir)), "month", "pickup_hour")
 
 
 def tips_qoq_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sorted_small(V.tips_qoq_change(read_trips(spark, data_dir)), "quarter", "pickup_hour")
+    return sorted_in_place(V.tips_qoq_change(read_trips(spark, data_dir)), "quarter", "pickup_hour")
 
 
 def tips_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sorted_small(V.tips_yoy_change(read_trips(spark, data_dir)), "year", "pickup_hour")
+    return sorted_in_place(V.tips_yoy_change(read_trips(spark, data_dir)), "year", "pickup_hour")
 
 
 def taxi_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,3 +14,9 @@ def sorted_small(df: DataFrame, *order: Column | str) -> DataFrame:
     cheaper.  Not for results that grow with the number of trips.
     """
     return df.repartition(1).sortWithinPartitions(*order)
+
+
+def sorted_in_place(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a result that already sits in one partition (such as the output
+    of :func:`taxilake.operators.period_change.with_percent_change`)."""
+    return df.sortWithinPartitions(*order)

@@ -4,10 +4,10 @@
 the same hour of day), ordered by the period key, not the previous calendar
 period: with nothing in between, 2016-01 is compared with 2015-01.
 
-The input is already aggregated (one row per period and partition), so the
-window sorts a small relation; with no partition columns the window runs in
-one task over one row per period, which stays small however large the trips
-table grows.
+The input is already aggregated (one row per period and partition key), a
+relation bounded by the calendar however large the trips table grows.  It
+is gathered into one partition before the window, so the window needs no
+shuffle of its own and a display sort can follow in the same task.
 """
 
 from __future__ import annotations
@@ -24,6 +24,6 @@ def with_percent_change(df: DataFrame, value: str, order_key: str,
     window = Window.partitionBy(*partition_by).orderBy(order_key) if partition_by \
         else Window.orderBy(order_key)
     previous = "__previous_value"
-    return (df.withColumn(previous, F.lag(value).over(window))
+    return (df.repartition(1).withColumn(previous, F.lag(value).over(window))
               .withColumn(out, percent_change_text(F.col(value), F.col(previous)))
               .drop(previous))
