@@ -125,3 +125,23 @@ def apply_corrections(table: VersionedTable, corrections: DataFrame) -> None:
     fixed = joined.select(*[F.when(F.col("__fixed").isNotNull(), F.col(f"__fixed.{c}"))
                             .otherwise(rows[c]).alias(c) for c in TRIP_FIELDS])
     table.replace(fixed, note="corrections applied")
+
+
+def open_bucketed(spark: SparkSession, folder: str, buckets: int, key: str = PICKUP) -> DataFrame:
+    """Register a folder written by :func:`write_bucketed` as a bucketed
+    table again (a session catalog forgets bucket specs between sessions)
+    and return it.
+
+    Reading through the bucket spec matters at scale: aggregations whose
+    keys include the pickup timestamp, such as duplicate detection over all
+    19 columns, find the rows already clustered and need no shuffle.
+    """
+    from taxilake.schema import TRIP_SCHEMA
+
+    name = f"trips_bucketed_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TRIP_SCHEMA.fields)
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
+              f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS "
+              f"LOCATION '{location}'")
+    return spark.table(name)

@@ -45,3 +45,20 @@ def test_density_box_reaches_parquet(spark, sf_small):
 def test_aggregations_combine_before_the_shuffle(spark, sf_small):
     text = plan_text(reports.taxi_density(spark, sf_small))
     assert "partial_count" in text
+
+
+def test_duplicates_need_no_shuffle_on_the_bucketed_table(spark, sf_small):
+    from taxilake.plans import trip_reports as R
+    from taxilake.session import fresh_dir
+    from taxilake.sources import layouts
+    from taxilake.sources.tables import read_trips
+
+    trips = read_trips(spark, sf_small)
+    folder = fresh_dir(spark, "bucketed")
+    layouts.write_bucketed(spark, trips, folder, 8)
+    reopened = layouts.open_bucketed(spark, folder, 8)
+    text = plan_text(R.duplicate_trip_rows(reopened))
+    assert "Exchange" not in text
+    got = R.duplicate_trip_rows(reopened)
+    want = R.duplicate_trip_rows(trips)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
