@@ -230,13 +230,13 @@ def trip_quality_profile(trips: DataFrame, box: BoundingBox = CITY_BOX) -> DataF
                             "extra_copies"))
 
 
-def trip_duration_quantiles_by_hour(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def trip_duration_quantiles_by_hour(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile durations (seconds) per
     UTC pickup hour, with the exact kept count.
 
     ``percentile_approx`` merges mergeable summaries across partitions; its
-    rank error is at most 1/accuracy of the rows, and it returns observed
-    values.
+    rank error is at most 1/accuracy of the rows (0.1% by default, a tenth
+    of the 1% the report allows), and it returns observed values.
     """
     kept = trips.where(F.col(DROPOFF) > F.col(PICKUP))
     secs = (duration_micros(PICKUP, DROPOFF) / 1_000_000).alias("secs")
@@ -328,7 +328,7 @@ def dense_cell_regions(trips: DataFrame, busy_share: float = 1e-4) -> DataFrame:
                         "region_cells", F.col("region_trips").cast("bigint"))
 
 
-def trip_speed_by_hour(trips: DataFrame, fast_mph: float = 60.0, accuracy: int = 10_000) -> DataFrame:
+def trip_speed_by_hour(trips: DataFrame, fast_mph: float = 60.0, accuracy: int = 1_000) -> DataFrame:
     """Trip speeds per UTC pickup hour: how many usable trips, the median and
     95th percentile speed in miles per hour (mergeable quantile sketch, rank
     error at most 1/accuracy), and the exact share above ``fast_mph``, a
