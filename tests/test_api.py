@@ -31,3 +31,22 @@ def test_create_load_refresh_snapshot_restore(spark):
     assert api.trips(table).count() == 4
     assert api.restore(spark, root, table) == sid
     assert api.trips(table).count() == 2
+
+
+def test_reading_files_and_archives(spark):
+    import zipfile
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("\n".join([HEADER, ROW, ROW.replace("8.50", '"8,50"')]) + "\n")
+    with open(os.path.join(folder, "B.CSV"), "w") as fh:
+        fh.write("\n".join([HEADER, ROW]) + "\n")
+    lines = api.read_trips_csv(spark, folder).collect()
+    assert sorted(r.bad for r in lines) == [False, False, True]
+    assert [r.path for r in api.read_trips_dir(spark, folder).collect()] == ["a.csv"]
+    zips = tempfile.mkdtemp(prefix="zips-")
+    with zipfile.ZipFile(os.path.join(zips, "x.zip"), "w") as zf:
+        zf.writestr("d/a.csv", "\n".join([HEADER, ROW, ROW]) + "\n")
+        zf.writestr("n.txt", "notes\n")
+    rows = api.read_trips_zip(spark, zips).collect()
+    assert len(rows) == 2 and not any(r.bad for r in rows)
