@@ -220,7 +220,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, *, window: int = 20, g
               .groupBy("slice").applyInArrow(_merged_slice, "slice long, total long, twice binary"))
     flags, total = bytearray(sketch_depth << sketch_bits - 3), 0
     size = 1 << SLICE_BITS - 3
-    for part in merged.toLocalIterator():
+    for part in merged.collect():
         flags[part["slice"] * size:(part["slice"] + 1) * size] = part["twice"]
         total += part["total"]
     sketch = spark.sparkContext.broadcast(bytes(flags))
