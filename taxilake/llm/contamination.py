@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilake.llm.rows import with_fields
 from taxilake.llm.words import ASCII_LOWER
 
 #: Keeps 0-9, a-z and all beyond ASCII; A-Z become a-z, the rest spaces.
@@ -129,7 +130,6 @@ def with_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
                 columns, (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(span)))],
             ["n_words", "n_hit", "item_ids", "hit_spans"])
 
-    return docs.withColumn("_scanned", scanned("text")).withColumns(
-        {c: F.col(f"_scanned.{c}") for c in ("n_words", "n_hit", "item_ids", "hit_spans")}
-    ).drop("_scanned").withColumn(
+    found = with_fields(docs, scanned("text"), ["n_words", "n_hit", "item_ids", "hit_spans"])
+    return found.withColumn(
         "contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words")))

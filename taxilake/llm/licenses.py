@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxilake.llm.rows import held, released
+
 #: Sentences without one of these words are never legal text.
 LEGAL = "licen[cs]|copyright|warrant|redistribut|permission|permitted|liable|endorse|unencumbered|rights reserved"
 
@@ -138,14 +140,11 @@ def with_licences(docs: DataFrame) -> DataFrame:
     # Comment marks at the start of lines are no part of a wrapped sentence.
     joined = F.regexp_replace("text", r"(?<=\S)[ \t]*\n[ \t]*(?:[*#/;-]+[ \t]+)?(?=[^\s*#/;-])", " ")
     by_line = F.flatten(F.transform(F.split("text", "\n"), _sentences))
-    found = docs.withColumns({
-        "_wrapped": F.when(legal, _identifiers(_sentences(joined))).otherwise(nothing),
-        "_lines": F.when(legal, _identifiers(by_line)).otherwise(nothing)})
+    found = held(docs, wrapped=F.when(legal, _identifiers(_sentences(joined))).otherwise(nothing),
+                 lines=F.when(legal, _identifiers(by_line)).otherwise(nothing))
     # Whichever reading knows more of the sentences tells what they are.
-    known = {c: F.size(F.filter(c, lambda s: s != "unknown")) for c in ("_wrapped", "_lines")}
-    return found.withColumn("licence_sentences", F.when(
-        known["_wrapped"] > known["_lines"], F.col("_wrapped")).otherwise(F.col("_lines"))).withColumn(
-        "licences", F.when(F.size("licence_sentences") > 0,
-                           F.array_sort(F.array_union(_licences(F.col("_wrapped")),
-                                                      _licences(F.col("_lines"))))).otherwise(nothing)
-    ).drop("_wrapped", "_lines")
+    known = {c: F.size(F.filter(c, lambda s: s != "unknown")) for c in ("wrapped", "lines")}
+    sentences = F.when(known["wrapped"] > known["lines"], F.col("wrapped")).otherwise(F.col("lines"))
+    licences = F.when(F.size("wrapped") + F.size("lines") > 0, F.array_sort(F.array_union(
+        _licences(F.col("wrapped")), _licences(F.col("lines"))))).otherwise(nothing)
+    return released(found, docs.columns, licences=licences, licence_sentences=sentences)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxilake.llm.rows import with_fields
 from taxilake.llm.words import WordHashes, window_hashes
 
 MEASURES = {"n_words": "words", "word_chars": "characters in words",
@@ -88,8 +89,7 @@ def with_ledger(docs: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays(
             [pa.array(column) for column in rows.reshape(-1, len(MEASURES)).T], list(MEASURES))
 
-    found = docs.withColumn("_measured", measured("text")).withColumns(
-        {name: F.col(f"_measured.{name}") for name in MEASURES}).drop("_measured")
+    found = with_fields(docs, measured("text"), list(MEASURES))
     bits = [F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long")
             for bit, rule in enumerate(RULES.values())]
     return found.withColumn("failures", sum(bits[1:], bits[0]))

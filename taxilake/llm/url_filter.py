@@ -13,6 +13,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxilake.llm.rows import held, released
+
 
 def host_and_path(url: str = "url") -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a URL; both empty without ``://``."""
@@ -76,12 +78,12 @@ def with_verdict(pages: DataFrame, model: PipelineModel, rules: dict[str, str],
     columns of the four names are replaced.
     """
     host, path = host_and_path()
-    found = pages.withColumn("_url", F.col("url")).withColumns({"host": host, "path": path})
+    found = held(pages, _url=F.col("url"), host=host, path=path)
     found = found.withColumn("rule", longest_rule(rules, F.col("host"), F.col("path")))
     judged = model.transform(_with_grams(found, sizes))
     listed = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         listed = F.when(F.col("rule") == rule, verdict).otherwise(listed)
-    return judged.withColumn("verdict", F.coalesce(
-        listed, F.when(F.col("_blocked") == 1, "block").otherwise("allow"))).drop(
-        "_url", "_grams", "_features", "_raw", "_chance", "_blocked")
+    verdict = F.coalesce(listed, F.when(F.col("_blocked") == 1, "block").otherwise("allow"))
+    return released(judged, pages.columns, verdict=verdict,
+                    **{name: F.col(name) for name in ("host", "path", "rule")})
