@@ -9,10 +9,11 @@
    share of equal bins of two sketches estimates the sets' similarity.
 3. Groups of bins (bands) are hashed.  Classes that agree on a band share a
    bucket and are compared with the bucket's smallest member only.
-4. Where a bucket still holds several components, each class outside its
-   largest component is compared with all others there, in blocks.  After
-   this every pair that shares a bucket is linked or known to be unlinked,
-   though no bucket is ever paired with itself.
+4. Where a bucket still holds several components, the classes outside its
+   largest one stay open.  All open classes of a component are compared with
+   its members and with each other, in blocks.  After this every pair that
+   shares a bucket is linked or known to be unlinked, though no bucket is
+   ever paired with itself.
 5. The similarity that links two classes is always that of their full sets.
 """
 
@@ -122,37 +123,80 @@ def _linked(percent: int):
     return run
 
 
-def _across_components(least_equal: int):
-    """Pairs of a query and a member of another component with like sketches.
+def _across_components(least_equal: int, percent: int):
+    """A link from each query to each other component that it belongs to.
 
-    Rows arrive sorted by bucket and block, members before queries, so only
+    Rows arrive sorted by group and block, members before queries, so only
     the members of one block are held.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, nodes, roots, sketches = None, [], [], []
+        place, nodes, roots, sketches, sets = None, [], [], [], []
         for batch in batches:
             found = []
             for row in batch.to_pylist():
-                if (row["bucket"], row["block"]) != place:
-                    place, nodes, roots, sketches = (row["bucket"], row["block"]), [], [], []
-                sketch = np.frombuffer(row["sketch"], np.uint8)
+                if (row["main"], row["block"]) != place:
+                    place = (row["main"], row["block"])
+                    nodes, roots, sketches, sets = [], [], [], []
+                own, sketch = (np.frombuffer(row[c], kind) for c, kind in (
+                    ("shingles", np.uint64), ("sketch", np.uint8)))
                 if not row["asks"]:
-                    nodes.append(row["node"])
-                    roots.append(row["root"])
-                    sketches.append(sketch)
+                    for held, value in ((nodes, row["node"]), (roots, row["root"]),
+                                        (sketches, sketch), (sets, own)):
+                        held.append(value)
                     continue
                 if isinstance(sketches, list):
                     sketches = np.array(sketches).reshape(len(nodes), -1)
-                if nodes:
-                    like = np.flatnonzero((sketches == sketch).sum(axis=1) >= least_equal)
-                    found += [(min(row["node"], nodes[i]), max(row["node"], nodes[i]))
-                              for i in like if roots[i] != row["root"]]
-            found = list(dict.fromkeys(found))
+                like = [] if not nodes else [
+                    i for i in np.flatnonzero((sketches == sketch).sum(axis=1) >= least_equal)
+                    if roots[i] != row["root"]]
+                if like:
+                    sizes = np.array([len(sets[i]) for i in like])
+                    values = np.concatenate([sets[i] for i in like])
+                    at = np.minimum(np.searchsorted(own, values), len(own) - 1)
+                    both = np.add.reduceat((own[at] == values).astype(np.int64),
+                                           np.append(0, np.cumsum(sizes[:-1])))
+                    linked = 100 * both >= percent * (len(own) + sizes - both)
+                    found += {roots[i]: (row["node"], nodes[i])
+                              for i, yes in zip(like, linked) if yes}.values()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p[i] for p in found], pa.binary()) for i in (0, 1)], ["a", "b"])
     return run
 
 
+def _like_sketches(least_equal: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(f"sketch_{c}").to_pylist()), np.uint8)
+                          .reshape(batch.num_rows, -1) if batch.num_rows else np.empty((0, 1))
+                          for c in "ab")
+            like = (one == other).sum(axis=1) >= least_equal
+            yield batch.select(["a", "b"]).filter(pa.array(like))
+    return run
+
+
+def _possible(spark: SparkSession, docs: DataFrame, ids: DataFrame, bits: int = 27) -> DataFrame:
+    """The documents whose id may be among ``ids``, to shuffle fewer texts.
+
+    The ids are marked in a bitmap of ``2**bits`` bits (16 MB) that every task
+    gets.  None of them is missed; others pass where their marks coincide.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(1 << bits))
+    parts = ids.select(F.bitmap_bucket_number(mark).alias("part"),
+                       F.bitmap_bit_position(mark).alias("bit")).groupBy("part").agg(
+        F.bitmap_construct_agg("bit").alias("marks")).collect()
+    # A part holds 32768 marks; mark 0 is alone in part 0, before the others.
+    held = {row["part"]: bytes(row["marks"]) for row in parts}
+    shared = spark.sparkContext.broadcast(held)
+
+    @F.arrow_udf("boolean")
+    def marked(part: pa.Array, bit: pa.Array) -> pa.Array:
+        return pa.array([p in shared.value and bool(shared.value[p][b >> 3] >> (b & 7) & 1)
+                         for p, b in zip(part.to_pylist(), bit.to_pylist())], pa.bool_())
+
+    own = F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits))
+    return docs.where(marked(F.bitmap_bucket_number(own), F.bitmap_bit_position(own)))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int = 5,
                     percent: int = 75, bins: int = 160, bands: int = 40,
                     block_rows: int = 4096) -> DataFrame:
@@ -181,27 +225,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int
     classes = staged(spark, classes, "text-classes")
 
     in_bands = classes.select("node", F.explode("bands").alias("bucket"))
-    buckets = (in_bands.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("first"))
-               .where("n > 1"))
-    members = staged(spark, in_bands.join(buckets, "bucket"), "buckets")
-    sketches = classes.select("node", "doc_id", "sketch").join(
-        members.select("node").distinct(), "node", "left_semi")
-    sketches = staged(spark, sketches, "candidate-sketches")
+    shared = in_bands.groupBy("bucket").count().where("count > 1")
+    members = staged(spark, in_bands.join(shared, "bucket").select("bucket", "node"), "buckets")
+    members = members.join(members.groupBy("bucket").agg(
+        F.min("node").alias("first"), F.count("*").alias("n")), "bucket")
+    sketches = staged(spark, classes.select("node", "doc_id", "sketch").join(
+        members.select("node").distinct(), "node", "left_semi"), "candidate-sketches")
     sources = sketches.select(F.col("doc_id").alias("id")).distinct()
-    sets = docs.join(sources, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").mapInArrow(
-        _set_reader(shingle_words), "node binary, shingles binary")
-    sets = staged(spark, sets, "shingle-sets").dropDuplicates(["node"])
+    sets = staged(spark, _possible(spark, docs, sources).join(
+        sources, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").mapInArrow(
+        _set_reader(shingle_words), "node binary, shingles binary"), "shingle-sets"
+    ).dropDuplicates(["node"])
 
-    # Six standard deviations below the number of equal bins at the threshold.
+    # Five standard deviations below the number of equal bins at the threshold.
     share = percent / 100
-    least_equal = int(bins * share - 6 * (bins * share * (1 - share)) ** 0.5)
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        side = {c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
-                for c in "ab"}
-        return staged(spark, pairs.join(side["b"], "b").join(side["a"], "a")
-                      .select("a", "b", "set_a", "set_b")
-                      .mapInArrow(_linked(percent), "a binary, b binary"), "near-links")
+    least_equal = int(bins * share - 5 * (bins * share * (1 - share)) ** 0.5)
 
     stars = members.where("node != first").select(
         F.col("first").alias("a"), F.col("node").alias("b")).distinct()
@@ -210,25 +248,33 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int
     alike = stars.join(side["b"], "b").join(side["a"], "a").select(
         "a", "b", "sketch_a", "sketch_b").mapInArrow(_like_sketches(least_equal),
                                                      "a binary, b binary")
-    links = verified(alike)
+    alike = staged(spark, alike, "like-pairs")
+    side = {c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab"}
+    links = alike.join(side["b"], "b").join(side["a"], "a").select("a", "b", "set_a", "set_b").mapInArrow(
+        _linked(percent), "a binary, b binary")
     roots = connected_components(spark, links)
 
-    placed = staged(spark, members.where("n > 2").join(roots, "node", "left").select(
-        "bucket", "n", "node", F.coalesce("root", "node").alias("root")), "bucket-members")
-    largest = (placed.groupBy("bucket", "n", "root").agg(F.count("*").alias("held"))
-               .groupBy("bucket").agg(F.max_by("root", "held").alias("main"),
-                                      F.count("*").alias("parts")).where("parts > 1"))
-    split = placed.join(largest, "bucket").join(sketches.select("node", "sketch"), "node")
-    blocks = F.ceil(F.col("n") / block_rows).cast("int")
-    asked = split.where("root != main").select(
-        "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.lit(True).alias("asks"), "node", "root", "sketch")
-    present = split.select("bucket", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
-                           F.lit(False).alias("asks"), "node", "root", "sketch")
-    missed = (present.union(asked).repartition("bucket", "block")
-              .sortWithinPartitions("bucket", "block", "asks")
-              .mapInArrow(_across_components(least_equal), "a binary, b binary").distinct())
-    more = verified(missed)
+    placed = members.where("n > 2").join(roots, "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("root"))
+    placed = staged(spark, placed, "bucket-members")
+    largest = (placed.groupBy("bucket", "root").count().groupBy("bucket")
+               .agg(F.max_by("root", "count").alias("main"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    asking = staged(spark, placed.join(largest, "bucket").where("root != main").select(
+        "main", "node", "root").distinct(), "open-classes")
+    inside = placed.select("node", "root").distinct().join(
+        asking.select(F.col("main").alias("root")).distinct(), "root", "left_semi").select(
+        F.col("root").alias("main"), "node", "root")
+    present = staged(spark, inside.union(asking), "compared-classes")
+    blocks = present.groupBy("main").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    rows = present.join(blocks, "main").select(
+        "main", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
+        F.lit(False).alias("asks"), "node", "root").union(asking.join(blocks, "main").select(
+            "main", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+            F.lit(True).alias("asks"), "node", "root"))
+    more = (rows.join(sketches.select("node", "sketch"), "node").join(sets, "node")
+            .repartition("main", "block").sortWithinPartitions("main", "block", "asks")
+            .mapInArrow(_across_components(least_equal, percent), "a binary, b binary"))
     roots = connected_components(spark, more.union(roots.select("root", "node")))
 
     groups = classes.select("node", "doc_id").join(roots, "node", "left").withColumn(
@@ -241,17 +287,6 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int
         .alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _like_sketches(least_equal: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(f"sketch_{c}").to_pylist()), np.uint8)
-                          .reshape(batch.num_rows, -1) if batch.num_rows else np.empty((0, 1))
-                          for c in "ab")
-            like = (one == other).sum(axis=1) >= least_equal
-            yield batch.select(["a", "b"]).filter(pa.array(like))
-    return run
-
-
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, **settings) -> DataFrame:
     """The documents with one of each near-duplicate group, all columns kept."""
     kept = near_duplicates(spark, docs, **settings).where("kept").select(
