@@ -25,14 +25,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.llm.staging import staged
+from taxilake.llm.rows import held, released
 from taxilake.llm.words import WordHashes, bounded_slices, mix, utf8, window_hashes
 
 SLICE_BITS = 20
 SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: 96 bits that stand for a window's words, beside its group.
+HASH = np.dtype([("one", "<u8"), ("two", "<u4")])
 #: Stands for a missing doc_id, before all others.
 NO_ID = -(2**63)
 
@@ -68,8 +71,8 @@ def _values(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray,
 
 
 def _partial_sketches(window: int, gram: int, depth: int, bits: int, flush: int = 2_000_000):
-    def parts(held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, slices, found = np.concatenate(held), [], []
+    def parts(found_hashes: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, slices, found = np.concatenate(found_hashes), [], []
         for row in range(depth):
             cell, times = np.unique(cells(hashes, row, bits), return_counts=True)
             cell = cell.astype(np.int64)
@@ -142,31 +145,42 @@ def _suspected_windows(sketch, window: int, gram: int, depth: int, bits: int, gr
             doc, start, anchor, one, two = map(np.concatenate, zip(*held))
             order = np.lexsort((two, one))
             same = (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])
-            group = np.zeros(len(doc), np.int64)
+            group = (anchor % np.uint64(groups)).astype(np.int64)
             group[order[1:][same]] = -1  # known to repeat; the first of each is still open
-            group[group == 0] = (anchor[group == 0] % np.uint64(groups)).astype(np.int64)
             order = np.lexsort((start, group, doc))
             doc, start, group, one, two = (x[order] for x in (doc, start, group, one, two))
             begins = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(group, prepend=-2) != 0))
-            counts, known = np.diff(begins, append=len(doc)), list(docs)
-            both = np.stack([one, two & np.uint64(0xFFFFFFFF)], axis=1)
+            counts, group, doc = np.diff(begins, append=len(doc)), group[begins], doc[begins]
+            found = np.array(list(docs), np.int64)[doc]
+            open_ones = np.repeat(group >= 0, counts)
+            hashes_held = np.empty(int(open_ones.sum()), HASH)
+            hashes_held["one"], hashes_held["two"] = one[open_ones], two[open_ones]
             yield pa.RecordBatch.from_arrays([
-                pa.array(group[begins], pa.int64()),
-                pa.array([known[d][0] for d in doc[begins]], pa.int64()),
-                pa.array([known[d][1] for d in doc[begins]], pa.int64()),
-                _binary(start.astype(np.uint32), counts), _binary(both.ravel(), counts * 2)],
+                # Known repeats need no group; they are spread by document.
+                pa.array(np.where(group >= 0, group, found[:, 1] % groups)),
+                pa.array(found[:, 0]), pa.array(found[:, 1]),
+                _binary(start.astype(np.uint32), counts),
+                _binary(hashes_held, np.where(group >= 0, counts, 0))],
                 ["group", "doc_id", "text_key", "starts", "hashes"])
     return run
 
 
 def _all_but_first(table: pa.Table) -> pa.Table:
-    """The windows of a group that equal an earlier one, by document."""
+    """The windows of a group that equal an earlier one, by document.
+
+    Rows without hashes hold windows that are known to repeat.
+    """
+    is_open = pc.greater(pc.binary_length(table.column("hashes")), 0)
+    known = table.filter(pc.invert(is_open)).select(["doc_id", "text_key", "starts"])
+    table = table.filter(is_open)
+    if not table.num_rows:
+        return known
     start, counts = _values(table.column("starts"), np.uint32)
-    hashes = _values(table.column("hashes"), np.uint64)[0].reshape(-1, 2)
+    hashes = _values(table.column("hashes"), HASH)[0]
     row = np.repeat(np.arange(len(counts)), counts)
     doc, key = (table.column(c).to_numpy()[row] for c in ("doc_id", "text_key"))
-    order = np.lexsort((start, key, doc, hashes[:, 1], hashes[:, 0]))
-    new = np.append(True, (hashes[order][1:] != hashes[order][:-1]).any(axis=1))
+    order = np.lexsort((start, key, doc, hashes["two"], hashes["one"]))
+    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
     first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     repeats = np.zeros(len(start), bool)
     repeats[order] = ((start[order] != start[first]) | (key[order] != key[first])
@@ -174,7 +188,7 @@ def _all_but_first(table: pa.Table) -> pa.Table:
     left = np.bincount(row[repeats], minlength=len(counts))
     table = table.select(["doc_id", "text_key"]).append_column(
         "starts", _binary(start[repeats], left))
-    return table.filter(pa.array(left > 0))
+    return pa.concat_tables([known, table.filter(pa.array(left > 0))])
 
 
 def cut(text: bytes, starts: np.ndarray, window: int) -> tuple[bytes, int]:
@@ -228,14 +242,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, *, window: int = 20, g
 
     # An anchor stands for about six windows; a group gets some 500,000 of them at most.
     groups = 1 + total // sketch_depth * 6 // 500_000
-    suspected = staged(spark, read.mapInArrow(
+    repeats = read.mapInArrow(
         _suspected_windows(sketch, window, gram, sketch_depth, sketch_bits, groups),
-        "group long, doc_id long, text_key long, starts binary, hashes binary"), "windows")
-    repeats = suspected.where("group < 0").select("doc_id", "text_key", "starts").union(
-        suspected.where("group >= 0").groupBy("group").applyInArrow(
-            _all_but_first, "doc_id long, text_key long, starts binary"))
-    repeats = repeats.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.collect_list("starts").alias("_starts"))
+        "group long, doc_id long, text_key long, starts binary, hashes binary").groupBy(
+        "group").applyInArrow(_all_but_first, "doc_id long, text_key long, starts binary")
+    repeats = repeats.groupBy("doc_id", "text_key").agg(F.collect_list("starts").alias("starts"))
 
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
     def trimmed(text: pa.Array, starts: pa.Array) -> pa.Array:
@@ -252,8 +263,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, *, window: int = 20, g
             [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(words, pa.int64()),
              pa.array(removed, pa.int64())], ["text", "n_words", "n_removed"])
 
-    joined = docs.join(repeats, (F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == F.col("_id"))
-                       & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
-    done = joined.withColumn("_done", trimmed(docs["text"], F.col("_starts")))
-    return done.withColumns({c: F.col(f"_done.{c}") for c in ("text", "n_words", "n_removed")}).drop(
-        "_id", "_key", "_starts", "_done")
+    rows = held(docs, doc_id=F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
+                text_key=F.xxhash64("text")).join(repeats, ["doc_id", "text_key"], "left")
+    rows = rows.select("row", trimmed(F.col("row")["text"], F.col("starts")).alias("trimmed"))
+    return released(rows, docs.columns, **{
+        name: F.col("trimmed")[name] for name in ("text", "n_words", "n_removed")})
