@@ -131,7 +131,7 @@ def _across_components(least_equal: int, percent: int):
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, nodes, roots, sketches, sets = None, [], [], [], []
-        for batch in batches:
+        for batch in bounded_slices(batches, "shingles"):
             found = []
             for row in batch.to_pylist():
                 if (row["main"], row["block"]) != place:
