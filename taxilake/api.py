@@ -76,12 +76,16 @@ def read_trips_zip(spark: SparkSession, folder: str) -> DataFrame:
 def load(spark: SparkSession, folder: str, table: VersionedTable, on_error: str = "stop",
          resume: bool = False) -> DataFrame:
     """Load a landing folder's CSV files into ``table``; returns the report
-    (file, status, row_count, bad_row_count, error)."""
+    (file, status, row_count, bad_row_count, error).
+
+    With ``on_error="stop"`` a rejected file raises ``LoadError``, after the
+    files before it are loaded."""
     files = directory_files(list_files(spark, folder))
     if on_error == "stop" and files.limit(1).count() == 0:
         raise RuntimeError(f"no CSV file to load in {folder}")
     lines = read_lines(spark, files, fresh_dir(spark, "landing-lines"))
-    return load_files(spark, table, files, lines, policy=on_error, resume=resume).report
+    return load_files(spark, table, files, lines, policy=on_error, resume=resume,
+                      raise_on_error=on_error == "stop").report
 
 
 def write_distributed(spark: SparkSession, rows: DataFrame, folder: str, buckets: int) -> DataFrame:

@@ -19,6 +19,8 @@ gathered into one.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
                          "path", "arrived_at", "location", "size")
 
 
+def _exactly(location: str) -> str:
+    """A path that Spark doesn't read as a pattern, whatever characters it holds."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", location)
+
+
 def _hidden(path: F.Column) -> F.Column:
     name = F.element_at(F.split(path, "/"), -1)
     return name.startswith("_") | name.startswith(".")
@@ -90,17 +97,22 @@ def read_lines(spark: SparkSession, files: DataFrame, staging: str) -> DataFrame
     if visible:
         ids = spark.createDataFrame(visible, "location string, file_id bigint")
         file_path = F.regexp_replace("location", "^file:(/+)", "/")
-        raw = (spark.read.option("lineSep", "\n").text([loc for loc, _ in visible])
+        raw = (spark.read.option("lineSep", "\n").text([_exactly(location) for location, _ in visible])
                .select(F.col("_metadata.file_path").alias("location"),
                        F.col("_metadata.file_block_start").alias("block"),
                        F.monotonically_increasing_id().alias("pos"),
                        F.col("value").alias("line"))
+               # Spark gives the path as a URI; a plus sign in it is no space.
+               .withColumn("location", F.url_decode(F.replace("location", F.lit("+"), F.lit("%2B"))))
                .withColumn("location", file_path))
         raw = raw.join(ids.withColumn("location", file_path), "location").drop("location")
         raw.write.mode("errorifexists").parquet(f"{staging}/split")
         staged = spark.read.parquet(f"{staging}/split")
         splits = (staged.groupBy("file_id", "block")
                         .agg(F.count("*").alias("n"), F.min("pos").alias("first")))
+        lost = ids.join(splits, "file_id", "left_anti").first()
+        if lost is not None:
+            raise RuntimeError(f"no lines came from {lost.location}, which is not empty")
         before = Window.partitionBy("file_id").orderBy("block").rowsBetween(
             Window.unboundedPreceding, -1)
         offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))

@@ -11,6 +11,7 @@ then moved into place, so readers see either nothing or the whole record.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyarrow import fs as pafs
@@ -20,7 +21,8 @@ def _resolve(path: str) -> tuple[pafs.FileSystem, str]:
     if path.startswith("file:"):
         path = "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
-        return pafs.FileSystem.from_uri(path)
+        # Spark's name for S3 storage is s3a.
+        return pafs.FileSystem.from_uri(re.sub("^s3a://", "s3://", path))
     return pafs.LocalFileSystem(), path
 
 

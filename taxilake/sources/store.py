@@ -150,6 +150,13 @@ class VersionedTable:
         from ``df``), so the record states exactly what was stored.
         """
         previous = self.current()
+        if operation == "append" and previous is not None:
+            stored = T.StructType.fromJson(json.loads(previous.schema_json))
+            kinds, given = ({(f.name, f.dataType.simpleString()) for f in schema}
+                            for schema in (stored, df.schema))
+            if kinds != given:
+                odd = ", ".join(sorted({name for name, _ in kinds ^ given}))
+                raise ValueError(f"the rows don't fit the table at {self.path}: {odd}")
         folder = self._write_data(df, partition_by=partition_by, sort_by=sort_by, files=files)
         ledger_dirs: list[str] = []
         if ledger is not None:

@@ -9,7 +9,7 @@ Every micro-batch's updated groups are merged into a stored
 :class:`~taxilake.sources.store.VersionedTable` by a replacing commit tagged
 with the batch id.  The stream's checkpoint and that tag together make the
 result exactly-once: a batch replayed after a restart finds its commit and
-is skipped.
+is read, so that the engine's state moves on, but not stored again.
 """
 
 from __future__ import annotations
@@ -60,13 +60,16 @@ def merge_batches(table: VersionedTable, keys: list[str]) -> Callable[[DataFrame
         # commit (if it got that far) is the newest one.
         latest = table.current()
         if latest is not None and latest.note == tag:
+            batch.write.format("noop").mode("overwrite").save()
             return
+        batch = batch.persist()
         if table.exists():
             kept = table.read().join(batch.select(*keys), keys, "left_anti")
             merged = kept.unionByName(batch)
         else:
             merged = batch
         table.replace(merged, note=tag, sort_by=keys)
+        batch.unpersist()
 
     return merge
 

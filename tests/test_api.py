@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxilake import api
+from taxilake.sources.loader import LoadError
 from taxilake.session import fresh_dir
 
 HEADER = "a,b,c,d,e,f,g,h,i,j,k,l,m,n,o,p,q,r,s"
@@ -33,6 +35,32 @@ def test_create_load_refresh_snapshot_restore(spark):
     assert api.trips(table).count() == 2
 
 
+def test_names_with_special_characters_load_whole(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    names = ["a b.csv", "a%20b.csv", "a+b.csv", "é.csv", "trips[1].csv", "trips1.csv", "x{y}*.csv"]
+    for rows, name in enumerate(names, 1):
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write("\n".join([HEADER] + [ROW] * rows) + "\n")
+    table = api.create_trips(spark, fresh_dir(spark, "trips"))
+    report = api.load(spark, landing, table, on_error="skip").collect()
+    assert {r.path: (r.status, r.row_count) for r in report} == {
+        name: ("loaded", rows) for rows, name in enumerate(names, 1)}
+    assert api.trips(table).count() == sum(range(1, len(names) + 1))
+
+
+def test_stop_policy_raises_on_a_bad_file(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for name, row in (("a.csv", ROW), ("b.csv", "bad")):
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write(f"{HEADER}\n{row}\n")
+    table = api.create_trips(spark, fresh_dir(spark, "trips"))
+    with pytest.raises(LoadError):
+        api.load(spark, landing, table, on_error="stop")
+    assert api.trips(table).count() == 1
+    with pytest.raises(ValueError, match="trip_distance"):
+        table.append(api.trips(table).withColumn("trip_distance", F.lit("far")))
+
+
 def test_reading_files_and_archives(spark):
     import zipfile
 

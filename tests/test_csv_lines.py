@@ -24,7 +24,8 @@ def with_field(i, text):
 
 
 CASES = [
-    (GOOD, False), (GOOD + "\r", False), (with_field(0, '"2"'), False),
+    (GOOD, False), (GOOD + "\r", False), (GOOD + "\r\r", True), (with_field(0, "2\r"), True),
+    (with_field(4, "2.4\r"), True), (with_field(12, "11.00\r"), True), (with_field(0, '"2"'), False),
     (with_field(8, "Y"), False), (with_field(8, "on"), False), (with_field(8, "of"), False),
     (with_field(8, "o"), True), (with_field(15, "1.005"), False), (with_field(4, ".5"), False),
     (with_field(15, ""), False), (with_field(1, "2015-01-01 00:00:00-05"), False),

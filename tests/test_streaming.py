@@ -1,5 +1,6 @@
 """Streaming aggregates over trips arriving in several files, with a restart."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -76,3 +77,23 @@ def test_file_ingest_across_arrivals_and_restarts(spark):
                   .option("maxFilesPerTrigger", 1).parquet(landing))
         A.run_to_end(ingest_files(spark, stream, feed_lines, table, f"{work}/checkpoint"))
     assert table.read().count() == 3  # a.csv's two rows and c.csv's one; b.csv is bad
+
+
+def test_restart_after_a_stop_before_the_last_checkpoint_commit(spark, sf_small):
+    """The table has the last batch, but the stream's checkpoint doesn't know yet."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    trips = read_trips(spark, sf_small)
+    trips.limit(500).write.parquet(f"{work}/in")
+    table = VersionedTable(spark, f"{work}/table")
+
+    def run():
+        stream = A.daily_counts(A.trip_stream(spark, f"{work}/in"))
+        A.run_to_end(A.keep_current(stream, table, ["trip_date"], f"{work}/checkpoint"))
+
+    run()
+    for name in ("0", ".0.crc"):
+        os.remove(f"{work}/checkpoint/commits/{name}")
+    trips.limit(200).write.mode("append").parquet(f"{work}/in")
+    run()
+    expected = A.daily_counts(spark.read.parquet(f"{work}/in"))
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, expected.collect()))
