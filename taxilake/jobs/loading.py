@@ -80,6 +80,21 @@ def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.feed_delivery_lag(read_feed_files(spark, data_dir))
 
 
+def repeat_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of the files that came more than once."""
+    return L.repeat_deliveries(read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir))
+
+
+def read_trip_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all loose CSV files directly in a landing folder as typed
+    trip rows, without loading a table; bad lines keep a row without values."""
+    files = read_feed_files(spark, data_dir).where(
+        F.col("archive").isNull() & ~F.col("path").contains("/") & F.col("path").endswith(".csv"))
+    parsed = L.parse_files(files, read_feed_lines(spark, data_dir))
+    return parsed.join(files.select("file_id", "drop_dir", "path"), "file_id").select(
+        "file_id", "drop_dir", "path", "line_no", "bad", *TRIP_FIELDS)
+
+
 def scan_trip_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files a landing-folder load takes, with their rank by name."""
     return L.directory_files(read_feed_files(spark, data_dir)).select(

@@ -9,7 +9,8 @@ from taxilake.operators.ordering import sorted_in_place, sorted_small
 
 from taxilake.plans import trip_reports as R
 from taxilake.plans import trip_views as V
-from taxilake.sources.tables import read_trips
+from taxilake.plans import zone_reports as Z
+from taxilake.sources.tables import read_taxi_zones, read_trips, read_zone_cells
 
 
 def trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +156,25 @@ def fare_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trip_speed_by_hour(read_trips(spark, data_dir))
+
+
+def trip_speed_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.trip_speed_by_cell(read_trips(spark, data_dir))
+
+
+def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Z.zone_flows(read_trips(spark, data_dir), read_zone_cells(spark, data_dir),
+                        read_taxi_zones(spark, data_dir))
+
+
+def zone_taxi_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Z.zone_taxi_balance(read_trips(spark, data_dir), read_zone_cells(spark, data_dir),
+                               read_taxi_zones(spark, data_dir))
+
+
+def shareable_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Z.shareable_trips_by_hour(read_trips(spark, data_dir), read_zone_cells(spark, data_dir))
+
+
+def occupied_taxis_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Z.occupied_taxis_by_hour(read_trips(spark, data_dir))

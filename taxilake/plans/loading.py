@@ -126,3 +126,26 @@ def feed_delivery_lag(feed_files: DataFrame) -> DataFrame:
     arrived = utc_date("arrived_at")
     return monthly.select("file_id", "drop_dir", "archive", "path", "file_month", "arrived_at",
                           F.datediff(arrived, month_end).alias("lag_days"))
+
+
+def repeat_deliveries(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """CSV files that were delivered more than once: the same name (wherever
+    it lies) with the same lines.
+
+    Lines are compared by hashes of number and text, summed up per file in
+    two independent ways (128 bits), so no text is shuffled.
+    """
+    by_name = Window.partitionBy("file_name")
+    files = (csv_files(feed_files).withColumn("file_name", _name())
+             .withColumn("__same_name", F.count("*").over(by_name)).where("__same_name > 1"))
+    texts = feed_lines.join(files.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(
+        F.count("*").alias("__lines"), F.count_if(F.col("line_no") > 1).alias("data_lines"),
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("__one"),
+        F.bit_xor(F.xxhash64("line", F.lit("|"), "line_no")).alias("__two"))
+    marks = ["__lines", "__one", "__two", "data_lines"]
+    same = Window.partitionBy("file_name", *marks)
+    return (files.join(texts, "file_id", "left").fillna(0, marks)
+            .withColumn("deliveries", F.count("*").over(same).cast("int")).where("deliveries > 1")
+            .withColumn("delivery_no", F.row_number().over(same.orderBy("arrived_at", "file_id")))
+            .select("file_id", "file_name", "drop_dir", "archive", "arrived_at", "delivery_no",
+                    "deliveries", "data_lines"))

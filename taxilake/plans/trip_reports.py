@@ -16,6 +16,7 @@ from taxilake.functions.time import (
     utc_hour,
 )
 from taxilake.operators.cells import cells_in_box, count_cells, with_grid_labels
+from taxilake.operators.medians import exact_medians
 from taxilake.operators.period_change import with_percent_change
 from taxilake.functions.numeric import cents, split_sum, split_sum_total
 from taxilake.plans.trip_views import rounded_mean_minutes
@@ -346,3 +347,15 @@ def trip_speed_by_hour(trips: DataFrame, fast_mph: float = 60.0, accuracy: int =
                   .select("pickup_hour", "trips", F.col("q")[0].alias("median_mph"),
                           F.col("q")[1].alias("p95_mph"),
                           (F.col("fast") / F.col("trips")).alias("share_over_fast")))
+
+
+def trip_speed_by_cell(trips: DataFrame) -> DataFrame:
+    """Exact median speed in miles per hour per UTC pickup hour and in-box
+    pickup cell, over trips with a dropoff after the pickup and a finite,
+    positive distance."""
+    d = F.col("trip_distance")
+    kept = trips.where((F.col(DROPOFF) > F.col(PICKUP)) & (d > 0) & (d < float("inf")) & ~F.isnan(d))
+    mph = d / (duration_micros(PICKUP, DROPOFF) / 3_600_000_000)
+    cells = cells_in_box(kept, keep=(utc_hour(PICKUP).alias("pickup_hour"), mph.alias("mph")))
+    medians = exact_medians(cells, ["pickup_hour", "lon_cell", "lat_cell"], "mph", "median_mph")
+    return with_grid_labels(medians)

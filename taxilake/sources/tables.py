@@ -29,6 +29,18 @@ def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_LINES_SCHEMA).parquet(table_path(data_dir, "feed_lines"))
 
 
+def read_taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones by ``zone_id``, with ``borough`` and ``zone_name``."""
+    return spark.read.schema("zone_id long, borough string, zone_name string").parquet(
+        table_path(data_dir, "taxi_zones"))
+
+
+def read_zone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone of each grid cell (``lon_grid``, ``lat_grid``)."""
+    return spark.read.schema("zone_id long, lon_grid decimal(7,3), lat_grid decimal(7,3)").parquet(
+        table_path(data_dir, "zone_cells"))
+
+
 def stream_location(data_dir: str, name: str) -> tuple[str, str]:
     """(folder, file-name filter) to read table ``name`` as a file stream:
     the table's own folder when it is stored as one, else the data folder

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("taxi_trips", "feed_files", "feed_lines")
+TABLES = ("taxi_trips", "feed_files", "feed_lines", "taxi_zones", "zone_cells")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:

@@ -9,6 +9,7 @@ from tests.helpers import assert_same_bag, duckdb_rows
 
 JOBS = {
     "scan_trip_directory": (loading.scan_trip_directory, job_statement),
+    "repeat_delivery_report": (loading.repeat_delivery_report, job_statement),
     "feed_delivery_lag": (loading.feed_delivery_lag, job_statement),
     "write_trips_by_month": (storage.write_trips_by_month, job_statement),
     "time_range_trip_scan": (storage.time_range_trip_scan, job_statement),

@@ -61,3 +61,16 @@ def test_skip_and_stop_policies_on_files(spark):
     load_landing_folder(spark, folder, stop_path, "stop")
     # '01.csv' loads, '02.csv' is bad and stops the run.
     assert VersionedTable(spark, stop_path, TRIP_SCHEMA).read().count() == 3
+
+
+def test_directory_rows_keep_every_line_and_blank_the_bad(spark, sf_small):
+    from taxilake.jobs.loading import read_trip_directory
+    from taxilake.sources.tables import read_feed_files, read_feed_lines
+
+    rows = read_trip_directory(spark, sf_small).collect()
+    taken = {f.file_id for f in read_feed_files(spark, sf_small).collect()
+             if f.archive is None and "/" not in f.path and f.path.endswith(".csv")}
+    want = {(n.file_id, n.line_no) for n in read_feed_lines(spark, sf_small).drop("line").collect()
+            if n.file_id in taken and n.line_no > 1}
+    assert {(r.file_id, r.line_no) for r in rows} == want and len(rows) == len(want)
+    assert all(value is None for r in rows if r.bad for value in r[5:])
