@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.schema import TRIP_FIELDS, TRIP_SCHEMA
+from taxilake.schema import PICKUP, TRIP_FIELDS, TRIP_SCHEMA
 from taxilake.session import fresh_dir
 from taxilake.sources import layouts
 from taxilake.sources.snapshots import restore_latest, take_snapshot
 from taxilake.sources.store import VersionedTable
-from taxilake.sources.tables import read_trips
+from taxilake.sources.tables import read_trip_corrections, read_trips
 from taxilake.views import REFRESH_ORDER, ViewCatalog
 
 UTC = dt.timezone.utc
@@ -87,11 +87,18 @@ def restore_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*TRIP_FIELDS)
 
 
-def apply_trip_corrections(spark: SparkSession, trips: DataFrame,
-                           corrections: DataFrame) -> DataFrame:
-    """Store ``trips``, apply ``corrections`` (see layouts.apply_corrections)
-    and return the corrected table."""
+def apply_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trip table, replace its records by their latest corrections
+    and return the corrected table.
+
+    Every stored copy of a record is corrected.  Corrections without a pickup
+    time are passed over, since the table doesn't take such trips.
+    """
+    feed = read_trip_corrections(spark, data_dir).where(F.col(f"corrected.{PICKUP}").isNotNull())
+    old = {c: F.col(f"original.{c}").alias(f"old_{c}") for c in TRIP_FIELDS}
+    latest = feed.groupBy(*old.values()).agg(
+        F.max_by("corrected", F.struct("received_at", "correction_id")).alias("fixed"))
     table = _trip_table(spark)
-    table.append(trips, note="initial copy")
-    layouts.apply_corrections(table, corrections)
+    table.append(read_trips(spark, data_dir), note="initial copy")
+    layouts.apply_corrections(table, latest.select(*[f"old_{c}" for c in TRIP_FIELDS], "fixed.*"))
     return table.read()

@@ -41,6 +41,12 @@ def read_zone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "zone_cells"))
 
 
+def read_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected trip records: ``original`` and ``corrected`` hold the trip
+    columns, ``received_at`` and ``correction_id`` the order of arrival."""
+    return spark.read.parquet(table_path(data_dir, "trip_corrections"))
+
+
 def stream_location(data_dir: str, name: str) -> tuple[str, str]:
     """(folder, file-name filter) to read table ``name`` as a file stream:
     the table's own folder when it is stored as one, else the data folder

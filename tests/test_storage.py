@@ -121,3 +121,20 @@ def test_corrections_replace_every_copy_and_keep_the_rest(spark):
     assert len(out) == 3
     assert sum(r.pickup_longitude is None for r in out) == 2
     assert sum(r.pickup_longitude == -73.9855 for r in out) == 1
+
+
+def test_latest_correction_of_each_record_counts(spark, sf_small):
+    from collections import Counter
+
+    from taxilake.jobs.storage import apply_trip_corrections
+    from taxilake.sources.tables import read_trip_corrections, read_trips
+
+    # repr makes NaN equal to NaN.
+    feed = sorted(read_trip_corrections(spark, sf_small).collect(),
+                  key=lambda r: (r.received_at, r.correction_id))
+    fixes = {repr(tuple(r.original)): repr(tuple(r.corrected)) for r in feed
+             if r.corrected.tpep_pickup_datetime is not None}
+    stored = [repr(tuple(r)) for r in read_trips(spark, sf_small).collect()]
+    want = Counter(fixes.get(r, r) for r in stored)
+    assert want != Counter(stored)
+    assert Counter(repr(tuple(r)) for r in apply_trip_corrections(spark, sf_small).collect()) == want
