@@ -1,38 +1,3 @@
 """Column expressions shared by the jobs: UTC time buckets, grid cells,
 exact rounding and the percent-change text.  All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
-
-from taxilake.functions.geo import (
-    CITY_BOX,
-    BoundingBox,
-    box_filter,
-    grid_cell,
-    grid_index,
-    grid_label,
-    in_box,
-)
-from taxilake.functions.numeric import (
-    percent_change_text,
-    round_half_up_div,
-    whole_number,
-)
-from taxilake.functions.time import (
-    duration_micros,
-    month_key,
-    month_label,
-    period_key,
-    period_label,
-    quarter_key,
-    quarter_label,
-    utc_date,
-    utc_hour,
-    year_key,
-    year_label,
-)
-
-__all__ = [
-    "CITY_BOX", "BoundingBox", "box_filter", "grid_cell", "grid_index", "grid_label", "in_box",
-    "percent_change_text", "round_half_up_div", "whole_number",
-    "duration_micros", "month_key", "month_label", "period_key", "period_label",
-    "quarter_key", "quarter_label", "utc_date", "utc_hour", "year_key", "year_label",
-]

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.functions.geo import CITY_BOX, BoundingBox, box_filter, grid_index, grid_label
-from taxilake.schema import PICKUP
-from taxilake.functions.time import utc_hour, utc_date
 
 
 def cells_in_box(trips: DataFrame, lon: str = "pickup_longitude",
@@ -37,11 +35,6 @@ def with_grid_labels(df: DataFrame, digits: int = 3, prefix: str = "") -> DataFr
     return df.select(*out)
 
 
-def with_pickup_time(trips: DataFrame) -> DataFrame:
-    """Add UTC pickup date and hour columns."""
-    return trips.withColumns({"trip_date": utc_date(PICKUP), "pickup_hour": utc_hour(PICKUP)})
-
-
 def count_cells(cells: DataFrame, by: list[str] | None = None, digits: int = 3) -> DataFrame:
     """Count rows per cell (and optional extra keys) as ``taxi_count``, with
     the cells labelled ``lon_grid``, ``lat_grid`` after the aggregation."""

@@ -14,9 +14,3 @@ from importlib import resources
 def statement(name: str) -> str:
     """The plain-SQL statement of query ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def statements() -> dict[str, str]:
-    """Every plain-SQL statement shipped beside the plans, by query name."""
-    folder = resources.files(__package__)
-    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
