@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.components import connected_components
@@ -174,27 +174,24 @@ def _like_sketches(least_equal: int):
     return run
 
 
-def _possible(spark: SparkSession, docs: DataFrame, ids: DataFrame, bits: int = 27) -> DataFrame:
+def _possible(docs: DataFrame, ids: DataFrame, bits: int = 27) -> DataFrame:
     """The documents whose id may be among ``ids``, to shuffle fewer texts.
 
-    The ids are marked in a bitmap of ``2**bits`` bits (16 MB) that every task
-    gets.  None of them is missed; others pass where their marks coincide.
+    The ids are marked in a bitmap of ``2**bits`` bits, 16 MB in parts of 4 KB,
+    which is small enough to broadcast whatever their number.  None of them is
+    missed; others pass where their marks coincide.
     """
-    mark = F.pmod(F.xxhash64("id"), F.lit(1 << bits))
-    parts = ids.select(F.bitmap_bucket_number(mark).alias("part"),
-                       F.bitmap_bit_position(mark).alias("bit")).groupBy("part").agg(
-        F.bitmap_construct_agg("bit").alias("marks")).collect()
-    # A part holds 32768 marks; mark 0 is alone in part 0, before the others.
-    held = {row["part"]: bytes(row["marks"]) for row in parts}
-    shared = spark.sparkContext.broadcast(held)
+    def mark(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(1 << bits))
 
-    @F.arrow_udf("boolean")
-    def marked(part: pa.Array, bit: pa.Array) -> pa.Array:
-        return pa.array([p in shared.value and bool(shared.value[p][b >> 3] >> (b & 7) & 1)
-                         for p, b in zip(part.to_pylist(), bit.to_pylist())], pa.bool_())
-
-    own = F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits))
-    return docs.where(marked(F.bitmap_bucket_number(own), F.bitmap_bit_position(own)))
+    marks = ids.select(F.bitmap_bucket_number(mark("id")).alias("part"),
+                       F.bitmap_bit_position(mark("id")).alias("bit")).groupBy("part").agg(
+        F.bitmap_construct_agg("bit").alias("marks"))
+    own = docs.withColumn("bit", F.bitmap_bit_position(mark("doc_id")).cast("int")).withColumn(
+        "part", F.bitmap_bucket_number(mark("doc_id")))
+    byte = F.conv(F.hex(F.expr("substring(marks, bit div 8 + 1, 1)")), 16, 10).cast("int")
+    return own.join(F.broadcast(marks), "part").where(
+        F.getbit(byte, F.pmod("bit", F.lit(8))) == 1).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int = 5,
@@ -232,7 +229,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int
     sketches = staged(spark, classes.select("node", "doc_id", "sketch").join(
         members.select("node").distinct(), "node", "left_semi"), "candidate-sketches")
     sources = sketches.select(F.col("doc_id").alias("id")).distinct()
-    sets = staged(spark, _possible(spark, docs, sources).join(
+    sets = staged(spark, _possible(docs, sources).join(
         sources, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").mapInArrow(
         _set_reader(shingle_words), "node binary, shingles binary"), "shingle-sets"
     ).dropDuplicates(["node"])

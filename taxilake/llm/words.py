@@ -18,7 +18,7 @@ ASCII_LOWER = bytes.maketrans(UPPER, UPPER.lower())
 
 
 def bounded_slices(batches: Iterable[pa.RecordBatch], column: str,
-                   max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                   max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that a slice holds ``max_bytes`` of text or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
