@@ -149,20 +149,17 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_load_after_stop(spark: SparkSession, data_dir: str,
                            files_per_commit: int = 2) -> DataFrame:
-    """A skip-policy load of all folders, stopped after each chunk of files
-    and restarted until it completes; equals one uninterrupted load."""
-    feed_files = read_feed_files(spark, data_dir)
+    """A skip-policy load of all folders that stops while it writes its second
+    group of files, and is started again; equals one uninterrupted load."""
     feed_lines = read_feed_lines(spark, data_dir)
-    files = L.directory_files(feed_files)
+    files = L.directory_files(read_feed_files(spark, data_dir))
     table = new_trip_table(spark)
-    stops = 0
-    while True:
-        try:
-            load_files(spark, table, files, feed_lines, policy="skip", resume=True,
-                       files_per_commit=files_per_commit, interrupt_after=1)
-            break
-        except Interrupted:
-            stops += 1
+    try:
+        load_files(spark, table, files, feed_lines, files_per_commit=files_per_commit,
+                   interrupt_after=1)
+    except Interrupted as stop:
+        log.warning("%s; starting again", stop)
+        load_files(spark, table, files, feed_lines, resume=True)
     return table.read()
 
 

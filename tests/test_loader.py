@@ -96,6 +96,19 @@ def test_resume_after_stops_loads_each_file_once(spark, feed):
     assert table.read().groupBy().agg(F.count("*")).collect()[0][0] == 5
 
 
+def test_restart_reads_only_unfinished_files(spark, feed):
+    files, lines = feed
+    taken = L.directory_files(files)
+    table = VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA)
+    with pytest.raises(Interrupted):
+        load_files(spark, table, taken, lines, files_per_commit=1, interrupt_after=1)
+    # Lines that would reject 01.csv if it were read again.
+    spoiled = lines.withColumn("line", F.when(F.col("file_id") == 0, "spoiled").otherwise(F.col("line")))
+    outcome = load_files(spark, table, taken, spoiled, resume=True)
+    assert statuses(outcome) == {"02.csv": "rejected", "03.csv": "loaded", "04.csv": "loaded"}
+    assert table.read().count() == 5
+
+
 def test_scan_takes_only_loose_lowercase_csv(spark, feed):
     files, _ = feed
     got = sorted((r.path, r.name_rank) for r in L.directory_files(files).collect())
