@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 
+import pytest
 import sentencepiece
 
 from taxilake.llm import licenses, quality
@@ -51,7 +52,8 @@ def test_measures_and_rule_bits(spark):
     assert quality.with_ledger(frame(spark, [])).count() == 0
 
 
-def test_contamination_equals_brute_force(spark):
+@pytest.mark.parametrize("part_bytes", [64_000_000, 70])
+def test_contamination_equals_brute_force(spark, part_bytes):
     plain = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
                                     re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     letters = "abcdefghijklmnopqrst"
@@ -69,7 +71,8 @@ def test_contamination_equals_brute_force(spark):
         for at in range(len(words) - size + 1 if words else 0):
             windows.setdefault(tuple(words[at:at + size]), set()).add(number)
     found = with_contamination(spark, frame(spark, rows), spark.createDataFrame(
-        items, "item_id long, text string")).collect()
+        items, "item_id long, text string"), part_bytes=part_bytes).collect()
+    assert len(found) == len(rows)
     for r in found:
         words, hit, ids = plain(texts[r.doc_id]), set(), set()
         for window, numbers in windows.items():
@@ -82,6 +85,13 @@ def test_contamination_equals_brute_force(spark):
         assert sum((plain(r.text[s.start:s.end]) for s in r.hit_spans), []) == [words[i] for i in sorted(hit)]
 
 
+def test_large_benchmark_is_searched_whole(spark):
+    items = [(n, f"item {n} " + "filler " * 60_000) for n in range(10)] + [(10, "the last answer")]
+    found = with_contamination(spark, frame(spark, [(1, "It is the last answer.", None, None, None)]),
+                               spark.createDataFrame(items, "item_id long, text string")).first()
+    assert (found.n_hit, found.item_ids) == (3, [10])
+
+
 def test_licences(spark):
     mit = ("Copyright (c) 2020 Jo Doe\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
            "of this software and associated documentation files, to deal\nin the Software without restriction.\n\n"
