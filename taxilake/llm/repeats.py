@@ -12,10 +12,12 @@ over the text narrow it down:
 2. Only windows whose estimate is two or more are grouped exactly, by a hash
    of their words, and the earliest of each group stays.  The sketch never
    underestimates, so no repeat is lost.  Each task sends a window once,
-   however often it holds it.
+   however often it holds it.  Windows meet by their anchor, which keeps
+   neighbours together; those with a frequent anchor, such as the different
+   windows across the edges of a common line, meet by their own hash instead.
 
 The merged sketch is one bit per cell ("seen twice or more") and has a fixed
-size.  On a corpus that overfills it, more windows pass on to the exact
+size, beside a short list of the cells that are seen often.  On a corpus that overfills it, more windows pass on to the exact
 grouping; the result stays the same.
 """
 
@@ -76,7 +78,9 @@ def _partial_sketches(window: int, gram: int, depth: int, bits: int, flush: int
         for row in range(depth):
             cell, times = np.unique(cells(hashes, row, bits), return_counts=True)
             cell = cell.astype(np.int64)
-            code = (cell & (1 << SLICE_BITS) - 1 | (times > 1).astype(np.int64) << 31).astype(np.uint32)
+            # Counts are rounded down to a power of two, which tells one from more.
+            code = (cell & (1 << SLICE_BITS) - 1 | (np.frexp(times)[1] - 1).astype(np.int64) << SLICE_BITS
+                    ).astype(np.uint32)
             at = cell >> SLICE_BITS
             starts = np.flatnonzero(np.diff(at, prepend=-1))
             slices.append(at[starts] + (row << bits - SLICE_BITS))
@@ -101,27 +105,36 @@ def _partial_sketches(window: int, gram: int, depth: int, bits: int, flush: int
     return run
 
 
-def _merged_slice(key: tuple[pa.Scalar, ...],
-                  batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen, total = np.zeros(1 << SLICE_BITS, np.uint8), 0
-    for batch in batches:
-        for part in batch.column("cells"):
-            code = np.frombuffer(part.as_buffer(), np.uint32)
-            at = code & np.uint32((1 << SLICE_BITS) - 1)
-            seen[at] = np.minimum(seen[at] + 1 + (code >> np.uint32(31)), 2)
-            total += len(code)
-    yield pa.RecordBatch.from_pydict({
-        "slice": [key[0].as_py()], "total": [total], "twice": [np.packbits(seen == 2).tobytes()]})
+def _merged_slices(often: int):
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << SLICE_BITS, np.int64)
+        for batch in batches:
+            for part in batch.column("cells"):
+                code = np.frombuffer(part.as_buffer(), np.uint32)
+                seen[code & np.uint32((1 << SLICE_BITS) - 1)] += 1 << (code >> np.uint32(SLICE_BITS)).astype(np.int64)
+        number = key[0].as_py()
+        yield pa.RecordBatch.from_pydict({
+            "slice": [number], "total": [int(seen.sum())], "twice": [np.packbits(seen > 1).tobytes()],
+            "often": [(np.flatnonzero(seen >= often) + (number << SLICE_BITS)).tobytes()]})
+    return run
 
 
 def _suspected_windows(sketch, window: int, gram: int, depth: int, bits: int, groups: int):
     def estimated_twice(hashes: np.ndarray) -> np.ndarray:
         twice = np.ones(len(hashes), bool)
-        for row, flags in enumerate(np.frombuffer(sketch.value, np.uint8).reshape(depth, -1)):
+        for row, flags in enumerate(np.frombuffer(sketch.value[0], np.uint8).reshape(depth, -1)):
             cell = cells(hashes, row, bits).astype(np.int64)
             twice &= (flags[cell >> 3] >> (7 - (cell & 7)) & 1).astype(bool)
         return twice
 
+    def estimated_often(hashes: np.ndarray) -> np.ndarray:
+        listed = np.append(np.frombuffer(sketch.value[1], np.int64), np.iinfo(np.int64).max)
+        often = np.ones(len(hashes), bool)
+        for row in range(depth):
+            cell = cells(hashes, row, bits).astype(np.int64) + (row << bits)
+            often &= listed[np.searchsorted(listed, cell)] == cell
+        return often
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in bounded_slices(batches, "text", 12 << 20):
@@ -145,7 +158,7 @@ def _suspected_windows(sketch, window: int, gram: int, depth: int, bits: int, gr
             doc, start, anchor, one, two = map(np.concatenate, zip(*held))
             order = np.lexsort((two, one))
             same = (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])
-            group = (anchor % np.uint64(groups)).astype(np.int64)
+            group = (np.where(estimated_often(anchor), one, anchor) % np.uint64(groups)).astype(np.int64)
             group[order[1:][same]] = -1  # known to repeat; the first of each is still open
             order = np.lexsort((start, group, doc))
             doc, start, group, one, two = (x[order] for x in (doc, start, group, one, two))
@@ -205,8 +218,39 @@ def cut(text: bytes, starts: np.ndarray, window: int) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[keep].tobytes(), int(covered.sum())
 
 
+def suspected_windows(spark: SparkSession, read: DataFrame, *, window: int, gram: int,
+                      sketch_depth: int, sketch_bits: int, often: int = 20_000,
+                      group_windows: int = 500_000) -> DataFrame:
+    """The windows that may repeat, by ``group``; equal ones are in the same group.
+
+    ``read`` has ``doc_id``, ``text_key`` and ``text``.  Groups get about
+    ``group_windows`` windows at most; an anchor seen ``often`` times has its
+    windows spread over all groups.
+    """
+    merged = (read.select("text")
+              .mapInArrow(_partial_sketches(window, gram, sketch_depth, sketch_bits),
+                          "slice long, cells binary")
+              .groupBy("slice").applyInArrow(
+                  _merged_slices(often), "slice long, total long, twice binary, often binary"))
+    flags, total, listed = bytearray(sketch_depth << sketch_bits - 3), 0, []
+    size = 1 << SLICE_BITS - 3
+    for part in merged.collect():
+        flags[part["slice"] * size:(part["slice"] + 1) * size] = part["twice"]
+        total += part["total"]
+        listed.append(np.frombuffer(part["often"], np.int64))
+    listed = np.sort(np.concatenate([np.empty(0, np.int64), *listed]))
+    sketch = spark.sparkContext.broadcast((bytes(flags), listed.tobytes()))
+    del flags
+
+    # An anchor stands for about six windows.
+    groups = 1 + total // sketch_depth * 6 // group_windows
+    return read.mapInArrow(
+        _suspected_windows(sketch, window, gram, sketch_depth, sketch_bits, groups),
+        "group long, doc_id long, text_key long, starts binary, hashes binary")
+
+
 def without_repeats(spark: SparkSession, docs: DataFrame, *, window: int = 20, gram: int = 10,
-                    sketch_depth: int = 2, sketch_bits: int = 27) -> DataFrame:
+                    sketch_depth: int = 2, sketch_bits: int = 27, often: int = 20_000) -> DataFrame:
     """The documents with every repeated passage cut from ``text``.
 
     A word is cut if it lies in a window of ``window`` words whose word
@@ -222,30 +266,17 @@ def without_repeats(spark: SparkSession, docs: DataFrame, *, window: int = 20, g
     the other; rows that share only the id are ordered by a hash of the text.
 
     The sketch takes ``sketch_depth * 2**sketch_bits`` bits (32 MB) in each
-    task, on the driver and in the broadcast, at any corpus size.
+    task, on the driver and in the broadcast, at any corpus size.  Windows whose
+    anchor is seen ``often`` times are spread over many tasks.
     """
     if sketch_bits < SLICE_BITS or gram > window:
         raise ValueError("sketch_bits must be 20 or more, and gram at most window")
     read = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.xxhash64("text").alias("text_key"), "text")
-    merged = (read.select("text")
-              .mapInArrow(_partial_sketches(window, gram, sketch_depth, sketch_bits),
-                          "slice long, cells binary")
-              .groupBy("slice").applyInArrow(_merged_slice, "slice long, total long, twice binary"))
-    flags, total = bytearray(sketch_depth << sketch_bits - 3), 0
-    size = 1 << SLICE_BITS - 3
-    for part in merged.collect():
-        flags[part["slice"] * size:(part["slice"] + 1) * size] = part["twice"]
-        total += part["total"]
-    sketch = spark.sparkContext.broadcast(bytes(flags))
-    del flags
-
-    # An anchor stands for about six windows; a group gets some 500,000 of them at most.
-    groups = 1 + total // sketch_depth * 6 // 500_000
-    repeats = read.mapInArrow(
-        _suspected_windows(sketch, window, gram, sketch_depth, sketch_bits, groups),
-        "group long, doc_id long, text_key long, starts binary, hashes binary").groupBy(
-        "group").applyInArrow(_all_but_first, "doc_id long, text_key long, starts binary")
+    repeats = suspected_windows(
+        spark, read, window=window, gram=gram, sketch_depth=sketch_depth, sketch_bits=sketch_bits,
+        often=often).groupBy("group").applyInArrow(
+        _all_but_first, "doc_id long, text_key long, starts binary")
     repeats = repeats.groupBy("doc_id", "text_key").agg(F.collect_list("starts").alias("starts"))
 
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")

@@ -1,12 +1,13 @@
 """Near-duplicate groups and repeated passages against brute force."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from taxilake.llm.components import connected_components
 from taxilake.llm.near_duplicates import near_duplicates, without_near_duplicates
-from taxilake.llm.repeats import without_repeats
+from taxilake.llm.repeats import suspected_windows, without_repeats
 from tests.llm.texts import corpus, frame
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -68,15 +69,28 @@ def expected_cuts(rows, window):
     return sorted(((r[0], len(docs[r[0], r[1]]), out[r[0], r[1]]) for r in rows), key=str)
 
 
-@pytest.mark.parametrize("sketch_bits", [20, 22])
-def test_cuts_equal_brute_force(spark, sketch_bits):
-    found = without_repeats(spark, frame(spark), sketch_bits=sketch_bits).collect()
+@pytest.mark.parametrize("sketch_bits, often", [(20, 20_000), (22, 20_000), (20, 2)])
+def test_cuts_equal_brute_force(spark, sketch_bits, often):
+    found = without_repeats(spark, frame(spark), sketch_bits=sketch_bits, often=often).collect()
     assert sorted(((r.doc_id, r.n_words, WORD.findall(r.text or "")) for r in found), key=str) == \
         expected_cuts(corpus(), 20)
     assert all(r.n_removed == r.n_words - len(WORD.findall(r.text or "")) for r in found)
     assert {r.path for r in found} == {"own", None}
 
 
+def test_windows_around_a_common_line_are_spread(spark):
+    line = " ".join(f"common{i}" for i in range(18))
+    side = lambda doc, part: " ".join(f"{part}{doc}x{i}" for i in range(15))
+    rows = [(n, n, f"{side(n, 'a')} {line} {side(n, 'b')}") for n in range(600)]
+    found = suspected_windows(
+        spark, spark.createDataFrame(rows, "doc_id long, text_key long, text string"), window=20, gram=10,
+        sketch_depth=2, sketch_bits=20, often=100, group_windows=300).collect()
+    windows = Counter()
+    for r in found:
+        windows[r.group] += len(r.starts) // 4
+    assert windows.total() >= 600 and max(windows.values()) < windows.total() / 5
+
+
 def test_white_space_between_kept_words_stays(spark):
     passage = " ".join(f"p{i}" for i in range(20))
     rows = [(1, f"{passage}", None, None, None), (2, f" a\n\nb {passage}\nc\td ", None, None, None)]
