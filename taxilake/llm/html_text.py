@@ -10,6 +10,7 @@ decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -31,13 +32,15 @@ sobre su sus también te tiene una uno y ya
 """.split())
 
 #: Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("head script style noscript template svg math iframe object select textarea "
+HIDDEN = frozenset("head title script style noscript template svg math iframe object select textarea "
                    "button canvas audio video".split())
-#: Elements around the article: menus, page furniture, input.
-FURNITURE = frozenset("nav aside footer form menu dialog".split())
+#: Elements that may stand in a head; any other ends it.
+HEAD_CONTENT = frozenset("title base link meta style script noscript template".split())
+#: Elements around the article: menus and page furniture.
+FURNITURE = frozenset("nav aside footer menu dialog".split())
 ARTICLE = frozenset("article main".split())
 SECTIONS = HIDDEN | FURNITURE | ARTICLE | frozenset(
-    "html body div section header ul ol dl table tbody tr td th figure fieldset details".split())
+    "html body div section header form ul ol dl table tbody tr td th figure fieldset details".split())
 BLOCKS = SECTIONS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote hr address caption "
                               "figcaption summary legend thead tfoot center".split())
 VOID = frozenset("hr br img input meta link area base col embed source track wbr".split())
@@ -55,6 +58,11 @@ class Block:
     link_chars: int
     furniture: bool
     article: int  # number of the innermost article element, 0 outside
+    marks: tuple[int, ...]  # enclosing forms and elements named like furniture, outermost first
+
+    def is_long(self) -> bool:
+        """Whether it is as long as a paragraph, in any script, and has few links."""
+        return len(self.text.encode()) >= 160 and 5 * self.link_chars <= len(self.text)
 
 
 class PageBlocks(HTMLParser):
@@ -63,11 +71,14 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+        self.open: list[tuple[str, bool, bool, int, tuple[int, ...]]] = [("", False, False, 0, ())]
         self.parts: list[str] = []
         self.linked, self.in_link, self.articles, self.marked = 0, False, 0, False
+        self.marks = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
+            self.open.pop()
         if tag == "a":
             self.in_link = True
         if tag == "br":
@@ -77,16 +88,21 @@ class PageBlocks(HTMLParser):
         self.end_block()
         values = dict(attrs)
         marks = " ".join(values.get(name) or "" for name in ("class", "id", "role"))
-        unwanted = bool(marks and NOT_ARTICLE.search(marks)) or "hidden" in values
+        named = bool(marks and NOT_ARTICLE.search(marks))
         if tag not in SECTIONS:
-            self.marked = unwanted
+            self.marked = named or "hidden" in values
         else:
-            _, hidden, furniture, article = self.open[-1]
+            _, hidden, furniture, article, within = self.open[-1]
             if tag in ARTICLE and not article:
                 self.articles += 1
                 article = self.articles
-            furniture |= tag in FURNITURE or unwanted or tag == "header" and not article
-            self.open.append((tag, hidden or tag in HIDDEN, furniture, article))
+            furniture |= tag in FURNITURE or tag == "header" and not article
+            if tag not in ("html", "body"):
+                furniture |= "hidden" in values
+                if named or tag == "form":
+                    self.marks += 1
+                    within += (self.marks,)
+            self.open.append((tag, hidden or tag in HIDDEN, furniture, article, within))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -101,6 +117,8 @@ class PageBlocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         if not self.open[-1][1]:
             self.parts.append(data)
             if self.in_link:
@@ -109,12 +127,37 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                _, _, furniture, article = self.open[-1]
-                self.blocks.append(Block(text, self.linked, furniture or self.marked, article))
+                _, _, furniture, article, marks = self.open[-1]
+                self.blocks.append(Block(text, self.linked, furniture or self.marked, article, marks))
             self.parts = []
         self.linked, self.marked = 0, False
 
 
+def settle_marks(blocks: list[Block]) -> None:
+    """Make blocks in marked elements furniture, unless the element holds the article.
+
+    It does if no paragraph and little text stands outside the marked elements;
+    then the marks further inside are judged in the same way.
+    """
+    lifted: set[int] = set()
+    while True:
+        inside, free, paragraph = Counter(), 0, False
+        for block in blocks:
+            if not block.furniture:
+                mark = next((m for m in block.marks if m not in lifted), None)
+                if mark is None:
+                    free += len(block.text) - block.link_chars
+                    paragraph |= block.is_long()
+                else:
+                    inside[mark] += len(block.text) - block.link_chars
+        mark, size = max(inside.items(), key=lambda item: item[1], default=(0, 0))
+        if paragraph or size <= 4 * free:
+            break
+        lifted.add(mark)
+    for block in blocks:
+        block.furniture |= not lifted.issuperset(block.marks)
+
+
 def judged_alone(block: Block) -> bool | None:
     """First pass: true for text, false for furniture, None while open."""
     if block.furniture:
@@ -134,6 +177,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
+    settle_marks(page.blocks)
     labels = [judged_alone(block) for block in page.blocks]
     # Where most of the found text lies in articles, what is outside them is not the page's text.
     inside = sum(len(b.text) for b, good in zip(page.blocks, labels) if good is not False and b.article)

@@ -31,6 +31,17 @@ def test_main_text_without_an_article_element():
     assert main_text("<p>Only this</p>") == "Only this"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single has-sidebar"><p>{}</p></body>',
+    '<div class="no-comments"><h1>Title</h1><p>{}</p><div id="comments"><p>Mine.</p></div></div>',
+    '<body><h2>Site</h2><form action="x"><div class="no-comments"><article><p>{}</p></article></div></form>',
+    "<html><head><title>T</title><meta name=a><body><p>{}</p>", "<head><title>T</title><p>{}</p>",
+    '<p>{}</p><div class="comments"><p>{}</p><p>{}</p><p>{}</p></div>'])
+def test_names_and_forms_around_the_article_keep_it(page):
+    text = main_text(page.replace("{}", 2 * PROSE))
+    assert text.count(2 * PROSE) == 1 and "T\n" not in text
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "own"), (2, "", "own"), (3, "<p>", None), (4, "a<b", None), (5, "<article><p>" + "é " * 90_000, None)]
     found = sorted(with_main_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect())
