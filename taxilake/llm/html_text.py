@@ -4,7 +4,8 @@ A page is cut into blocks at block-level tags.  In a first pass each block is
 judged on its own: by the density of stop words, its length, the share of its
 text inside links, and the kind of element that holds it.  Blocks too short
 for that stay open; in a second pass they take the label of their nearest
-decided neighbours.
+decided neighbours.  Pages in languages without known stop words are judged by
+length and links only.
 """
 
 from __future__ import annotations
@@ -59,6 +60,7 @@ class Block:
     furniture: bool
     article: int  # number of the innermost article element, 0 outside
     marks: tuple[int, ...]  # enclosing forms and elements named like furniture, outermost first
+    listing: bool
 
     def is_long(self) -> bool:
         """Whether it is as long as a paragraph, in any script, and has few links."""
@@ -74,7 +76,7 @@ class PageBlocks(HTMLParser):
         self.open: list[tuple[str, bool, bool, int, tuple[int, ...]]] = [("", False, False, 0, ())]
         self.parts: list[str] = []
         self.linked, self.in_link, self.articles, self.marked = 0, False, 0, False
-        self.marks = 0
+        self.marks, self.listing = 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
@@ -91,6 +93,7 @@ class PageBlocks(HTMLParser):
         named = bool(marks and NOT_ARTICLE.search(marks))
         if tag not in SECTIONS:
             self.marked = named or "hidden" in values
+            self.listing = tag == "pre"
         else:
             _, hidden, furniture, article, within = self.open[-1]
             if tag in ARTICLE and not article:
@@ -128,9 +131,9 @@ class PageBlocks(HTMLParser):
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
                 _, _, furniture, article, marks = self.open[-1]
-                self.blocks.append(Block(text, self.linked, furniture or self.marked, article, marks))
+                self.blocks.append(Block(text, self.linked, furniture or self.marked, article, marks, self.listing))
             self.parts = []
-        self.linked, self.marked = 0, False
+        self.linked, self.marked, self.listing = 0, False, False
 
 
 def settle_marks(blocks: list[Block]) -> None:
@@ -158,16 +161,25 @@ def settle_marks(blocks: list[Block]) -> None:
         block.furniture |= not lifted.issuperset(block.marks)
 
 
-def judged_alone(block: Block) -> bool | None:
-    """First pass: true for text, false for furniture, None while open."""
+def stop_words(text: str) -> tuple[int, int]:
+    """How many stop words and words the text has."""
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words), len(words)
+
+
+def judged_alone(block: Block, stops: int, words: int, known: bool) -> bool | None:
+    """First pass: true for text, false for furniture, None while open.
+
+    ``known`` tells whether the page's language has known stop words.
+    """
     if block.furniture:
         return False
     if not block.article and 2 * block.link_chars > len(block.text):
         return False
-    words = block.text.lower().split()
-    stops = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words)
-    if len(block.text) >= 80 and 5 * stops >= len(words):
+    if len(block.text) >= 80 and 5 * stops >= words or block.is_long() and (block.listing or not known):
         return True
+    if not known:
+        return None
     return False if len(block.text) >= 300 and not stops and not block.article else None
 
 
@@ -178,7 +190,10 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_block()
     settle_marks(page.blocks)
-    labels = [judged_alone(block) for block in page.blocks]
+    counts = [stop_words(block.text) for block in page.blocks]
+    own = [count for block, count in zip(page.blocks, counts) if not block.furniture]
+    known = 20 * sum(stops for stops, _ in own) >= sum(words for _, words in own)
+    labels = [judged_alone(block, *count, known) for block, count in zip(page.blocks, counts)]
     # Where most of the found text lies in articles, what is outside them is not the page's text.
     inside = sum(len(b.text) for b, good in zip(page.blocks, labels) if good is not False and b.article)
     outside = sum(len(b.text) for b, good in zip(page.blocks, labels) if good and not b.article)

@@ -42,6 +42,16 @@ def test_names_and_forms_around_the_article_keep_it(page):
     assert text.count(2 * PROSE) == 1 and "T\n" not in text
 
 
+def test_pages_without_known_stop_words():
+    russian = "Город стоит на берегу реки, и люди живут там уже много лет. " * 8
+    chinese = "这座城市位于河边，人们在那里生活了很多年。" * 20
+    links = "<ul>" + "<li><a href='/a'>Новости</a></li>" * 9 + "</ul>"
+    for text in (russian.strip(), chinese):
+        assert main_text(f"<body>{links}<p>{text}</p><p>1999</p>{links}") == f"{text}\n1999"
+    code = " ".join(f"x{n} = f(x{n - 1});" for n in range(60))
+    assert main_text(f"<body><p>{PROSE}</p><pre>{code}</pre>") == f"{PROSE}\n{code}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "own"), (2, "", "own"), (3, "<p>", None), (4, "a<b", None), (5, "<article><p>" + "é " * 90_000, None)]
     found = sorted(with_main_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect())
