@@ -15,34 +15,42 @@ from pyspark.sql import functions as F
 from taxilake.llm.rows import held, released
 
 #: Sentences without one of these words are never legal text.
-LEGAL = "licen[cs]|copyright|warrant|redistribut|permission|permitted|liable|endorse|unencumbered|rights reserved"
+LEGAL = ("licen[cs]|copyright|warrant|redistribut|permission|permitted|liable|endorse|unencumbered|rights reserved"
+         r"|creative\s+commons|\bcc[\s-]+by\b|under\s[^.]*gpl")
+#: Ends of sentences; not the point of "v. 2.0", nor marks inside a licence's usual notice.
+ENDS = r"(?<=[.!?;:])(?<!(?i:\bv\.|\bver\.|license-identifier:|software foundation;))\s+|\n\s*\n"
 
 _UNDER = r"(?:.* )?(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of the )?"
+_SPDX = r".*spdx license identifier "
+_VERSION = r"(?:version |v(?:er)?\.? ?)?"
 _GNU = r".*under the terms of the gnu {} ?public license as published by the free software foundation.*"
 _CREATIVE = [f"by{kind}" for kind in ("", " sa", " nc", " nd", " nc sa", " nc nd")]
+_TERMS = {"by": "(?:by|attribution)", "sa": "(?:sa|share ?alike)", "nc": "(?:nc|non ?commercial)",
+          "nd": "(?:nd|no ?deriv(?:ative)?s?(?: works)?)"}
 
 #: Known sentences: identifier, and pattern of the whole normalised sentence
 #: (lower case; letters, digits and points; single spaces).
 SENTENCES: list[tuple[str, str]] = [
-    ("mit-named", _UNDER + r"(?:mit|expat) licen[cs]e.*"),
+    ("mit-named", _UNDER + r"(?:mit|expat) licen[cs]e.*|" + _SPDX + "mit(?: .*)?"),
     ("mit-grant", r".*permission is hereby granted free of charge to any person obtaining a copy of this software.*"),
     ("mit-notice", r".*copyright notice and this permission notice.* shall be included in all copies.*"),
     ("mit-no-warranty", r".*the software is provided as is without warranty of any kind.*"),
     ("mit-no-liability", r".*in no event shall the authors or copyright holders be liable.*"),
-    ("isc-grant", r".*permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted.*"),
+    ("isc-grant", r".*permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted.*"),
     ("isc-no-warranty", r".*the software is provided as is and the author disclaims all warranties.*"),
-    ("isc-named", _UNDER + r"isc licen[cs]e.*"),
-    ("apache-2.0-named", _UNDER + r"apache (?:software )?licen[cs]e (?:version )?2(?:\.0)?.*"),
+    ("isc-named", _UNDER + r"isc licen[cs]e.*|" + _SPDX + "isc(?: .*)?"),
+    ("apache-2.0-named", _UNDER + r"apache (?:(?:software )?licen[cs]e " + _VERSION + r"2|2(?:\.0)? licen[cs]e).*|"
+     + _SPDX + r"apache 2\.0.*"),
     ("apache-comply", r".*you may not use this file except in compliance with the license.*"),
     ("apache-no-warranty", r".*unless required by applicable law or agreed to in writing software distributed under the license.*"),
     ("bsd-grant", r".*redistribution and use in source and binary forms with or without modification are permitted.*"),
     ("bsd-source", r".*redistributions of source code must retain the above copyright notice.*"),
     ("bsd-binary", r".*redistributions in binary form must reproduce the above copyright notice.*"),
     ("bsd-endorse", r".*neither the names? of .* may be used to endorse or promote products.*"),
-    ("bsd-3-named", _UNDER + r"(?:3 clause bsd|bsd 3 clause|new bsd|modified bsd) licen[cs]e.*"),
-    ("bsd-2-named", _UNDER + r"(?:2 clause bsd|bsd 2 clause|simplified bsd) licen[cs]e.*"),
-    ("mpl-2.0-named", r".*mozilla public licen[cs]e (?:version |v\. ?)?2(?:\.0)?.*"),
-    ("unlicense", r".*this is free and unencumbered software released into the public domain.*"),
+    ("bsd-3-named", _UNDER + r"(?:3 clause bsd|bsd 3 clause|new bsd|modified bsd) licen[cs]e.*|" + _SPDX + "bsd 3 clause(?: .*)?"),
+    ("bsd-2-named", _UNDER + r"(?:2 clause bsd|bsd 2 clause|simplified bsd) licen[cs]e.*|" + _SPDX + "bsd 2 clause(?: .*)?"),
+    ("mpl-2.0-named", r".*mozilla public licen[cs]e " + _VERSION + r"2(?:\.0)?.*|" + _SPDX + r"mpl 2\.0.*"),
+    ("unlicense", r".*this is free and unencumbered software released into the public domain.*|" + _SPDX + "unlicense(?: .*)?"),
     ("all-rights", r".*all rights reserved\.?"),
     ("copyright", r".*copyright (?:c )?[0-9]{4}.*"),
 ]
@@ -50,15 +58,20 @@ SENTENCES: list[tuple[str, str]] = [
 for _family, _words in (("lgpl", "(?:lesser|library) general"), ("agpl", "affero general"), ("gpl", "general")):
     for _version in ("2", "2.1", "3"):
         _number = _version.replace(".", r"\.") + (r"(?:\.0)?" if len(_version) == 1 else "") + r"(?![0-9.]*[0-9])"
+        _named = (rf"(?:{_UNDER}|{_SPDX})(?:gnu {_words} public licen[cs]e|(?:gnu )?{_family}(?: licen[cs]e)?) ?"
+                  rf"{_VERSION}{_number}")
         SENTENCES += [
             (f"{_family}-{_version}-later", _GNU.format(_words) + rf"version {_number}.*any later version.*"),
             (f"{_family}-{_version}-only", _GNU.format(_words) + rf"version {_number}.*"),
-            (f"{_family}-{_version}-later", _UNDER + rf"gnu {_words} public licen[cs]e (?:version |v)?{_number} or (?:any )?later.*"),
-            (f"{_family}-{_version}-only", _UNDER + rf"gnu {_words} public licen[cs]e (?:version |v)?{_number}.*"),
+            (f"{_family}-{_version}-later", _named + " or (?:any )?later.*"),
+            (f"{_family}-{_version}-only", _named + ".*"),
+            (f"{_family}-{_version}-only", rf".*under the terms of the gnu {_words} public licen[cs]e {_VERSION}{_number}"
+             " (?:only )?as published by the free software foundation.*"),
         ]
 #: Creative Commons licences by terms and version.
 SENTENCES += [(f"cc-{kind.replace(' ', '-')}-{version}",
-               rf".*(?:cc|creative commons) {kind} {version.replace('.', chr(92) + '.')}(?![0-9]).*")
+               rf".*(?:cc|creative commons) {' '.join(_TERMS[term] for term in kind.split())} (?:licen[cs]e )?"
+               rf"{_VERSION}{version.replace('.', chr(92) + '.')}(?![0-9]).*")
               for kind in _CREATIVE for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
 
 #: Licences in the order they are tried: name, and the identifiers that show
@@ -91,9 +104,10 @@ RULES.append(("Proprietary", ("all-rights",)))
 
 def _sentences(text: Column) -> Column:
     """Sentences that may be legal text, normalised, in order."""
-    parts = F.split(text, r"(?<=[.!?;:])\s+|\n\s*\n")
+    parts = F.split(text, ENDS)
+    # "GPL-2.0+" stands for version 2.0 or later.
     plain = F.transform(F.filter(parts, lambda s: F.lower(s).rlike(LEGAL)), lambda s: F.trim(
-        F.regexp_replace(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.]+|\.(?![0-9])", " "), " +", " ")))
+        F.regexp_replace(F.regexp_replace(F.regexp_replace(F.lower(s), r"(?<=[0-9])\+", " or later"), r"[^\p{L}\p{N}.]+|\.(?![0-9])", " "), " +", " ")))
     return plain
 
 

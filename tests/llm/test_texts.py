@@ -112,3 +112,37 @@ def test_licences(spark):
     assert [r.licences for r in found] == list(cases.values())
     assert found[-4].licence_sentences == ["unknown"] and found[-1].licence_sentences == []
     assert SCHEMA.count(",") + 3 == len(found[0])
+
+
+def test_usual_notice_of_each_licence(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+           "the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice.\n")
+    fsf = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    cases = [
+        ("Released under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was "
+         "not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+        (bsd, "BSD-2-Clause"),
+        (bsd + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+         "promote products derived from this software.", "BSD-3-Clause"),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+         'granted.\n\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.', "ISC"),
+        ("Licensed under the ISC License.", "ISC"), ("Licensed under the Apache 2.0 license.", "Apache-2.0"),
+        ("Released under the BSD 3-Clause License.", "BSD-3-Clause"),
+        ("Released under the Simplified BSD License.", "BSD-2-Clause"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        (fsf.format("General Public License") + "; either version 2 of the License, or (at your option) any later version.",
+         "GPL-2.0-or-later"),
+        (fsf.format("General Public License version 2") + ".", "GPL-2.0-only"), ("Distributed under GPLv3+.", "GPL-3.0-or-later"),
+        ("All rights reserved.", "Proprietary")]
+    kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivs"}
+    cases += [(f"This work is under a Creative Commons {words} {version} International License.", f"CC-{kind}-{version}")
+              for kind, words in kinds.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+    cases += [(f"# SPDX-License-Identifier: {name}\nimport os", name)
+              for name in dict.fromkeys(name for name, _ in licenses.RULES) if name != "Proprietary"]
+    rows = [(i, text, None, None, None) for i, (text, _) in enumerate(cases)]
+    found = sorted(licenses.with_licences(frame(spark, rows)).collect())
+    assert [(r.text, r.licences) for r in found] == [(text, [name]) for text, name in cases]
