@@ -20,7 +20,7 @@ from taxilake.session import fresh_dir
 from taxilake.sources.archives import archives_without_members, land_members
 from taxilake.sources.csv_files import list_files, read_lines
 from taxilake.sources.csv_lines import parse_trip_lines
-from taxilake.sources.loader import Interrupted, decide, load_files, stage_lines
+from taxilake.sources.loader import decide, load_files, stage_lines
 from taxilake.sources.store import VersionedTable
 from taxilake.sources.tables import read_feed_files, read_feed_lines
 from taxilake.views import ViewCatalog
@@ -147,22 +147,6 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          "bad_row_count", "error")
 
 
-def resume_load_after_stop(spark: SparkSession, data_dir: str,
-                           files_per_commit: int = 2) -> DataFrame:
-    """A skip-policy load of all folders that stops while it writes its second
-    group of files, and is started again; equals one uninterrupted load."""
-    feed_lines = read_feed_lines(spark, data_dir)
-    files = L.directory_files(read_feed_files(spark, data_dir))
-    table = new_trip_table(spark)
-    try:
-        load_files(spark, table, files, feed_lines, files_per_commit=files_per_commit,
-                   interrupt_after=1)
-    except Interrupted as stop:
-        log.warning("%s; starting again", stop)
-        load_files(spark, table, files, feed_lines, resume=True)
-    return table.read()
-
-
 def read_trip_archive(spark: SparkSession, archive_folder: str) -> DataFrame:
     """Typed, judged lines of the CSV members (any depth, any case) of every
     ZIP archive under ``archive_folder``; archives without a CSV member are

@@ -1,15 +1,17 @@
 """Loading policies on a small hand-made landing folder (made up for the tests)."""
 
 import datetime as dt
+import uuid
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.plans import loading as L
 from taxilake.schema import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA, TRIP_SCHEMA
 from taxilake.session import fresh_dir
-from taxilake.sources.loader import Interrupted, load_files
-from taxilake.sources.store import VersionedTable
+from taxilake.sources.loader import load_files
+from taxilake.sources.store import Commit, VersionedTable
 
 HEADER = "VendorID,pickup,dropoff,passengers,distance,lon,lat,rate,flag,dlon,dlat,pay,fare,extra,mta,tip,tolls,imp,total"
 ROW = "2,2016-01-10 08:10:00,2016-01-10 08:22:30,1,2.4,-73.9855,40.7585,1,N,-73.9712,40.7831,1,11.00,0.50,0.50,2.25,0,0.30,14.55"
@@ -29,6 +31,23 @@ FILES = [
 ]
 
 
+class Stopped(RuntimeError):
+    """Stands for the crash of a load."""
+
+
+class StoppingTable(VersionedTable):
+    """Takes one append; the next writes its data and stops before the commit."""
+
+    appended = False
+
+    def append(self, df: DataFrame, **kw) -> Commit:
+        if self.appended:
+            df.write.parquet(f"{self.path}/data/uncommitted-{uuid.uuid4().hex}")
+            raise Stopped("stopped before a commit")
+        self.appended = True
+        return super().append(df, **kw)
+
+
 @pytest.fixture()
 def feed(spark):
     files = spark.createDataFrame(
@@ -81,16 +100,16 @@ def test_resume_after_stops_loads_each_file_once(spark, feed):
     files, lines = feed
     taken = L.directory_files(files)
     table = VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA)
-    with pytest.raises(Interrupted):
-        load_files(spark, table, taken, lines, resume=True, files_per_commit=1, interrupt_after=1)
+    stopping = lambda: StoppingTable(spark, table.path, TRIP_SCHEMA)
+    with pytest.raises(Stopped):
+        load_files(spark, stopping(), taken, lines, resume=True, files_per_commit=1)
     assert table.read().count() == 3  # only the first committed file is visible
     stops = 0
     while True:
         try:
-            load_files(spark, table, taken, lines, resume=True, files_per_commit=1,
-                       interrupt_after=1)
+            load_files(spark, stopping(), taken, lines, resume=True, files_per_commit=1)
             break
-        except Interrupted:
+        except Stopped:
             stops += 1
     assert table.read().count() == 5
     assert table.read().groupBy().agg(F.count("*")).collect()[0][0] == 5
@@ -100,8 +119,8 @@ def test_restart_reads_only_unfinished_files(spark, feed):
     files, lines = feed
     taken = L.directory_files(files)
     table = VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA)
-    with pytest.raises(Interrupted):
-        load_files(spark, table, taken, lines, files_per_commit=1, interrupt_after=1)
+    with pytest.raises(Stopped):
+        load_files(spark, StoppingTable(spark, table.path, TRIP_SCHEMA), taken, lines, files_per_commit=1)
     # Lines that would reject 01.csv if it were read again.
     spoiled = lines.withColumn("line", F.when(F.col("file_id") == 0, "spoiled").otherwise(F.col("line")))
     outcome = load_files(spark, table, taken, spoiled, resume=True)
