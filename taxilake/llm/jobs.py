@@ -9,12 +9,13 @@ packing, one for each piece) with digests in place of long texts.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.llm import (contamination, html_text, licenses, near_duplicates, packing, quality,
-                          repeats, token_counts, url_filter, warc)
+from taxilake.llm import (contamination, filter_audit, html_text, licenses, manifest, near_duplicates, ngram_join,
+                          packing, quality, repeats, token_counts, url_filter, warc)
 
 #: Listed parts of the web and what to do with their pages.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -93,3 +94,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), "contaminated")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes from each source, in every order of the filters."""
+    masks = filter_audit.failure_masks(spark, table(spark, folder, "documents"))
+    return filter_audit.interaction_audit(masks, table(spark, folder, "labels"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share at least 85 percent of their four-word sequences."""
+    return ngram_join.similar_documents(spark, table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash tree of all documents, checked against a copy that lower-cases a fifth of the texts."""
+    lowered = F.when(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0,
+                     F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    return manifest.manifest(spark, table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                             id_column="doc_id", group_column="source", changed={"text": lowered})
