@@ -24,29 +24,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.components import connected_components
+from taxilake.llm.shingles import shingle_set, shingle_sets
 from taxilake.llm.staging import staged
-from taxilake.llm.words import (ASCII_LOWER, WordHashes, bounded_slices, mix, utf8,
-                                window_hashes)
+from taxilake.llm.words import WordHashes, bounded_slices, mix, utf8
 
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def shingle_set(text: bytes | None, size: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of a text's word shingles; A-Z count as a-z.
-
-    A text of fewer than ``size`` words has its whole word sequence as its
-    only shingle, and one without words has none.
-    """
-    words = hashes.of((text or b"").translate(ASCII_LOWER).split())
-    if 0 < len(words) < size:
-        return window_hashes(words, len(words)) ^ np.uint64(len(words))
-    return np.unique(window_hashes(words, size))
-
-
 def similarity_sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
     """One row of ``bins`` values for each non-empty set."""
     values = np.concatenate(sets)
@@ -98,17 +86,6 @@ def _sketcher(size: int, bins: int, bands: int):
     return run
 
 
-def _set_reader(size: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in bounded_slices(batches, "text"):
-            sets = [shingle_set(text, size, hashes).tobytes() for text in utf8(batch, "text")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
-                 pa.array(sets, pa.binary())], ["node", "shingles"])
-    return run
-
-
 def _linked(percent: int):
     """Keep the pairs whose full sets are similar enough."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,26 +151,6 @@ def _like_sketches(least_equal: int):
     return run
 
 
-def _possible(docs: DataFrame, ids: DataFrame, bits: int = 27) -> DataFrame:
-    """The documents whose id may be among ``ids``, to shuffle fewer texts.
-
-    The ids are marked in a bitmap of ``2**bits`` bits, 16 MB in parts of 4 KB,
-    which is small enough to broadcast whatever their number.  None of them is
-    missed; others pass where their marks coincide.
-    """
-    def mark(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(1 << bits))
-
-    marks = ids.select(F.bitmap_bucket_number(mark("id")).alias("part"),
-                       F.bitmap_bit_position(mark("id")).alias("bit")).groupBy("part").agg(
-        F.bitmap_construct_agg("bit").alias("marks"))
-    own = docs.withColumn("bit", F.bitmap_bit_position(mark("doc_id")).cast("int")).withColumn(
-        "part", F.bitmap_bucket_number(mark("doc_id")))
-    byte = F.conv(F.hex(F.expr("substring(marks, bit div 8 + 1, 1)")), 16, 10).cast("int")
-    return own.join(F.broadcast(marks), "part").where(
-        F.getbit(byte, F.pmod("bit", F.lit(8))) == 1).select(*docs.columns)
-
-
 def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int = 5,
                     percent: int = 75, bins: int = 160, bands: int = 40,
                     block_rows: int = 4096) -> DataFrame:
@@ -228,11 +185,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int
         F.min("node").alias("first"), F.count("*").alias("n")), "bucket")
     sketches = staged(spark, classes.select("node", "doc_id", "sketch").join(
         members.select("node").distinct(), "node", "left_semi"), "candidate-sketches")
-    sources = sketches.select(F.col("doc_id").alias("id")).distinct()
-    sets = staged(spark, _possible(docs, sources).join(
-        sources, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").mapInArrow(
-        _set_reader(shingle_words), "node binary, shingles binary"), "shingle-sets"
-    ).dropDuplicates(["node"])
+    sets = staged(spark, shingle_sets(docs, sketches, shingle_words), "shingle-sets").dropDuplicates(["node"])
 
     # Five standard deviations below the number of equal bins at the threshold.
     share = percent / 100
