@@ -36,11 +36,14 @@ def first_values(size: int, percent: int) -> tuple[int, int]:
     similar set holds among its own.
 
     Two sets that share ``n`` values share ``k`` of them among the first
-    ``size - n + k`` of each.  Here ``k`` is a sixteenth of the smaller size:
-    more would send more values around, fewer would leave more sets open.
+    ``size - n + k`` of each, whatever ``k`` is.  A larger ``k`` sends more
+    values around and leaves fewer sets open; small sets need a larger share.
     """
+    def k(least_size: int) -> int:
+        return max(1, min(least_size // 2, 16 + least_size // 32))
+
     least = -(-percent * size // 100)  # values shared with any similar set, and the size of the smallest
-    return min(size, size - least + max(1, size // 16)), max(1, least // 16)
+    return min(size, size - least + k(size)), k(least)
 
 
 def _first_values(size: int, percent: int):
