@@ -22,7 +22,9 @@ from taxilake.sources.csv_files import list_files, read_lines
 from taxilake.sources.csv_lines import parse_trip_lines
 from taxilake.sources.loader import decide, load_files, stage_lines
 from taxilake.sources.store import VersionedTable
-from taxilake.sources.tables import read_feed_files, read_feed_lines
+from taxilake.sources.tables import read_feed_files, read_feed_lines, read_trips
+from taxilake.sources.withdrawals import withdraw_repeats
+from taxilake.view_sums import SummedViews
 from taxilake.views import ViewCatalog
 
 log = logging.getLogger("taxilake.load")
@@ -205,6 +207,90 @@ def archive_load_rows(spark: SparkSession, archive_folder: str) -> DataFrame:
     return table.read()
 
 
+ARCHIVE_RUNS = ("archive_id long, archive string, status string, files_loaded int, rows_loaded long, "
+                "failed_file string, table_rows long, view_trips long")
+
+
+def load_archives(spark: SparkSession, table: VersionedTable, views: SummedViews, folder: str,
+                  archives: DataFrame) -> DataFrame:
+    """Load newly arrived ZIP archives into an existing trip table.
+
+    ``archives`` lists them: ``archive_id``, ``archive`` (its name in reports),
+    ``arrived_at`` and ``file``, where it lies under ``folder``.  Each archive is
+    one run, by arrival and id: its top-level '*.csv' members load in order of
+    name until the first bad one, as one commit.  After a run without error the
+    views are brought up to the table; after a failed one they stay.  A damaged
+    archive, or one without such members, is a failed run that loads nothing.
+
+    All archives are unpacked and judged in one pass; a run then only appends
+    its rows.  Archives of which the table already holds files are left out, so
+    a stopped load can be started again.  Returns a row per run, as in
+    ``ARCHIVE_RUNS``.
+    """
+    base = fresh_dir(spark, "archive-runs")
+    done, landed = table.ledger(), land_members(spark, folder, f"{base}/unpacked", "csv_top")
+    files = landed.where("line_no = 0").select("file_id", "archive", "path", F.col("archive").alias("drop_dir"))
+    judged = stage_lines(spark, files, landed.where("line_no >= 1").select("file_id", "line_no", "line"),
+                         f"{base}/staging")
+    decided = decide(files, judged, "stop", "archive").checkpoint()
+    good = decided.where(F.col("status") == LOADED)
+    (judged.join(good.select("file_id", F.col("archive").alias("run")), "file_id").select("run", *TRIP_FIELDS)
+           .write.partitionBy("run").parquet(f"{base}/runs"))
+    # One row per archive comes to the driver, as the runs follow one another.
+    outcomes = {r.archive: r for r in decided.groupBy("archive").agg(
+        F.count_if(F.col("status") == LOADED).cast("int").alias("files"),
+        F.coalesce(F.sum(F.when(F.col("status") == LOADED, F.col("row_count"))), F.lit(0)).alias("rows"),
+        F.first(F.when(F.col("status") == L.REJECTED, F.struct("path", "error")), ignorenulls=True).alias("bad")).collect()}
+    broken = {r.archive: r.error for r in landed.where("path is null").select("archive", "error").collect()}
+    before = set() if done is None else {r.archive for r in files.join(done, "file_id", "left_semi").select(
+        "archive").distinct().collect()}
+
+    report, view_trips = [], None
+    for run in archives.orderBy("arrived_at", "archive_id").collect():
+        if run.file in before:
+            continue
+        outcome = outcomes.get(run.file)
+        if outcome and outcome.files:
+            rows = spark.read.schema(f"{_columns(TRIP_SCHEMA)}, run string").parquet(f"{base}/runs").where(
+                F.col("run") == run.file).select(*TRIP_FIELDS) if outcome.rows else spark.createDataFrame([], TRIP_SCHEMA)
+            table.append(rows, note=f"archive {run.archive}",
+                         ledger=good.where(F.col("archive") == run.file).select("file_id"))
+        error = outcome.bad.error if outcome and outcome.bad else broken.get(run.file)
+        if error:
+            log.error("load of archive %s failed: %s", run.archive, error)
+        else:
+            views.refresh(table)
+        if view_trips is None or not error:
+            view_trips = views.catalog.read("mv_trips_by_day").agg(F.sum("trip_count")).first()[0]
+        report.append((run.archive_id, run.archive, "failed" if error else "loaded", outcome.files if outcome else 0,
+                       outcome.rows if outcome else 0, outcome.bad.path if outcome and outcome.bad else None,
+                       table.current().rows, view_trips))
+    return spark.createDataFrame(report, ARCHIVE_RUNS)
+
+
+def _columns(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+
+
+def load_archives_into_trips(spark: SparkSession, data_dir: str, folder: str, archives: DataFrame) -> DataFrame:
+    """Load archives into a table that holds the stored trips and has fresh views."""
+    table = new_trip_table(spark)
+    table.append(read_trips(spark, data_dir), note="initial copy")
+    root = fresh_dir(spark, "views")
+    views = SummedViews(spark, root, ViewCatalog(spark, root))
+    views.refresh(table)
+    return load_archives(spark, table, views, folder, archives)
+
+
+def withdraw_repeat_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every good delivered CSV file, then take the repeated deliveries back out."""
+    feed_files, feed_lines = read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir)
+    files, table = L.csv_files(feed_files), new_trip_table(spark)
+    load_files(spark, table, files, feed_lines, policy="skip")
+    withdraw_repeats(spark, table, files, feed_lines, fresh_dir(spark, "withdrawals"))
+    return table.read()
+
+
 def load_landing_folder(spark: SparkSession, folder: str, table_path: str,
                         policy: str = "skip") -> DataFrame:
     """Load the CSV files directly in a landing folder (case-sensitive

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from taxilake.schema import PICKUP, TRIP_FIELDS, TRIP_SCHEMA
 from taxilake.session import fresh_dir
 from taxilake.sources import layouts
-from taxilake.sources.snapshots import restore_latest, take_snapshot
+from taxilake.sources.snapshots import restore_latest, restore_tables, take_snapshot
 from taxilake.sources.store import VersionedTable
 from taxilake.sources.tables import read_trip_corrections, read_trips
 from taxilake.views import REFRESH_ORDER, ViewCatalog
@@ -87,6 +88,31 @@ def restore_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*TRIP_FIELDS)
 
 
+#: The figure of each view that its control total sums up.
+VIEW_FIGURES = {"mv_trips_by_day": "trip_count", "mv_avg_trip_duration_by_hour": "avg_trip_duration_minutes",
+                "mv_tips_mom_change": "total_tips", "mv_tips_qoq_change": "total_tips", "mv_taxi_density": "taxi_count"}
+
+
+def restore_tables_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the trip table with views that are behind it, change both, and
+    put all six back as one step; returns rows and control totals."""
+    trips, table = read_trips(spark, data_dir), _trip_table(spark)
+    catalog, root = ViewCatalog(spark, fresh_dir(spark, "views")), fresh_dir(spark, "snapshots")
+    table.append(trips, note="initial copy")
+    catalog.refresh_all(table.read())
+    table.append(trips, note="second copy")
+    tables = {"taxi_trips": table.read()} | {name: catalog.read(name) for name in REFRESH_ORDER}
+    take_snapshot(spark, tables, root, dt.datetime.now(UTC))
+    table.append(trips, note="third copy")
+    catalog.refresh_all(table.read())
+    restore_tables(spark, root, {"taxi_trips": (table, [])} | {name: catalog.stored(name) for name in REFRESH_ORDER})
+    totals = [table.read().agg(F.count("*").alias("row_count"), F.count("*").cast("decimal(38,0)").alias("control_total"))
+              .select(F.lit("taxi_trips").alias("table_name"), "*")]
+    totals += [catalog.read(name).agg(F.count("*").alias("row_count"), F.sum(figure).cast("decimal(38,0)").alias(
+        "control_total")).select(F.lit(name).alias("table_name"), "*") for name, figure in VIEW_FIGURES.items()]
+    return functools.reduce(DataFrame.unionByName, totals)
+
+
 def apply_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trip table, replace its records by their latest corrections
     and return the corrected table.

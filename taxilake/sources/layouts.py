@@ -82,26 +82,35 @@ def archive_before(live: VersionedTable, archive: VersionedTable, cutoff: dt.dat
     """Move trips whose pickup is before ``cutoff`` from ``live`` to ``archive``.
 
     The copy is committed and its count checked before the live table is
-    rewritten without those rows.  Each archive commit records the live
-    version it copied, so a rerun after a stop neither copies twice nor
-    loses rows.
+    rewritten without those rows.  The archive commit records which of the live
+    table's folders it copied from and up to which pickup.  If the job stops
+    before the live table is rewritten, a rerun copies only what is missing,
+    also when more trips were loaded in between.
     """
     current = live.current()
     if current is None:
         return
-    old = live.read().where(F.col(PICKUP) < F.lit(cutoff))
-    note = f"archived from live version {current.version} before {cutoff.isoformat()}"
-    done = any(c.note == note for c in archive.commits())
-    if not done:
-        expected = old.count()
-        if expected:
-            before = archive.current().rows if archive.current() else 0
-            commit = archive.append(old, note=note)
-            if commit.rows - before != expected:
-                raise RuntimeError("archive copy does not hold every old row; live kept")
-    remaining = live.read().where(F.col(PICKUP) >= F.lit(cutoff))
-    if old.limit(1).count():
-        live.replace(remaining, note=f"dropped months before {cutoff.isoformat()}")
+    spark, ledger = live.spark, archive.ledger()
+    copied = {} if ledger is None else {
+        r.folder: r.cutoff for r in ledger.groupBy("folder").agg(F.max("cutoff").alias("cutoff")).collect()}
+    stored, before = live.read(), F.col(PICKUP) < F.lit(cutoff)
+    folders = {}
+    for folder in current.data_dirs:
+        folders.setdefault(copied.get(folder), []).append(folder)
+    old = stored.limit(0)
+    for since, group in folders.items():
+        rows = spark.read.schema(stored.schema).parquet(*group).where(before)
+        old = old.union(rows if since is None else rows.where(F.unix_micros(PICKUP) >= since))
+    expected = old.count()
+    if expected:
+        held = archive.current().rows if archive.current() else 0
+        micros = int(cutoff.timestamp()) * 1_000_000 + cutoff.microsecond
+        ledger = spark.createDataFrame([(folder, micros) for folder in current.data_dirs], "folder string, cutoff long")
+        commit = archive.append(old, note=f"trips before {cutoff.isoformat()}", ledger=ledger)
+        if commit.rows - held != expected:
+            raise RuntimeError("archive copy does not hold every old row; live kept")
+    if stored.where(before).limit(1).count():
+        live.replace(stored.where(~before), note=f"dropped months before {cutoff.isoformat()}")
 
 
 def apply_corrections(table: VersionedTable, corrections: DataFrame) -> None:

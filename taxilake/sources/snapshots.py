@@ -7,8 +7,9 @@ counts, read back from the copies) is written last, to
 ``<root>/<id>/manifest/``.  Only a snapshot with a manifest is complete.
 
 Restore picks the greatest complete id, checks every copy's row count
-against the manifest, and only then replaces the target table's contents
-(an atomic commit on the versioned table).
+against the manifest, and only then replaces the contents of all tables
+asked for, as one step.  Stored views are put back as they were, not computed
+again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilake.sources.store import VersionedTable
+from taxilake.sources.store import VersionedTable, replace_together
 
 MANIFEST = T.StructType([T.StructField("snapshot_id", T.StringType()),
                          T.StructField("table_name", T.StringType()),
@@ -76,24 +77,42 @@ def read_snapshot_table(spark: SparkSession, root: str, sid: str, table: str) ->
     return spark.read.parquet(f"{root.rstrip('/')}/{sid}/{table}")
 
 
-def restore_latest(spark: SparkSession, root: str, table_name: str,
-                   target: VersionedTable, sid: str | None = None) -> str:
-    """Replace ``target``'s contents with ``table_name`` of the newest
-    complete snapshot (or of ``sid``), after checking its row count."""
-    sid = sid or latest_snapshot_id(spark, root)
-    if sid is None:
-        raise SnapshotError(f"no complete snapshot under {root}")
-    expected = (complete_snapshots(spark, root)
-                .where((F.col("snapshot_id") == sid) & (F.col("table_name") == table_name))
-                .select("row_count").collect())
-    if not expected:
+def _checked_copy(spark: SparkSession, root: str, sid: str, table_name: str, expected: int | None) -> DataFrame:
+    """A table of a snapshot, refused unless it holds the rows that the manifest states."""
+    if expected is None:
         raise SnapshotError(f"snapshot {sid} has no table {table_name}")
     copy = read_snapshot_table(spark, root, sid, table_name)
     found = copy.count()
-    if found != expected[0][0]:
+    if found != expected:
         raise SnapshotError(f"snapshot {sid} table {table_name} holds {found} rows, "
-                            f"manifest says {expected[0][0]}; nothing replaced")
-    if target.schema is not None:
-        copy = copy.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
-    target.replace(copy, note=f"restored from snapshot {sid}")
+                            f"manifest says {expected}; nothing replaced")
+    return copy
+
+
+def restore_tables(spark: SparkSession, root: str, targets: dict[str, tuple[VersionedTable, list[str]]],
+                   sid: str | None = None) -> str:
+    """Replace tables by their copies in the newest complete snapshot (or ``sid``).
+
+    ``targets`` maps names in the snapshot to a table and the columns that its
+    rows are sorted by.  All copies are checked before anything is replaced,
+    and all tables change as one step.
+    """
+    sid = sid or latest_snapshot_id(spark, root)
+    if sid is None:
+        raise SnapshotError(f"no complete snapshot under {root}")
+    counts = {r.table_name: r.row_count for r in
+              complete_snapshots(spark, root).where(F.col("snapshot_id") == sid).collect()}
+    contents = []
+    for name, (table, keys) in targets.items():
+        copy = _checked_copy(spark, root, sid, name, counts.get(name))
+        if table.schema is not None:
+            copy = copy.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields])
+        contents.append((table, copy, keys))
+    replace_together(contents, f"restored from snapshot {sid}")
     return sid
+
+
+def restore_latest(spark: SparkSession, root: str, table_name: str,
+                   target: VersionedTable, sid: str | None = None) -> str:
+    """:func:`restore_tables` for a single table."""
+    return restore_tables(spark, root, {table_name: (target, [])}, sid)

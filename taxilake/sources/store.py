@@ -12,12 +12,17 @@ record exists, so a job that dies before its record leaves the table as it
 was: appends and replacements are all-or-nothing and readers never see a mix
 of old and new files.  Old folders are kept (a later clean-up may drop
 folders no record lists).  One writer at a time is assumed.
+
+Several tables can be replaced as one step (:func:`replace_together`): their
+records name a common file, which is written last, and don't count before it
+exists.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +40,7 @@ class Commit:
     rows: int = 0
     note: str | None = None
     schema_json: str | None = None
+    together: str | None = None
 
 
 class NotPopulated(RuntimeError):
@@ -57,21 +63,24 @@ class VersionedTable:
     def _from_record(r: dict) -> Commit:
         return Commit(r["version"], r["operation"], list(r.get("data_dirs") or []),
                       list(r.get("ledger_dirs") or []), r.get("rows") or 0, r.get("note"),
-                      r.get("schema_json"))
+                      r.get("schema_json"), r.get("together"))
 
     def _versions(self) -> list[int]:
         return [int(n[:-5]) for n in meta.list_names(f"{self.path}/_log", ".json")]
 
+    def _commits(self, versions: Iterable[int]) -> Iterator[Commit]:
+        """The commits that count, in the given order."""
+        for version in versions:
+            commit = self._from_record(meta.read_json(self._record_path(version)))
+            if commit.together is None or meta.read_json(commit.together) is not None:
+                yield commit
+
     def commits(self) -> list[Commit]:
         """Every commit, oldest first."""
-        records = (meta.read_json(self._record_path(v)) for v in self._versions())
-        return [self._from_record(r) for r in records if r is not None]
+        return list(self._commits(self._versions()))
 
     def current(self) -> Commit | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self._from_record(meta.read_json(self._record_path(versions[-1])))
+        return next(self._commits(reversed(self._versions())), None)
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -90,18 +99,12 @@ class VersionedTable:
         With no committed version, an empty table of the declared schema,
         or :class:`NotPopulated` when ``missing_ok`` is false.
         """
-        if version is None:
-            latest = self.current()
-            commits = [latest] if latest else []
-        else:
-            versions = [v for v in self._versions() if v <= version]
-            commits = [self._from_record(meta.read_json(self._record_path(versions[-1])))] \
-                if versions else []
-        if not commits:
+        commit = next(self._commits(v for v in reversed(self._versions())
+                                    if version is None or v <= version), None)
+        if commit is None:
             if self.schema is None or not missing_ok:
                 raise NotPopulated(f"table {self.path} has no committed version")
             return self.spark.createDataFrame([], self.schema)
-        commit = commits[-1]
         schema = self._schema_of(commit)
         if not commit.data_dirs:
             return self.spark.createDataFrame([], schema)
@@ -112,7 +115,7 @@ class VersionedTable:
         commit = self.current()
         if commit is None or not commit.ledger_dirs:
             return None
-        return self.spark.read.parquet(*commit.ledger_dirs)
+        return self.spark.read.option("mergeSchema", "true").parquet(*commit.ledger_dirs)
 
     # ------------------------------------------------------------ writing
     def _write_data(self, df: DataFrame, partition_by: list[str] | None = None,
@@ -138,13 +141,15 @@ class VersionedTable:
             "version": commit.version, "operation": commit.operation,
             "data_dirs": commit.data_dirs, "ledger_dirs": commit.ledger_dirs,
             "rows": commit.rows, "note": commit.note, "schema_json": commit.schema_json,
+            "together": commit.together,
         })
 
     def commit(self, df: DataFrame, operation: str = "append", note: str | None = None,
                ledger: DataFrame | None = None, sort_by: list[str] | None = None,
                partition_by: list[str] | None = None, files: int | None = None,
-               count: bool = True) -> Commit:
-        """Write ``df`` and commit it as an append or a replacement.
+               count: bool = True, together: str | None = None) -> Commit:
+        """Write ``df`` and commit it as an append or a replacement, which
+        with ``together`` takes effect once a file of that name exists.
 
         The row count is read back from the written files (not recomputed
         from ``df``), so the record states exactly what was stored.
@@ -172,8 +177,8 @@ class VersionedTable:
             data_dirs, total = [folder], rows
         else:
             raise ValueError(f"unknown operation {operation!r}")
-        commit = Commit((previous.version + 1) if previous else 1, operation, data_dirs,
-                        ledger_dirs, total, note, df.schema.json())
+        commit = Commit(max(self._versions(), default=0) + 1, operation, data_dirs,
+                        ledger_dirs, total, note, df.schema.json(), together)
         self._record(commit)
         return commit
 
@@ -182,3 +187,16 @@ class VersionedTable:
 
     def replace(self, df: DataFrame, **kw) -> Commit:
         return self.commit(df, "replace", **kw)
+
+
+def replace_together(contents: list[tuple[VersionedTable, DataFrame, list[str]]], note: str) -> None:
+    """Replace the contents of several tables as one step.
+
+    Each entry names a table, its new rows and the columns to sort them by (may
+    be none).  If the job stops at any point, either all tables hold their new
+    rows or all still hold the old ones.
+    """
+    record = f"{contents[0][0].path}/_together/{uuid.uuid4().hex}.json"
+    for table, rows, keys in contents:
+        table.replace(rows, note=note, sort_by=keys or None, together=record)
+    meta.write_json(record, {"note": note, "tables": [table.path for table, _, _ in contents]})

@@ -114,6 +114,13 @@ class ViewCatalog:
             raise ViewError(f"view {name} does not exist")
         return self.specs[name]
 
+    def stored(self, name: str) -> tuple[VersionedTable, list[str]]:
+        """The table that holds the view's rows, and the keys they are sorted by;
+        a view that is not defined yet gets its definition."""
+        if not self.is_defined(name):
+            self.define(name)
+        return self._table(name), list(self.specs[name].keys)
+
     def store(self, name: str, result: DataFrame) -> int:
         """Swap in ``result`` as the view's new contents; returns its rows."""
         spec = self._require(name)

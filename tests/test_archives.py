@@ -1,10 +1,18 @@
 """ZIP archives built by the test (contents made up for the test)."""
 
+import datetime as dt
 import os
 import tempfile
 import zipfile
 
-from taxilake.jobs.loading import archive_load_and_build_views, read_trip_archive
+from taxilake.jobs.loading import archive_load_and_build_views, load_archives, read_trip_archive
+from taxilake.schema import TRIP_SCHEMA
+from taxilake.session import fresh_dir
+from taxilake.sources.archives import ArchiveReader
+from taxilake.sources.store import VersionedTable
+from taxilake.view_sums import SummedViews
+from taxilake.views import ViewCatalog
+from tests.trip_rows import edge_trips
 
 HEADER = "vendor,pickup,dropoff,p,d,lon,lat,r,f,dlon,dlat,pay,fare,x,m,tip,tolls,i,total"
 ROW = "2,2016-01-10 08:10:00,2016-01-10 08:22:30,1,2.4,-73.9855,40.7585,1,N,-73.9712,40.7831,1,11.00,0.50,0.50,2.25,0,0.30,14.55"
@@ -42,3 +50,62 @@ def test_deployed_loader_stops_runs_and_builds_views_after_clean_runs(spark):
     assert any("c.zip" in e for e in errors)
     # Views reflect the table after the last clean run (a.zip only).
     assert catalog.read("mv_trips_by_day").collect()[0].trip_count == 3
+
+
+def test_members_are_read_apart_and_in_bounded_batches(monkeypatch):
+    folder = tempfile.mkdtemp(prefix="zips-")
+    make(folder, "a.zip", {f"{n}.csv": [HEADER] + [f"{n} {i} " + "x" * 50 for i in range(300)] for n in range(5)})
+    make(folder, "b.zip", {"small.csv": [HEADER]})
+    monkeypatch.setattr("taxilake.sources.archives.TASK_BYTES", 2000)
+    monkeypatch.setattr("taxilake.sources.archives.BATCH_BYTES", 5000)
+    reader = ArchiveReader(folder, "csv_any")
+    tasks = reader.partitions()
+    assert len(tasks) > 2
+    batches = [list(reader.read(task)) for task in tasks]
+    assert max(batch.num_rows for task in batches for batch in task) < 100
+    lines = {(r["archive"], r["path"], r["line_no"]) for task in batches for batch in task for r in batch.to_pylist()}
+    assert len(lines) == 5 * 302 + 2
+
+
+def test_archives_load_as_runs_on_an_existing_table(spark):
+    folder = tempfile.mkdtemp(prefix="zips-")
+    make(folder, "1.zip", {"b.csv": [HEADER, ROW], "a.csv": [HEADER, ROW, ROW], "sub/c.csv": [HEADER, BAD]})
+    make(folder, "2.zip", {"a.csv": [HEADER, ROW], "b.csv": [HEADER, ROW, BAD], "c.csv": [HEADER, ROW]})
+    make(folder, "3.zip", {"notes.txt": ["no trips"]})
+    make(folder, "4.zip", {"a.csv": [HEADER, ROW]})
+    make(folder, "5.zip", {"a.csv": [HEADER, *[ROW] * 50], "b.csv": [HEADER, ROW]})
+    make(folder, "6.zip", {"empty.csv": [HEADER]})
+    for name, damage in (("4.zip", lambda b: b[:len(b) // 2]), ("5.zip", lambda b: b[:60] + b"?" * 8 + b[68:])):
+        with open(os.path.join(folder, name), "rb") as source:
+            content = source.read()
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(damage(content))
+    # The order of arrival is not the order of ids; ids decide where times are equal.
+    listed = spark.createDataFrame([(n, f"in/{n}.zip", dt.datetime(2016, 1, max(7 - n, 3)), f"{n}.zip")
+                                    for n in range(1, 7)], "archive_id long, archive string, arrived_at timestamp, file string")
+    table = VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA)
+    table.append(edge_trips(spark))
+    root = fresh_dir(spark, "v")
+    views = SummedViews(spark, root, ViewCatalog(spark, root))
+    views.refresh(table)
+    report = load_archives(spark, table, views, folder, listed).collect()
+    assert [tuple(r) for r in report] == [
+        (4, "in/4.zip", "failed", 0, 0, None, 11, 11), (5, "in/5.zip", "failed", 0, 0, "a.csv", 11, 11),
+        (6, "in/6.zip", "loaded", 1, 0, None, 11, 11), (3, "in/3.zip", "failed", 0, 0, None, 11, 11),
+        (2, "in/2.zip", "failed", 1, 1, "b.csv", 12, 11), (1, "in/1.zip", "loaded", 2, 3, None, 15, 15)]
+    again = load_archives(spark, table, views, folder, listed).collect()
+    assert {r.archive_id for r in again} == {3, 4, 5} and table.current().rows == 15
+
+
+def test_views_are_refreshed_from_new_trips_only(spark):
+    table = VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA)
+    root = fresh_dir(spark, "v")
+    views, full = SummedViews(spark, root, ViewCatalog(spark, root)), ViewCatalog(spark, fresh_dir(spark, "full"))
+    steps = [lambda: table.append(edge_trips(spark)), lambda: table.append(edge_trips(spark).limit(7)), lambda: None,
+             lambda: table.replace(edge_trips(spark).limit(5)), lambda: table.append(edge_trips(spark))]
+    for step, read in zip(steps, (1, 1, 0, 1, 1)):
+        step()
+        assert len(views.refresh(table)) == read
+        full.refresh_all(table.read())
+        for name in full.specs:
+            assert views.catalog.read(name).collect() == full.read(name).collect(), name

@@ -93,6 +93,16 @@ def test_append_trips(spark, folder):
     assert _bag(got) == _bag(want)
 
 
+def test_withdrawn_repeats(spark, folder):
+    files, lines = _raw(folder)
+    firsts = {}
+    for f in sorted(files, key=lambda f: (f["arrived_at"], f["file_id"])):
+        if f["path"].lower().endswith(".csv") and not _is_bad(lines[f["file_id"]]):
+            firsts.setdefault((f["path"].rsplit("/", 1)[-1], tuple(lines[f["file_id"]])), f["file_id"])
+    want = [v for file_id in firsts.values() for v in _good_rows(lines[file_id])]
+    assert _bag([tuple(r) for r in loading.withdraw_repeat_loads(spark, folder).collect()]) == _bag(want)
+
+
 def _policies(files, lines):
     by_dir = collections.defaultdict(list)
     for f in files:

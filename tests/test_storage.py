@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from taxilake.schema import TRIP_SCHEMA
 from taxilake.session import fresh_dir
-from taxilake.sources import layouts
-from taxilake.sources.snapshots import SnapshotError, restore_latest, take_snapshot
+from taxilake.sources import layouts, meta
+from taxilake.sources.snapshots import SnapshotError, restore_latest, restore_tables, take_snapshot
 from taxilake.sources.store import VersionedTable
 from tests.trip_rows import edge_trips, trip
 
@@ -63,6 +63,54 @@ def test_retention_rerun_loses_and_repeats_nothing(spark):
     assert archive.read().count() == 2 and live.read().count() == 9
 
 
+def test_trips_loaded_between_a_stop_and_the_rerun_are_archived_once(spark, monkeypatch):
+    live = VersionedTable(spark, fresh_dir(spark, "live"), TRIP_SCHEMA)
+    archive = VersionedTable(spark, fresh_dir(spark, "arch"), TRIP_SCHEMA)
+    live.append(edge_trips(spark))
+    with monkeypatch.context() as stop:
+        stop.setattr(live, "replace", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            layouts.archive_before(live, archive, dt.datetime(2016, 1, 1, tzinfo=UTC))
+    live.append(edge_trips(spark))
+    for cutoff, archived in ((dt.datetime(2016, 2, 1, tzinfo=UTC), 8), (dt.datetime(2016, 1, 1, tzinfo=UTC), 8),
+                             (dt.datetime(2016, 3, 1, tzinfo=UTC), 12)):
+        layouts.archive_before(live, archive, cutoff)
+        assert archive.read().count() == archived and live.read().count() == 22 - archived
+
+
+def test_tables_are_restored_together_or_not_at_all(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="snaps-")
+    one, two = (VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA) for _ in range(2))
+    one.append(edge_trips(spark))
+    two.append(edge_trips(spark).limit(4))
+    take_snapshot(spark, {"one": one.read(), "two": two.read()}, root, dt.datetime(2020, 1, 1, tzinfo=UTC))
+    one.append(edge_trips(spark))
+    two.append(edge_trips(spark))
+    targets = {"one": (one, []), "two": (two, ["tpep_pickup_datetime"])}
+    counts = lambda: (one.read().count(), two.read().count())
+    write = meta.write_json
+    for stop_at in (1, 2, 3):
+        written = []
+
+        def stopping(path, record):
+            written.append(path)
+            if len(written) == stop_at:
+                raise InterruptedError
+            write(path, record)
+
+        monkeypatch.setattr(meta, "write_json", stopping)
+        with pytest.raises(InterruptedError):
+            restore_tables(spark, root, targets)
+        assert counts() == (22, 15)
+    monkeypatch.setattr(meta, "write_json", write)
+    one.append(edge_trips(spark).limit(1))
+    assert counts() == (23, 15) and one.current().rows == 23
+    restore_tables(spark, root, targets)
+    assert counts() == (11, 4)
+    with pytest.raises(SnapshotError):
+        restore_tables(spark, root, targets | {"three": (one, [])})
+
+
 def test_restore_skips_incomplete_and_checks_counts(spark):
     root = tempfile.mkdtemp(prefix="snaps-")
     table = VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA)
