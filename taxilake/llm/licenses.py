@@ -124,7 +124,7 @@ def _identifiers(sentences: Column) -> Column:
 
 def _licences(identifiers: Column) -> Column:
     """Apply the rules in order to the identifiers, each using up what it matches."""
-    gap = "((?: [^ ]+)*?)"
+    gap = "(.*?)"  # a repeated group here would take a stack frame for each sentence
     rules = F.array(*[F.struct(
         F.lit(name).alias("name"),
         F.lit(gap.join(f" {part.replace('.', chr(92) + '.')}(?= |$)" for part in parts)).alias("shows"),

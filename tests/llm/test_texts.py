@@ -146,3 +146,10 @@ def test_usual_notice_of_each_licence(spark):
     rows = [(i, text, None, None, None) for i, (text, _) in enumerate(cases)]
     found = sorted(licenses.with_licences(frame(spark, rows)).collect())
     assert [(r.text, r.licences) for r in found] == [(text, [name]) for text, name in cases]
+
+
+def test_rule_spans_very_many_legal_sentences(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.\n"
+    text = grant + "This licence is a legal matter.\n" * 20_000 + "Released under the MIT License."
+    found = licenses.with_licences(frame(spark, [(1, text, None, None, None)])).first()
+    assert found.licences == ["MIT"] and len(found.licence_sentences) > 20_000
