@@ -19,13 +19,15 @@ import json
 import random
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from taxilake.llm.staging import staged
 from taxilake.llm.words import bounded_slices
@@ -51,14 +53,26 @@ def byte_level_encoding(definition: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+def _encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text.  The fast encoder gives up on runs of about a million
+    white space characters; the tokenizer library reads such texts."""
+    fast, library = byte_level_encoding(definition), cache(lambda: Tokenizer.from_str(definition))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(library().encode(text, add_special_tokens=False).ids, np.uint32)
+    return encode
+
+
 def _pieces(definition, capacity: int, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(definition.value)
+        encode = _encoder(definition.value)
         for batch in bounded_slices(batches, "text"):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
                 stops = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
                     rows.append((doc, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))

@@ -29,6 +29,15 @@ def test_pieces_and_places(spark):
     assert packed_sequences(spark, frame(spark, []), path).count() == 0
 
 
+def test_very_long_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [f"a{' ' * 1_200_000}b", "\n" * 1_200_000]
+    found = packed_sequences(spark, frame(spark, [(i, t, None, None, None) for i, t in enumerate(texts)]), path).collect()
+    tokenizer = Tokenizer.from_file(path)
+    for i, text in enumerate(texts):
+        assert sum(r.length for r in found if r.doc_id == i) == len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+
+
 def test_search_reaches_the_bound_where_best_fit_does_not():
     chance = random.Random(3)
     lengths = [chance.randint(150, 500) for _ in range(60)]
