@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -44,6 +45,7 @@ SECTIONS = HIDDEN | FURNITURE | ARTICLE | frozenset(
     "html body div section header form ul ol dl table tbody tr td th figure fieldset details".split())
 BLOCKS = SECTIONS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote hr address caption "
                               "figcaption summary legend thead tfoot center".split())
+TAG = re.compile("<[A-Za-z/!?]")
 VOID = frozenset("hr br img input meta link area base col embed source track wbr".split())
 #: Words in class, id and role attributes of elements that are not the article.
 NOT_ARTICLE = re.compile(
@@ -59,7 +61,7 @@ class Block:
     link_chars: int
     furniture: bool
     article: int  # number of the innermost article element, 0 outside
-    marks: tuple[int, ...]  # enclosing forms and elements named like furniture, outermost first
+    mark: int  # innermost enclosing form or element named like furniture, 0 outside
     listing: bool
 
     def is_long(self) -> bool:
@@ -73,14 +75,19 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int, tuple[int, ...]]] = [("", False, False, 0, ())]
+        self.open: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]
+        self.depths: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked, self.in_link, self.articles, self.marked = 0, False, 0, False
-        self.marks, self.listing = 0, False
+        self.marks, self.listing = [0], False  # the mark around each mark
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` up to its end, as browsers do, whatever it holds."""
+        return self.rawdata.find(">", i) + 1 or -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
-            self.open.pop()
+            self.close_section()
         if tag == "a":
             self.in_link = True
         if tag == "br":
@@ -103,8 +110,9 @@ class PageBlocks(HTMLParser):
             if tag not in ("html", "body"):
                 furniture |= "hidden" in values
                 if named or tag == "form":
-                    self.marks += 1
-                    within += (self.marks,)
+                    self.marks.append(within)
+                    within = len(self.marks) - 1
+            self.depths[tag] += 1
             self.open.append((tag, hidden or tag in HIDDEN, furniture, article, within))
 
     def handle_endtag(self, tag: str) -> None:
@@ -113,15 +121,18 @@ class PageBlocks(HTMLParser):
         if tag not in BLOCKS:
             return
         self.end_block()
-        if tag in SECTIONS:
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][0] == tag:
-                    del self.open[at:]
-                    break
+        if self.depths[tag]:
+            while self.close_section() != tag:
+                pass
+
+    def close_section(self) -> str:
+        tag = self.open.pop()[0]
+        self.depths[tag] -= 1
+        return tag
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
-            self.open.pop()
+            self.close_section()
         if not self.open[-1][1]:
             self.parts.append(data)
             if self.in_link:
@@ -130,35 +141,39 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                _, _, furniture, article, marks = self.open[-1]
-                self.blocks.append(Block(text, self.linked, furniture or self.marked, article, marks, self.listing))
+                _, _, furniture, article, mark = self.open[-1]
+                self.blocks.append(Block(text, self.linked, furniture or self.marked, article, mark, self.listing))
             self.parts = []
         self.linked, self.marked, self.listing = 0, False, False
 
 
-def settle_marks(blocks: list[Block]) -> None:
+def settle_marks(blocks: list[Block], around: list[int]) -> None:
     """Make blocks in marked elements furniture, unless the element holds the article.
 
     It does if no paragraph and little text stands outside the marked elements;
-    then the marks further inside are judged in the same way.
+    then the marks further inside are judged in the same way.  ``around`` has
+    the mark around each mark, 0 for none.
     """
-    lifted: set[int] = set()
-    while True:
-        inside, free, paragraph = Counter(), 0, False
-        for block in blocks:
-            if not block.furniture:
-                mark = next((m for m in block.marks if m not in lifted), None)
-                if mark is None:
-                    free += len(block.text) - block.link_chars
-                    paragraph |= block.is_long()
-                else:
-                    inside[mark] += len(block.text) - block.link_chars
-        mark, size = max(inside.items(), key=lambda item: item[1], default=(0, 0))
-        if paragraph or size <= 4 * free:
-            break
+    own, paragraphs = [0] * len(around), [False] * len(around)
+    for block in blocks:
+        if not block.furniture:
+            own[block.mark] += len(block.text) - block.link_chars
+            paragraphs[block.mark] |= block.is_long()
+    whole, inside = list(own), [[] for _ in around]
+    for mark in range(len(around) - 1, 0, -1):
+        whole[around[mark]] += whole[mark]
+        inside[around[mark]].append(mark)
+    lifted, free, paragraph, outermost = {0}, own[0], paragraphs[0], []
+    for mark in inside[0]:
+        heappush(outermost, (-whole[mark], mark))
+    while outermost and not paragraph and -outermost[0][0] > 4 * free:
+        mark = heappop(outermost)[1]
         lifted.add(mark)
+        free, paragraph = free + own[mark], paragraphs[mark]
+        for further in inside[mark]:
+            heappush(outermost, (-whole[further], further))
     for block in blocks:
-        block.furniture |= not lifted.issuperset(block.marks)
+        block.furniture |= block.mark not in lifted
 
 
 def stop_words(text: str) -> tuple[int, int]:
@@ -185,11 +200,14 @@ def judged_alone(block: Block, stops: int, words: int, known: bool) -> bool | No
 
 def main_text(html: str | None) -> str:
     """The page's article, one line a block; empty if it has none."""
-    page = PageBlocks()
-    page.feed(html or "")
+    page, html = PageBlocks(), html or ""
+    # A tag that the page's end cuts off is no text, and looking for its end again and again takes long.
+    if cut := TAG.search(html, html.rfind(">") + 1):
+        html = html[:cut.start()]
+    page.feed(html)
     page.close()
     page.end_block()
-    settle_marks(page.blocks)
+    settle_marks(page.blocks, page.marks)
     counts = [stop_words(block.text) for block in page.blocks]
     own = [count for block, count in zip(page.blocks, counts) if not block.furniture]
     known = 20 * sum(stops for stops, _ in own) >= sum(words for _, words in own)

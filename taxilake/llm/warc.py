@@ -130,7 +130,8 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, *,
     Of pages with equal payloads of at least ``least_revisit_bytes`` the one
     with the smallest ``page_id`` is stored; the others' records refer to it.
     ``html`` is the payload, in UTF-8; a null one is empty.  Pages without an
-    id are always stored in full, and so are repeated rows of one id.
+    id are always stored in full.  Rows that share an id are judged by their own
+    payloads; those equal to the stored page's in id and payload are stored, too.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -138,8 +139,8 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, *,
         "page_id", F.sha1(payload).alias("sha1"))
     firsts = known.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     copies = staged(spark, known.join(firsts.where("n > 1"), "sha1").where("page_id != first")
-                    .select(F.col("page_id").alias("copy"), "first").distinct(), "page-copies")
-    marked = pages.join(copies, F.col("page_id") == F.col("copy"), "left").withColumn(
+                    .select(F.col("page_id").alias("copy"), "sha1", "first").distinct(), "page-copies")
+    marked = pages.join(copies, (F.col("page_id") == F.col("copy")) & (F.sha1(payload) == F.col("sha1")), "left").withColumn(
         "revisit", F.col("first").isNotNull())
     uri = shared_uri(spark, folder)
     spark._jvm.org.apache.hadoop.fs.Path(uri).getFileSystem(
@@ -205,7 +206,7 @@ def parsed(entry: bytes) -> tuple:
     end = entry.index(b"\r\n\r\n")
     head, block = _fields(entry[:end]), entry[end + 4:-4]
     cut = block.index(b"\r\n\r\n")
-    page, first = (int(name[0]) if (name := re.findall(r"\d+", head.get(field, ""))) else None
+    page, first = (int(name[0]) if (name := re.findall(r"(?<=:)-?\d+(?=>)", head.get(field, ""))) else None
                    for field in ("warc-record-id", "warc-refers-to"))
     response = head["warc-type"] == "response"
     payload = block[cut + 4:] if response else None

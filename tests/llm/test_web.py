@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import json
+import time
 
 import pytest
 
@@ -102,6 +103,25 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archived(spark, pages.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_payloads(spark):
+    rows = [(-5, "u", "a"), (3, "u", "a"), (3, "u", "b"), (3, "u", "c"), (1, "u", "b"), (4, "u", "own"), (4, "u", "other")]
+    found = warc.archived(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.refers_to, r.payload and r.payload.decode()) for r in found if r.refers_to is None) == [
+        (-5, None, "a"), (1, None, "b"), (3, None, "c"), (4, None, "other"), (4, None, "own")]
+    assert sorted((r.page_id, r.refers_to) for r in found if r.refers_to is not None) == [(3, -5), (3, 1)]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p>The <![ a]>first</p><![foo[<p>and it is the last.</p>", "The first\nand it is the last."),
+    ("<div class=ad>" * 20_000 + "<p>The text of it all.</p>", "The text of it all."),
+    ("<p>The text of it.</p>" + "<a " * 100_000, "The text of it."),
+    ("<div>" * 20_000 + "</section>" * 20_000 + "<p>It is 1 < 2 and so", "It is 1 < 2 and so")])
+def test_odd_markup_is_read_in_one_pass(page, text):
+    start = time.process_time()
+    assert main_text(page) == text
+    assert time.process_time() - start < 10
+
+
 def test_cut_off_archive_is_an_error():
     data = gzip.compress(warc.record(1, "u", b"text" * 1000, None, False, "2020-01-01T00:00:00Z"))
     assert len(list(warc.split_records(warc.inflated(io.BytesIO(data + data))))) == 2
