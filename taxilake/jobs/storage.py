@@ -50,7 +50,7 @@ def archive_old_months(spark: SparkSession, data_dir: str,
     """Move trips before the cutoff to an archive table and drop them from
     the live one; every row ends up in exactly one of the two."""
     live = _trip_table(spark, "live")
-    live.append(read_trips(spark, data_dir), note="initial copy")
+    layouts.exchange_by_month(live, [], read_trips(spark, data_dir), "initial copy")
     archive = _trip_table(spark, "archive")
     layouts.archive_before(live, archive, cutoff)
     layouts.archive_before(live, archive, cutoff)  # a rerun changes nothing
@@ -125,6 +125,6 @@ def apply_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = feed.groupBy(*old.values()).agg(
         F.max_by("corrected", F.struct("received_at", "correction_id")).alias("fixed"))
     table = _trip_table(spark)
-    table.append(read_trips(spark, data_dir), note="initial copy")
+    layouts.exchange_by_month(table, [], read_trips(spark, data_dir), "initial copy")
     layouts.apply_corrections(table, latest.select(*[f"old_{c}" for c in TRIP_FIELDS], "fixed.*"))
     return table.read()

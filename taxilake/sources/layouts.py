@@ -28,6 +28,17 @@ def write_by_month(table: VersionedTable, trips: DataFrame) -> DataFrame:
     return table.read()
 
 
+def month_of(folder: str) -> str | None:
+    """The pickup month of a month folder; None for folders of any trips."""
+    _, found, month = folder.rstrip("/").rpartition("/pickup_month=")
+    return month if found else None
+
+
+def exchange_by_month(table: VersionedTable, folders: list[str], trips: DataFrame, note: str) -> None:
+    """Put ``trips`` in the place of the given folders, in a folder for each month."""
+    table.exchange(folders, trips.withColumn("pickup_month", pickup_month()), "pickup_month", note)
+
+
 def months_between(start: dt.datetime, end: dt.datetime) -> list[str]:
     """Month labels overlapping [start, end)."""
     months, y, m = [], start.year, start.month
@@ -81,8 +92,9 @@ def write_bucketed(spark: SparkSession, trips: DataFrame, folder: str, buckets:
 def archive_before(live: VersionedTable, archive: VersionedTable, cutoff: dt.datetime) -> None:
     """Move trips whose pickup is before ``cutoff`` from ``live`` to ``archive``.
 
-    The copy is committed and its count checked before the live table is
-    rewritten without those rows.  The archive commit records which of the live
+    The copy is committed and its count checked before the rows leave the live
+    table.  Of a table kept in month folders (:func:`exchange_by_month`), later
+    months are neither read nor written.  The archive commit records which of the live
     table's folders it copied from and up to which pickup.  If the job stops
     before the live table is rewritten, a rerun copies only what is missing,
     also when more trips were loaded in between.
@@ -94,8 +106,12 @@ def archive_before(live: VersionedTable, archive: VersionedTable, cutoff: dt.dat
     copied = {} if ledger is None else {
         r.folder: r.cutoff for r in ledger.groupBy("folder").agg(F.max("cutoff").alias("cutoff")).collect()}
     stored, before = live.read(), F.col(PICKUP) < F.lit(cutoff)
-    folders = {}
-    for folder in current.data_dirs:
+    last = (cutoff.astimezone(dt.timezone.utc) - dt.timedelta(microseconds=1)).strftime("%Y-%m")
+    touched = [folder for folder in current.data_dirs if (month_of(folder) or "") <= last]
+    if not touched:
+        return
+    stored, folders = spark.read.schema(stored.schema).parquet(*touched), {}
+    for folder in touched:
         folders.setdefault(copied.get(folder), []).append(folder)
     old = stored.limit(0)
     for since, group in folders.items():
@@ -105,12 +121,12 @@ def archive_before(live: VersionedTable, archive: VersionedTable, cutoff: dt.dat
     if expected:
         held = archive.current().rows if archive.current() else 0
         micros = int(cutoff.timestamp()) * 1_000_000 + cutoff.microsecond
-        ledger = spark.createDataFrame([(folder, micros) for folder in current.data_dirs], "folder string, cutoff long")
+        ledger = spark.createDataFrame([(folder, micros) for folder in touched], "folder string, cutoff long")
         commit = archive.append(old, note=f"trips before {cutoff.isoformat()}", ledger=ledger)
         if commit.rows - held != expected:
             raise RuntimeError("archive copy does not hold every old row; live kept")
     if stored.where(before).limit(1).count():
-        live.replace(stored.where(~before), note=f"dropped months before {cutoff.isoformat()}")
+        exchange_by_month(live, touched, stored.where(~before), f"dropped months before {cutoff.isoformat()}")
 
 
 def apply_corrections(table: VersionedTable, corrections: DataFrame) -> None:
@@ -119,13 +135,18 @@ def apply_corrections(table: VersionedTable, corrections: DataFrame) -> None:
     ``corrections`` holds, per corrected record, its 19 original columns
     prefixed ``old_`` and its 19 corrected columns.  Every stored row equal
     to an original (NULL equal to NULL) is replaced by the correction; other
-    rows are kept.  One join keyed on the whole record, then a replacing
-    commit.
+    rows are kept.  One join keyed on the whole record, then one commit.  Of a
+    table kept in month folders, only the months of the originals are read and
+    written again; corrected trips of other months get folders beside the old.
     """
     old = [f"old_{c}" for c in TRIP_FIELDS]
     keyed = corrections.select(*[F.col(o) for o in old],
                                F.struct(*TRIP_FIELDS).alias("__fixed")).dropDuplicates(old)
-    rows = table.read()
+    months = {r[0] for r in keyed.select(pickup_month(f"old_{PICKUP}")).distinct().collect()}
+    touched = [folder for folder in table.current().data_dirs if month_of(folder) in months | {None}]
+    if not touched:
+        return
+    rows = table.spark.read.schema(table.read().schema).parquet(*touched)
     cond = None
     for c, o in zip(TRIP_FIELDS, old):
         term = rows[c].eqNullSafe(keyed[o])
@@ -133,7 +154,7 @@ def apply_corrections(table: VersionedTable, corrections: DataFrame) -> None:
     joined = rows.join(keyed, cond, "left")
     fixed = joined.select(*[F.when(F.col("__fixed").isNotNull(), F.col(f"__fixed.{c}"))
                             .otherwise(rows[c]).alias(c) for c in TRIP_FIELDS])
-    table.replace(fixed, note="corrections applied")
+    exchange_by_month(table, touched, fixed, "corrections applied")
 
 
 def open_bucketed(spark: SparkSession, folder: str, buckets: int, key: str = PICKUP) -> DataFrame:

@@ -73,6 +73,14 @@ def list_files(folder: str, recursive: bool = False) -> list[tuple[str, str, int
     return sorted(out)
 
 
+def list_dirs(folder: str) -> list[str]:
+    """Full paths of the folders directly in ``folder``."""
+    filesystem, inner = _resolve(folder)
+    return sorted(f"{folder.rstrip('/')}/{info.base_name}"
+                  for info in filesystem.get_file_info(pafs.FileSelector(inner))
+                  if info.type == pafs.FileType.Directory)
+
+
 def is_dir(path: str) -> bool:
     filesystem, inner = _resolve(path)
     return filesystem.get_file_info(inner).type == pafs.FileType.Directory

@@ -182,6 +182,30 @@ class VersionedTable:
         self._record(commit)
         return commit
 
+    def exchange(self, folders: list[str], rows: DataFrame, split_by: str | None = None,
+                 note: str | None = None) -> Commit:
+        """Commit ``rows`` in the place of some of the table's folders; all
+        other folders stay as they are, without being read or written.
+
+        With ``split_by``, a column of ``rows`` beside the table's own, each of
+        its values gets a folder, so that later exchanges can be smaller.
+        """
+        previous = self.current()
+        held = previous.data_dirs if previous else []
+        schema = rows.drop(split_by).schema if split_by else rows.schema
+        written = self._write_data(rows.hint("rebalance", split_by) if split_by else rows,
+                                   partition_by=[split_by] if split_by else None)
+        new = meta.list_dirs(written) if split_by else [written]
+        # Parquet keeps row counts in its footers, so counting reads no rows.
+        count = lambda paths: self.spark.read.schema(schema).parquet(*paths).count() if paths else 0
+        gone = [folder for folder in held if folder in set(folders)]
+        commit = Commit(max(self._versions(), default=0) + 1, "exchange",
+                        [folder for folder in held if folder not in set(folders)] + new,
+                        previous.ledger_dirs if previous else [],
+                        (previous.rows if previous else 0) - count(gone) + count(new), note, schema.json())
+        self._record(commit)
+        return commit
+
     def append(self, df: DataFrame, **kw) -> Commit:
         return self.commit(df, "append", **kw)
 

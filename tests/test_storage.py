@@ -68,7 +68,7 @@ def test_trips_loaded_between_a_stop_and_the_rerun_are_archived_once(spark, monk
     archive = VersionedTable(spark, fresh_dir(spark, "arch"), TRIP_SCHEMA)
     live.append(edge_trips(spark))
     with monkeypatch.context() as stop:
-        stop.setattr(live, "replace", lambda *a, **k: 1 / 0)
+        stop.setattr(live, "exchange", lambda *a, **k: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             layouts.archive_before(live, archive, dt.datetime(2016, 1, 1, tzinfo=UTC))
     live.append(edge_trips(spark))
@@ -78,6 +78,29 @@ def test_trips_loaded_between_a_stop_and_the_rerun_are_archived_once(spark, monk
         assert archive.read().count() == archived and live.read().count() == 22 - archived
 
 
+def test_only_touched_months_are_written_again(spark):
+    """Corrections and retention leave the files of all other months alone."""
+    table = VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA)
+    layouts.exchange_by_month(table, [], edge_trips(spark), "first")
+    layouts.exchange_by_month(table, [], edge_trips(spark), "second")
+    files = lambda: {month: {f for f in table.read().inputFiles() if f"={month}/" in f}
+                     for month in ("2015-01", "2016-01", "2016-02", "2016-03", "2016-04")}
+    before = files()
+    assert all(len(found) == 2 for found in before.values()) and table.current().rows == 22
+    wrong = edge_trips(spark).where("tpep_pickup_datetime = timestamp'2016-02-29 08:10:00Z'")
+    moved = wrong.withColumn("tpep_pickup_datetime", F.expr("timestamp'2016-03-01 08:10:00Z'"))
+    old = wrong.select(*[F.col(c).alias(f"old_{c}") for c in wrong.columns])
+    layouts.apply_corrections(table, old.crossJoin(moved))
+    after = files()
+    assert {m for m in before if not before[m] <= after[m]} == {"2016-02"} and len(after["2016-03"]) == 3
+    assert table.read().where("tpep_pickup_datetime = timestamp'2016-03-01 08:10:00Z'").count() == 4
+    archive = VersionedTable(spark, fresh_dir(spark, "a"), TRIP_SCHEMA)
+    layouts.archive_before(table, archive, dt.datetime(2016, 2, 29, 20, tzinfo=UTC))
+    left = files()
+    assert not left["2015-01"] and not left["2016-01"] and left["2016-03"] == after["2016-03"]
+    assert archive.read().count() == archive.current().rows == 8 and table.read().count() == table.current().rows == 14
+
+
 def test_tables_are_restored_together_or_not_at_all(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="snaps-")
     one, two = (VersionedTable(spark, fresh_dir(spark, "t"), TRIP_SCHEMA) for _ in range(2))
