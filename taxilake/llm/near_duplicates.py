@@ -153,7 +153,7 @@ def _like_sketches(least_equal: int):
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int = 5,
                     percent: int = 75, bins: int = 160, bands: int = 40,
-                    block_rows: int = 4096) -> DataFrame:
+                    block_rows: int = 1024) -> DataFrame:
     """The near-duplicate group of every document.
 
     ``docs`` has ``doc_id`` (a whole number) and ``text``; other columns are
@@ -216,12 +216,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int
         asking.select(F.col("main").alias("root")).distinct(), "root", "left_semi").select(
         F.col("root").alias("main"), "node", "root")
     present = staged(spark, inside.union(asking), "compared-classes")
-    blocks = present.groupBy("main").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    rows = present.join(blocks, "main").select(
-        "main", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-        F.lit(False).alias("asks"), "node", "root").union(asking.join(blocks, "main").select(
-            "main", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-            F.lit(True).alias("asks"), "node", "root"))
+    # Members and open classes are both dealt into parts, and every two parts meet in a block.
+    parts = present.join(asking.select("main", "node", F.lit(1).alias("open")), ["main", "node"], "left").groupBy(
+        "main").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts"),
+                    F.ceil(F.count("open") / block_rows).cast("int").alias("turns"))
+    part, turn = (F.pmod(F.xxhash64("node", F.lit(salt)), of).cast("int") for salt, of in enumerate(("parts", "turns")))
+    each = {of: F.explode(F.sequence(F.lit(0), F.col(of) - 1)) for of in ("parts", "turns")}
+    block = (F.col("part") * F.col("turns") + F.col("turn")).alias("block")
+    rows = present.join(parts, "main").select("*", part.alias("part"), each["turns"].alias("turn")).select(
+        "main", block, F.lit(False).alias("asks"), "node", "root").union(
+        asking.join(parts, "main").select("*", turn.alias("turn"), each["parts"].alias("part")).select(
+            "main", block, F.lit(True).alias("asks"), "node", "root"))
     more = (rows.join(sketches.select("node", "sketch"), "node").join(sets, "node")
             .repartition("main", "block").sortWithinPartitions("main", "block", "asks")
             .mapInArrow(_across_components(least_equal, percent), "a binary, b binary"))
@@ -238,7 +243,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle_words: int
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, **settings) -> DataFrame:
-    """The documents with one of each near-duplicate group, all columns kept."""
+    """The documents with one of each near-duplicate group, all columns kept.
+
+    Rows that share an id and a text count as one document, also without an id.
+    """
     kept = near_duplicates(spark, docs, **settings).where("kept").select(
         F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    kept = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    repeated = docs.groupBy(F.col("doc_id").alias("_repeated_id")).count().where("count > 1").select("_repeated_id")
+    if not repeated.head(1):
+        return kept
+    again = kept["doc_id"].eqNullSafe(repeated["_repeated_id"])
+    once = kept.join(repeated, again, "left_semi").withColumn("_text_digest", F.md5("text")).dropDuplicates(
+        ["doc_id", "_text_digest"]).drop("_text_digest")
+    return kept.join(repeated, again, "left_anti").union(once)

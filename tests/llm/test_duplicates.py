@@ -1,5 +1,6 @@
 """Near-duplicate groups and repeated passages against brute force."""
 
+import random
 import re
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 from taxilake.llm.components import connected_components
 from taxilake.llm.near_duplicates import near_duplicates, without_near_duplicates
 from taxilake.llm.repeats import suspected_windows, without_repeats
+from taxilake.llm.shingles import shingle_sets
 from tests.llm.texts import corpus, frame
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,6 +51,21 @@ def test_chain_of_near_copies_is_one_group(spark):
     assert [(r.doc_id, r.text) for r in kept] == [(0, rows[1][1])]
 
 
+def test_repeated_rows_are_kept_once(spark):
+    words = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    rows = [(1, words[0]), (1, words[0]), (2, words[0]), (3, words[1]), (3, words[2]), (None, words[3]), (None, words[3])]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, _id string")
+    assert sorted(map(tuple, without_near_duplicates(spark, docs).collect()), key=str) == sorted(
+        {(*r, "x") for r in rows if r[0] != 2}, key=str)
+
+
+def test_texts_are_filtered_before_they_are_shuffled(spark):
+    docs = frame(spark).repartition(3)
+    classes = spark.createDataFrame([(1, b"n")], "doc_id long, node binary")
+    plan = shingle_sets(docs, classes, 5)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") < plan.index("MapInArrow") < plan.index("getbit")
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in connected_components(spark, edges).collect()}
@@ -69,6 +86,17 @@ def expected_cuts(rows, window):
     return sorted(((r[0], len(docs[r[0], r[1]]), out[r[0], r[1]]) for r in rows), key=str)
 
 
+def test_open_classes_meet_in_small_blocks(spark):
+    chance, base, rows = random.Random(6), [f"w{i}" for i in range(80)], []
+    for _ in range(60):
+        words = list(base)
+        for _ in range(chance.randint(0, 6)):
+            words[chance.randrange(80)] = f"new{chance.random()}"
+        rows.append((len(rows), " ".join(words), None, None, None))
+    found = near_duplicates(spark, frame(spark, rows), block_rows=4).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == expected_groups(rows)
+
+
 @pytest.mark.parametrize("sketch_bits, often", [(20, 20_000), (22, 20_000), (20, 2)])
 def test_cuts_equal_brute_force(spark, sketch_bits, often):
     found = without_repeats(spark, frame(spark), sketch_bits=sketch_bits, often=often).collect()
