@@ -1,7 +1,8 @@
-"""Bounding-box test and 0.001-degree grid cells."""
+"""Bounding-box test, 0.001-degree grid cells, distances and Z-order codes."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -86,3 +87,56 @@ def grid_label(index: Column | str, digits: int = 3) -> Column:
     """The ``decimal(4+digits, digits)`` label of a cell index."""
     index = F.col(index) if isinstance(index, str) else index
     return (index.cast("decimal(18,0)") / (10 ** digits)).cast(f"decimal({4 + digits},{digits})")
+
+
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def is_position(lon: Column | str, lat: Column | str) -> Column:
+    """True for a finite longitude and latitude on the globe, else false."""
+    return in_box(lon, lat, BoundingBox(west=-180.0, east=180.0, south=-90.0, north=90.0))
+
+
+def distance_m(lon: Column | str, lat: Column | str, place_lon: float, place_lat: float) -> Column:
+    """Great-circle distance in metres from a position to a fixed place."""
+    lon, lat = (F.radians(c) for c in (lon, lat))
+    across = F.sin((lon - math.radians(place_lon)) / 2)
+    along = F.sin((lat - math.radians(place_lat)) / 2)
+    h = along * along + F.cos(lat) * math.cos(math.radians(place_lat)) * across * across
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def boxes_around(lon: float, lat: float, radius_m: float) -> list[BoundingBox]:
+    """Boxes that hold every position within ``radius_m`` of a place.
+
+    One box, or two where the circle crosses the 180th meridian.  A circle that
+    holds a pole takes all longitudes.
+    """
+    # A little more than the radius, so that rounding loses no position on the rim.
+    angle = radius_m / EARTH_RADIUS_M * (1 + 1e-9) + 1e-12
+    south, north = lat - math.degrees(angle), lat + math.degrees(angle)
+    if south <= -90 or north >= 90:
+        return [BoundingBox(-180.0, 180.0, max(south, -90.0), min(north, 90.0))]
+    reach = math.degrees(math.asin(min(1.0, math.sin(angle) / math.cos(math.radians(lat))))) + 1e-9
+    west, east = lon - reach, lon + reach
+    if west < -180:
+        return [BoundingBox(-180.0, east, south, north), BoundingBox(west + 360, 180.0, south, north)]
+    if east > 180:
+        return [BoundingBox(west, 180.0, south, north), BoundingBox(-180.0, east - 360, south, north)]
+    return [BoundingBox(west, east, south, north)]
+
+
+def place_code(lon: Column | str, lat: Column | str, bits: int = 26) -> Column:
+    """A number that is close for positions close to each other (Z-order).
+
+    Each coordinate becomes a whole number of ``bits`` binary digits, and the
+    two numbers' digits take turns.  Steps are equally wide in both directions,
+    with 26 bits under a metre.  NULL for what is no position.
+    """
+    def spread(c: Column | str, low: float) -> Column:
+        c = F.col(c) if isinstance(c, str) else c
+        step = F.least(F.floor((c - low) / 360.0 * 2 ** bits), F.lit(2 ** bits - 1))
+        # Binary digits read as digits to the base 4 leave a free place after each.
+        return F.conv(F.bin(step), 4, 10).cast("long")
+
+    return F.when(is_position(lon, lat), spread(lon, -180.0) + 2 * spread(lat, -90.0))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,3 +180,13 @@ def shareable_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupied_taxis_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.occupied_taxis_by_hour(read_trips(spark, data_dir))
+
+
+def unusual_zone_demand(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2015, 1, 1),
+                        last: dt.date = dt.date(2016, 12, 31)) -> DataFrame:
+    return Z.unusual_zone_demand(read_trips(spark, data_dir), read_zone_cells(spark, data_dir),
+                                 read_taxi_zones(spark, data_dir), first, last)
+
+
+def fewest_taxis_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Z.fewest_taxis_by_day(read_trips(spark, data_dir), read_zone_cells(spark, data_dir))

@@ -8,13 +8,16 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilake.plans.cleaning import clean_records
 from taxilake.schema import PICKUP, TRIP_FIELDS, TRIP_SCHEMA
 from taxilake.session import fresh_dir
 from taxilake.sources import layouts
+from taxilake.sources.replicas import sync_copy
 from taxilake.sources.snapshots import restore_latest, restore_tables, take_snapshot
 from taxilake.sources.store import VersionedTable
 from taxilake.sources.tables import read_trip_corrections, read_trips
-from taxilake.views import REFRESH_ORDER, ViewCatalog
+from taxilake.view_sums import SummedViews
+from taxilake.views import REFRESH_ORDER, ViewCatalog, changed_figures
 
 UTC = dt.timezone.utc
 
@@ -113,18 +116,65 @@ def restore_tables_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, totals)
 
 
-def apply_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trip table, replace its records by their latest corrections
-    and return the corrected table.
+def _latest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correction that holds for each original record.
 
-    Every stored copy of a record is corrected.  Corrections without a pickup
-    time are passed over, since the table doesn't take such trips.
+    Corrections without a pickup time are passed over, since the table doesn't
+    take such trips.
     """
     feed = read_trip_corrections(spark, data_dir).where(F.col(f"corrected.{PICKUP}").isNotNull())
     old = {c: F.col(f"original.{c}").alias(f"old_{c}") for c in TRIP_FIELDS}
     latest = feed.groupBy(*old.values()).agg(
         F.max_by("corrected", F.struct("received_at", "correction_id")).alias("fixed"))
-    table = _trip_table(spark)
+    return latest.select(*[f"old_{c}" for c in TRIP_FIELDS], "fixed.*")
+
+
+def _trips_by_month(spark: SparkSession, data_dir: str, purpose: str) -> VersionedTable:
+    """A new trip table in month folders that holds the given trips."""
+    table = _trip_table(spark, purpose)
     layouts.exchange_by_month(table, [], read_trips(spark, data_dir), "initial copy")
-    layouts.apply_corrections(table, latest.select(*[f"old_{c}" for c in TRIP_FIELDS], "fixed.*"))
+    return table
+
+
+def apply_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trip table, replace its records by their latest corrections
+    and return the corrected table.  Every stored copy of a record is corrected."""
+    table = _trips_by_month(spark, data_dir, "trips")
+    layouts.apply_corrections(table, _latest_corrections(spark, data_dir))
+    return table.read()
+
+
+def restate_views_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the stored trips, bring the dashboard views up to date from the
+    months that changed, and list every figure that is different now."""
+    table, root = _trips_by_month(spark, data_dir, "trips"), fresh_dir(spark, "views")
+    catalog = ViewCatalog(spark, root)
+    views = SummedViews(spark, root, catalog)
+    views.refresh(table)
+    before = {name: catalog.version_of(name) for name in REFRESH_ORDER}
+    layouts.apply_corrections(table, _latest_corrections(spark, data_dir))
+    views.refresh(table)
+    return changed_figures(catalog, before)
+
+
+def sync_reporting_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the live trip table, then carry what differs over to a reporting
+    copy made before; returns the records that the two held in different numbers."""
+    copy, live = (_trips_by_month(spark, data_dir, purpose) for purpose in ("reporting", "live"))
+    layouts.apply_corrections(live, _latest_corrections(spark, data_dir))
+    return sync_copy(copy, live.read(), fresh_dir(spark, "differences"))
+
+
+def trips_near_place(spark: SparkSession, data_dir: str, lon: float = -73.98, lat: float = 40.75,
+                     radius_m: float = 250.0) -> DataFrame:
+    """Trips that began within a radius of a place, from a table clustered by
+    pickup position, with their distance in metres."""
+    table = _trip_table(spark, "trips-by-place")
+    return layouts.trips_near(layouts.write_by_place(table, read_trips(spark, data_dir)), lon, lat, radius_m)
+
+
+def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean copy of the trip table, stored apart from it and read back."""
+    table = VersionedTable(spark, fresh_dir(spark, "clean-trips"))
+    table.replace(clean_records(read_trips(spark, data_dir)), note="clean copy")
     return table.read()

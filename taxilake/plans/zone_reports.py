@@ -6,12 +6,17 @@ so their tables are small next to the trips.
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.functions.geo import grid_index
 from taxilake.functions.numeric import cents, split_sum, split_sum_total
-from taxilake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, duration_micros, utc_hour
+from taxilake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, duration_micros, utc_date, utc_hour
 from taxilake.operators.medians import exact_medians, with_group_values
 from taxilake.schema import DROPOFF, PICKUP, TRIP_FIELDS
 
@@ -155,3 +160,91 @@ def occupied_taxis_by_hour(trips: DataFrame) -> DataFrame:
     return active.unionByName(quiet).where("peak_trips > 0").select(
         F.timestamp_micros(F.col("hour") * MICROS_PER_HOUR).alias("hour_start"),
         "peak_trips", "mean_trips")
+
+
+def unusual_zone_demand(trips: DataFrame, zone_cells: DataFrame, zones: DataFrame,
+                        first: dt.date, last: dt.date) -> DataFrame:
+    """Pickups per zone and UTC date against what is usual there: the median of
+    the same weekday in the four weeks before and after, as far as they lie
+    between ``first`` and ``last``.  Every zone has a row for every date.
+
+    Trips are counted per cell and date before any zone is looked up.
+    """
+    date = utc_date(PICKUP)
+    counted = (trips.where(date.between(F.lit(first), F.lit(last)))
+               .groupBy(grid_index("pickup_longitude").alias("lon_cell"),
+                        grid_index("pickup_latitude").alias("lat_cell"), date.alias("trip_date"))
+               .agg(F.count("*").alias("n")))
+    busy = (counted.join(_zones_by_cell(zone_cells), ["lon_cell", "lat_cell"])
+                   .groupBy("zone_id", "trip_date").agg(F.sum("n").alias("n")))
+    dates = zones.withColumn("trip_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    daily = dates.join(busy, ["zone_id", "trip_date"], "left").withColumn(
+        "pickups", F.coalesce("n", F.lit(0)).cast("long"))
+    # No date is missing, so seven rows are a week.
+    in_order = Window.partitionBy("zone_id").orderBy("trip_date")
+    weeks = [F.lag("pickups", 7 * week).over(in_order) for week in (-4, -3, -2, -1, 1, 2, 3, 4)]
+    known = F.array_sort(F.array_compact(F.array(*weeks)))
+    size = F.size("known")
+    middle = [F.get("known", F.floor((size - by) / 2).cast("int")) for by in (1, 0)]
+    return (daily.withColumn("known", known)
+                 .withColumn("usual_pickups", F.when(size > 0, (middle[0] + middle[1]) / 2.0))
+                 .select("zone_id", "trip_date", "borough", "zone_name", "pickups", "usual_pickups",
+                         (F.col("pickups") - F.col("usual_pickups")).alias("difference")))
+
+
+def link_trips(batches: Iterable[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
+    """How many of each moment's pickups follow a dropoff at most ``reach`` before.
+
+    Moments come in order, zone by zone and date by date.  Every taxi waits
+    equally long, so it is best to give each pickup the taxi that has waited longest.
+    """
+    place, waiting = None, collections.deque()
+    for batch in batches:
+        links = []
+        for date, zone, at, ends, starts in batch.itertuples(index=False):
+            if place != (date, zone):
+                place, waiting = (date, zone), collections.deque()
+            waiting.append([at, ends])
+            linked = 0
+            while waiting and linked < starts:
+                if waiting[0][0] >= at - reach:
+                    taken = min(starts - linked, waiting[0][1])
+                    linked += taken
+                    waiting[0][1] -= taken
+                    if waiting[0][1]:
+                        break
+                waiting.popleft()
+            links.append(linked)
+        yield pd.DataFrame({"trip_date": batch["trip_date"], "links": links})
+
+
+def fewest_taxis_by_day(trips: DataFrame, zone_cells: DataFrame, minutes: int = 15) -> DataFrame:
+    """The fewest taxis that could serve each UTC date's trips, if a taxi can
+    go on with any trip that starts in the zone of its last dropoff within
+    ``minutes``.  Repeated records are one trip.
+
+    Each link between two trips saves a taxi, and links in different zones
+    don't compete.  Trips are counted per zone and instant first, and a task
+    goes through the instants of its zones' days in order, holding only the taxis
+    that wait.
+    """
+    kept = trips.where(F.col(DROPOFF) > F.col(PICKUP)).select(*TRIP_FIELDS).distinct()
+    placed = with_zones(kept, zone_cells).withColumn("trip_date", utc_date(PICKUP))
+    ends = F.explode(F.array(*[
+        F.struct(F.col(f"{end}_zone_id").alias("zone_id"), F.unix_micros(time).alias("at"),
+                 F.lit(int(end == "dropoff")).alias("ends"), F.lit(int(end == "pickup")).alias("starts"))
+        for end, time in (("pickup", PICKUP), ("dropoff", DROPOFF))]))
+    moments = (placed.select("trip_date", ends.alias("e")).select("trip_date", "e.*")
+                     .groupBy("trip_date", "zone_id", "at")
+                     .agg(F.sum("ends").alias("ends"), F.sum("starts").alias("starts")))
+    # A dropoff on a later date leads to no trip of this one.
+    useful = moments.where(F.col("zone_id").isNotNull()
+                           & (F.floor(F.col("at") / MICROS_PER_DAY) == F.unix_date("trip_date")))
+
+    in_order = (useful.repartition("trip_date", "zone_id").sortWithinPartitions("trip_date", "zone_id", "at")
+                      .select("trip_date", "zone_id", "at", "ends", "starts"))
+    saved = (in_order.mapInPandas(lambda batches: link_trips(batches, minutes * 60_000_000), "trip_date date, links long")
+                     .groupBy("trip_date").agg(F.sum("links").alias("links")))
+    daily = moments.groupBy("trip_date").agg(F.sum("starts").alias("trips"))
+    return daily.join(saved, "trip_date", "left").select(
+        "trip_date", "trips", (F.col("trips") - F.coalesce("links", F.lit(0))).alias("fewest_taxis"))

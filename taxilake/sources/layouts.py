@@ -1,16 +1,20 @@
 """Physical layouts of the trip table and the operations that rely on them:
 month partitions with pruned time-range reads, hash buckets on the pickup
-timestamp, retention of old months, and record corrections.
+timestamp, clustering by pickup position, retention of old months, and record
+corrections.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilake.functions.geo import box_filter, boxes_around, distance_m, place_code
 from taxilake.functions.time import month_key, month_label, utc_date
 from taxilake.schema import PICKUP, TRIP_FIELDS
 from taxilake.sources.store import VersionedTable
@@ -63,6 +67,41 @@ def time_range(table: VersionedTable, start: dt.datetime, end: dt.datetime) -> D
                  .select(*TRIP_FIELDS))
 
 
+def write_by_place(table: VersionedTable, trips: DataFrame, files: int | None = None) -> DataFrame:
+    """Store trips clustered by pickup position, so that a search around a
+    place reads few files and pages, however narrow its box is in either direction.
+
+    Files are ranges of a Z-order code, by default as many as the session has
+    shuffle partitions.  Trips of one position are in order of pickup time and
+    then of their place in the input: a position that holds much of the table
+    (0, 0 or none at all) takes as many files as its share.  ``trips`` should
+    come straight from stored files, whose rows keep their order if a task runs again.
+    """
+    files = files or int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["_place", PICKUP, "_row"]
+    placed = trips.withColumns({"_place": place_code("pickup_longitude", "pickup_latitude"),
+                                "_row": F.monotonically_increasing_id()})
+    current = table.current()
+    table.exchange(current.data_dirs if current else [],
+                   placed.repartitionByRange(files, *keys).sortWithinPartitions(*keys).drop("_place", "_row"),
+                   note="clustered by pickup position")
+    return table.read()
+
+
+def trips_near(trips: DataFrame, lon: float, lat: float, radius_m: float) -> DataFrame:
+    """Trips that began at most ``radius_m`` metres from a place, with ``distance_m``.
+
+    The circle's box is a plain range on both coordinates, which the scan of a
+    table stored by :func:`write_by_place` uses to pass over all other places.
+    The result doesn't depend on how the trips are stored.
+    """
+    position = ("pickup_longitude", "pickup_latitude")
+    boxes = [box_filter(*position, box) for box in boxes_around(lon, lat, radius_m)]
+    return (trips.where(functools.reduce(operator.or_, boxes))
+                 .withColumn("distance_m", distance_m(*position, lon, lat))
+                 .where(F.col("distance_m") <= radius_m))
+
+
 def write_bucketed(spark: SparkSession, trips: DataFrame, folder: str, buckets: int,
                    key: str = PICKUP) -> DataFrame:
     """Store trips in ``buckets`` hash buckets of ``key``; a NULL key fails

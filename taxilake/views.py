@@ -15,6 +15,7 @@ min/max statistics instead of scanning the view.
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -167,3 +168,33 @@ class ViewCatalog:
                 current = self._table(name).current()
                 report.append((name, "failed", current.rows if current else None))
         return self.spark.createDataFrame(report, "view string, status string, row_count bigint")
+
+
+#: Of each view: the key columns in the order in which they are written out,
+#: the figure and the percent change.
+VIEW_COLUMNS: dict[str, tuple[list[str], str, str | None]] = {
+    "mv_avg_trip_duration_by_hour": (["pickup_hour"], "avg_trip_duration_minutes", None),
+    "mv_tips_mom_change": (["month", "pickup_hour"], "total_tips", "mom_percent_change"),
+    "mv_tips_qoq_change": (["quarter", "pickup_hour"], "total_tips", "qoq_percent_change"),
+    "mv_taxi_density": (["lon_grid", "lat_grid"], "taxi_count", None),
+    "mv_trips_by_day": (["trip_date"], "trip_count", None),
+}
+
+
+def changed_figures(catalog: ViewCatalog, versions: dict[str, int]) -> DataFrame:
+    """Rows of the dashboard views that appeared, vanished or changed since the
+    given version of each view, with their old and new figures."""
+    def figures(name: str, version: int | None, age: str) -> DataFrame:
+        keys, value, change = VIEW_COLUMNS[name]
+        key = F.concat_ws(" ", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])
+        return catalog.read(name, version=version).select(
+            F.lit(name).alias("view"), key.alias("view_key"), F.lit(True).alias(f"in_{age}"),
+            F.col(value).cast("bigint").alias(f"{age}_value"),
+            (F.col(change) if change else F.lit(None).cast("string")).alias(f"{age}_change"))
+
+    old, new = (functools.reduce(DataFrame.unionByName, [figures(n, at(n), age) for n in versions])
+                for age, at in (("old", versions.get), ("new", lambda name: None)))
+    same = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in ("value", "change")]
+    return (old.join(new, ["view", "view_key"], "full")
+               .where(~(F.col("in_old").eqNullSafe(F.col("in_new")) & same[0] & same[1]))
+               .select("view", "view_key", "old_value", "new_value", "old_change", "new_change"))

@@ -17,6 +17,8 @@ JOBS = {
     "archive_old_months": (storage.archive_old_months, job_statement),
     "restore_latest_snapshot": (storage.restore_latest_snapshot, job_statement),
     "restore_tables_and_views": (storage.restore_tables_and_views, job_statement),
+    "trips_near_place": (storage.trips_near_place, job_statement),
+    "clean_trips": (storage.clean_trips, job_statement),
     "preview_view_rows": (views.preview_view_rows, job_statement),
     "read_trips_by_day_view": (views.read_trips_by_day_view, job_statement),
     "view_keyed_lookup": (views.view_keyed_lookup, job_statement),
