@@ -7,9 +7,11 @@ table's rows after the load.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.functions.time import month_key, utc_date
@@ -18,6 +20,7 @@ from taxilake.plans.loading import LOADED, loaded_rows
 from taxilake.schema import PICKUP, TRIP_FIELDS, TRIP_SCHEMA
 from taxilake.session import fresh_dir
 from taxilake.sources.archives import archives_without_members, land_members
+from taxilake.sources.backups import back_up, restore_to
 from taxilake.sources.csv_files import list_files, read_lines
 from taxilake.sources.csv_lines import parse_trip_lines
 from taxilake.sources.loader import decide, load_files, stage_lines
@@ -211,8 +214,8 @@ ARCHIVE_RUNS = ("archive_id long, archive string, status string, files_loaded in
                 "failed_file string, table_rows long, view_trips long")
 
 
-def load_archives(spark: SparkSession, table: VersionedTable, views: SummedViews, folder: str,
-                  archives: DataFrame) -> DataFrame:
+def load_archives(spark: SparkSession, table: VersionedTable, views: SummedViews | None, folder: str,
+                  archives: DataFrame, after_run: Callable[[Row], object] = lambda run: None) -> DataFrame:
     """Load newly arrived ZIP archives into an existing trip table.
 
     ``archives`` lists them: ``archive_id``, ``archive`` (its name in reports),
@@ -224,8 +227,9 @@ def load_archives(spark: SparkSession, table: VersionedTable, views: SummedViews
 
     All archives are unpacked and judged in one pass; a run then only appends
     its rows.  Archives of which the table already holds files are left out, so
-    a stopped load can be started again.  Returns a row per run, as in
-    ``ARCHIVE_RUNS``.
+    a stopped load can be started again.  Without ``views``, only the table is
+    loaded.  ``after_run`` is called with the archive's row after each run.
+    Returns a row per run, as in ``ARCHIVE_RUNS``.
     """
     base = fresh_dir(spark, "archive-runs")
     done, landed = table.ledger(), land_members(spark, folder, f"{base}/unpacked", "csv_top")
@@ -258,13 +262,14 @@ def load_archives(spark: SparkSession, table: VersionedTable, views: SummedViews
         error = outcome.bad.error if outcome and outcome.bad else broken.get(run.file)
         if error:
             log.error("load of archive %s failed: %s", run.archive, error)
-        else:
+        elif views:
             views.refresh(table)
-        if view_trips is None or not error:
+        if views and (view_trips is None or not error):
             view_trips = views.catalog.read("mv_trips_by_day").agg(F.sum("trip_count")).first()[0]
         report.append((run.archive_id, run.archive, "failed" if error else "loaded", outcome.files if outcome else 0,
                        outcome.rows if outcome else 0, outcome.bad.path if outcome and outcome.bad else None,
                        table.current().rows, view_trips))
+        after_run(run)
     return spark.createDataFrame(report, ARCHIVE_RUNS)
 
 
@@ -282,6 +287,22 @@ def load_archives_into_trips(spark: SparkSession, data_dir: str, folder: str, ar
     return load_archives(spark, table, views, folder, archives)
 
 
+def restore_to_point_in_time(spark: SparkSession, data_dir: str, folder: str, archives: DataFrame,
+                             moment: dt.datetime = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Back up the stored trips, load archives with a backup after each run, and
+    put the table back as it stood at ``moment``.
+
+    Runs are dated by their archives' arrival, and the stored trips before all.
+    """
+    table, backups = new_trip_table(spark), fresh_dir(spark, "backups")
+    table.append(read_trips(spark, data_dir), note="initial copy")
+    back_up(table, backups, dt.datetime.min.replace(tzinfo=dt.timezone.utc))
+    load_archives(spark, table, None, folder, archives,
+                  lambda run: back_up(table, backups, run.arrived_at.astimezone(dt.timezone.utc)))
+    restore_to(table, backups, moment)
+    return table.read()
+
+
 def withdraw_repeat_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every good delivered CSV file, then take the repeated deliveries back out."""
     feed_files, feed_lines = read_feed_files(spark, data_dir), read_feed_lines(spark, data_dir)
