@@ -1,12 +1,11 @@
 """Connected components of a graph given as DataFrames.
 
-Each vertex starts labelled with its own id; every round takes the smallest
-label among a vertex and its neighbours (one join and one aggregation), then
-jumps each label to its own label's label, which shortens long chains
-quickly.  Labels only decrease and stay inside the component, so when a
-round changes nothing every vertex carries its component's smallest id.
+Links are rewired to the smallest neighbour, from both sides in turn, until
+every component is a star around its smallest node.  That takes a few rounds
+even for long chains.  A node's neighbours are only ever reduced to their
+minimum, never gathered, so nodes with very many links are no burden.
 
-Each round's labels are checkpointed to the session's checkpoint folder, so
+Each round's links are checkpointed to the session's checkpoint folder, so
 the plan stays short however many rounds run and a lost executor costs at
 most one round.
 """
@@ -19,26 +18,35 @@ from pyspark.sql import functions as F
 from taxilake.session import storage_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def larger_to_smallest(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to its smallest neighbour.
+
+    Links run from the larger node ``a`` to the smaller ``b``.
+    """
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m"))
+    return (both.join(least, "a").where(F.col("b") > F.col("a"))
+                .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
+
+
+def smaller_to_smallest(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    return (links.join(least, "a").where(F.col("b") != F.col("m"))
+                 .select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .union(least.select("a", F.col("m").alias("b"))).distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every vertex; component is the smallest id of
     its component.  ``vertices`` has ``id``; ``edges`` has ``src``, ``dst``
     (either direction is enough)."""
     storage_root(vertices.sparkSession)  # checkpoints need the shared folder
-    both = (edges.select("src", "dst")
-                 .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                 .distinct().checkpoint())
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                       .select(F.col("dst").alias("id"), "label"))
-        best = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
-        jumped = (best.alias("v").join(best.alias("p"), F.col("v.label") == F.col("p.id"), "left")
-                      .select(F.col("v.id").alias("id"),
-                              F.least(F.col("v.label"), F.coalesce(F.col("p.label"), F.col("v.label")))
-                              .alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                         .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if not changed:
-            return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    links = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct().checkpoint()
+    before, now = None, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+    while now != before:
+        links = smaller_to_smallest(larger_to_smallest(links)).checkpoint()
+        before, now = now, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+    return vertices.join(links.select(F.col("a").alias("id"), "b"), "id", "left").select(
+        "id", F.coalesce("b", "id").alias("component"))
