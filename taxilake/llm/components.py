@@ -6,22 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.staging import staged
-
-
-def _to_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of each node to its smallest neighbour."""
-    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m"))
-    return (both.join(least, "a").where(F.col("b") > F.col("a"))
-            .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
-
-
-def _smaller_to_smallest(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of these."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    return (edges.join(least, "a").where(F.col("b") != F.col("m"))
-            .select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .union(least.select("a", F.col("m").alias("b"))).distinct())
+from taxilake.operators.components import larger_to_smallest, smaller_to_smallest
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -46,4 +31,4 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         state = mark
-        current = staged(spark, _smaller_to_smallest(_to_smallest_neighbour(current)), "links")
+        current = staged(spark, smaller_to_smallest(larger_to_smallest(current)), "links")

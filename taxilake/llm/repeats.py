@@ -17,8 +17,9 @@ over the text narrow it down:
    windows across the edges of a common line, meet by their own hash instead.
 
 The merged sketch is one bit per cell ("seen twice or more") and has a fixed
-size, beside a short list of the cells that are seen often.  On a corpus that overfills it, more windows pass on to the exact
-grouping; the result stays the same.
+size, and so has the list of the cells that are seen often.  On a corpus that
+overfills the sketch, more windows pass on to the exact grouping; the result
+stays the same.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from taxilake.llm.rows import held, released
 from taxilake.llm.words import WordHashes, bounded_slices, mix, utf8, window_hashes
 
 SLICE_BITS = 20
+#: At most so many cells of a slice are listed as frequent.
+OFTEN_CELLS = 1 << 13
 SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 #: 96 bits that stand for a window's words, beside its group.
 HASH = np.dtype([("one", "<u8"), ("two", "<u4")])
@@ -112,10 +115,12 @@ def _merged_slices(often: int):
             for part in batch.column("cells"):
                 code = np.frombuffer(part.as_buffer(), np.uint32)
                 seen[code & np.uint32((1 << SLICE_BITS) - 1)] += 1 << (code >> np.uint32(SLICE_BITS)).astype(np.int64)
-        number = key[0].as_py()
+        number, total = key[0].as_py(), int(seen.sum())
+        # No more than OFTEN_CELLS cells can hold this share of the slice's total each.
+        listed = np.flatnonzero(seen >= max(often, total // OFTEN_CELLS + 1))
         yield pa.RecordBatch.from_pydict({
-            "slice": [number], "total": [int(seen.sum())], "twice": [np.packbits(seen > 1).tobytes()],
-            "often": [(np.flatnonzero(seen >= often) + (number << SLICE_BITS)).tobytes()]})
+            "slice": [number], "total": [total], "twice": [np.packbits(seen > 1).tobytes()],
+            "often": [(listed + (number << SLICE_BITS)).tobytes()]})
     return run
 
 
@@ -267,7 +272,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, *, window: int = 20, g
 
     The sketch takes ``sketch_depth * 2**sketch_bits`` bits (32 MB) in each
     task, on the driver and in the broadcast, at any corpus size.  Windows whose
-    anchor is seen ``often`` times are spread over many tasks.
+    anchor is seen ``often`` times are spread over many tasks; the list of these
+    anchors takes 16 MB at most, as the bar rises with the corpus.
     """
     if sketch_bits < SLICE_BITS or gram > window:
         raise ValueError("sketch_bits must be 20 or more, and gram at most window")

@@ -4,11 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from taxilake.llm.components import connected_components
 from taxilake.llm.near_duplicates import near_duplicates, without_near_duplicates
-from taxilake.llm.repeats import suspected_windows, without_repeats
+from taxilake.llm.repeats import OFTEN_CELLS, SLICE_BITS, _merged_slices, suspected_windows, without_repeats
 from taxilake.llm.shingles import shingle_sets
 from tests.llm.texts import corpus, frame
 
@@ -119,6 +121,17 @@ def test_windows_around_a_common_line_are_spread(spark):
     assert windows.total() >= 600 and max(windows.values()) < windows.total() / 5
 
 
+def test_list_of_frequent_anchors_is_bounded():
+    """Every cell is seen 16 times, and one of them 4,096 times more."""
+    cells = np.arange(1 << SLICE_BITS, dtype=np.uint32) | np.uint32(4 << SLICE_BITS)
+    more = np.array([77 | 12 << SLICE_BITS], np.uint32)
+    batch = pa.RecordBatch.from_pydict({"cells": [cells.tobytes(), more.tobytes()]})
+    for often, listed in ((2, [77 + (3 << SLICE_BITS)]), (5_000, [])):
+        merged, = _merged_slices(often)((pa.scalar(3),), iter([batch]))
+        assert np.frombuffer(merged["often"][0].as_py(), np.int64).tolist() == listed
+    assert OFTEN_CELLS < 1 << SLICE_BITS
+
+
 def test_white_space_between_kept_words_stays(spark):
     passage = " ".join(f"p{i}" for i in range(20))
     rows = [(1, f"{passage}", None, None, None), (2, f" a\n\nb {passage}\nc\td ", None, None, None)]
