@@ -67,6 +67,12 @@ def test_members_are_read_apart_and_in_bounded_batches(monkeypatch):
     assert len(lines) == 5 * 302 + 2
 
 
+def test_archives_without_members_are_reported(tmp_path):
+    make(str(tmp_path), "empty.zip", {})
+    (task,) = ArchiveReader(str(tmp_path), "csv_top").partitions()
+    assert [(m.path, m.error) for m in task.members] == [(None, "archive empty.zip holds no CSV member")]
+
+
 def test_archives_load_as_runs_on_an_existing_table(spark):
     folder = tempfile.mkdtemp(prefix="zips-")
     make(folder, "1.zip", {"b.csv": [HEADER, ROW], "a.csv": [HEADER, ROW, ROW], "sub/c.csv": [HEADER, BAD]})
