@@ -73,6 +73,14 @@ def test_archives_without_members_are_reported(tmp_path):
     assert [(m.path, m.error) for m in task.members] == [(None, "archive empty.zip holds no CSV member")]
 
 
+def test_archives_with_broken_names_are_reported(tmp_path):
+    make(str(tmp_path), "name.zip", {"é.csv": [HEADER, ROW]})
+    # Damaged for the test: the name is marked as UTF-8 but isn't.
+    (tmp_path / "name.zip").write_bytes((tmp_path / "name.zip").read_bytes().replace("é".encode(), b"\xff\xff"))
+    (task,) = ArchiveReader(str(tmp_path), "csv_top").partitions()
+    assert [m.path for m in task.members] == [None] and "can't be read" in task.members[0].error
+
+
 def test_archives_load_as_runs_on_an_existing_table(spark):
     folder = tempfile.mkdtemp(prefix="zips-")
     make(folder, "1.zip", {"b.csv": [HEADER, ROW], "a.csv": [HEADER, ROW, ROW], "sub/c.csv": [HEADER, BAD]})
