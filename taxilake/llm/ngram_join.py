@@ -9,8 +9,10 @@
    sets must share one of the first of these, so n-grams that very many texts
    hold (a common line, a licence) bring no texts together.
 4. Classes that are connected in this way are compared in a prefix tree, which
-   holds a bounded block of them.  Blocks of the same connected classes are
-   compared with each other until all links between their groups are known.
+   holds a bounded block of them.  Where connected classes take more than one
+   block, a class is then compared with those outside its own group that share
+   one of its rare n-grams, and no others.  So many classes that are connected
+   but not similar, as in any large corpus, don't all meet each other.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from taxilake.llm.prefix_tree import PrefixTree
 from taxilake.llm.shingles import shingle_set, shingle_sets
 from taxilake.llm.staging import staged
 from taxilake.llm.words import WordHashes, bounded_slices, utf8
+from taxilake.operators.bitmaps import possibly_among
 
 
 def first_values(size: int, percent: int) -> tuple[int, int]:
@@ -61,15 +64,21 @@ def _first_values(size: int, percent: int):
     return run
 
 
-def _possible_links(spark: SparkSession, classes: DataFrame) -> DataFrame:
-    """Pairs that connect all classes which may be similar."""
+def _rare_values(spark: SparkSession, classes: DataFrame) -> DataFrame:
+    """Values of each class (``node``) of which any two similar ones share at least one."""
     values = classes.select("node", "need", F.explode("first_values").alias("value"))
-    shared = values.join(values.groupBy("value").count().where("count > 1"), "value")
+    counts = staged(spark, values.groupBy("value").count().where("count > 1"), "shared-values")
+    # Most values are held once.  A bitmap of the others keeps them out of the shuffle.
+    shared = possibly_among(values, counts.select(F.col("value").alias("id")), "value").join(counts, "value")
     rare_first = shared.groupBy("node", "need").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("held"))
     # Values that no other set holds come before these; the last need - 1 can be left out.
     keys = rare_first.where(F.size("held") >= F.col("need")).select("node", F.explode(
         F.slice("held", F.lit(1), F.size("held") - F.col("need") + 1)).alias("key")).select("node", "key.value")
-    keys = staged(spark, keys, "rare-values")
+    return staged(spark, keys, "rare-values")
+
+
+def _possible_links(keys: DataFrame) -> DataFrame:
+    """Pairs that connect all classes which may be similar."""
     firsts = keys.groupBy("value").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     return keys.join(firsts, "value").where("node != first").select("first", "node").distinct()
 
@@ -111,21 +120,21 @@ def _every(blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), blocks - 1))
 
 
-def ngram_links(spark: SparkSession, sets: DataFrame, near: DataFrame, percent: int, block_sets: int,
-                block_shingles: int) -> DataFrame:
+def ngram_links(spark: SparkSession, sets: DataFrame, near: DataFrame, keys: DataFrame, percent: int,
+                block_sets: int, block_shingles: int) -> DataFrame:
     """Links that connect all similar sets.
 
     ``near`` has each ``node`` with the ``main`` node of those it may be linked
-    with.  Returns pairs of nodes whose sets are similar, not all of them, but
+    with, and ``keys`` values of each node, of which similar sets share one.  Returns pairs of nodes whose sets are similar, not all of them, but
     enough to connect every two that are.
     """
     def compared(rows: DataFrame) -> DataFrame:
         return staged(spark, rows.join(sets, "node").repartition("main", "block").sortWithinPartitions(
             "main", "block", "node").mapInArrow(_compare(percent), "a binary, b binary"), "set-links")
 
-    sizes = near.join(sets.select("node", (F.octet_length("shingles") / 8).alias("n")), "node").groupBy("main").agg(
-        F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n") / block_shingles)).cast("int").alias("blocks"))
-    placed = staged(spark, near.join(sizes, "main"), "tree-blocks")
+    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n") / block_shingles)).cast("int")
+    near = near.join(sets.select("node", (F.octet_length("shingles") / 8).alias("n")), "node")
+    placed = staged(spark, near.join(near.groupBy("main").agg(blocks.alias("blocks")), "main"), "tree-blocks")
     yes, no = F.lit(True), F.lit(False)
     # Each block is searched for all its sets.  The main node is in every block, so near copies of it meet there.
     own = placed.select("main", _dealt(F.col("blocks")).alias("block"), "node", F.col("node").alias("root"),
@@ -136,18 +145,23 @@ def ngram_links(spark: SparkSession, sets: DataFrame, near: DataFrame, percent:
         "main", "block", "node", F.col("node").alias("root"), yes.alias("held"), yes.alias("asks"))
     links = compared(own.union(guests))
 
-    # Sets outside the largest group of their connected classes are searched for in all blocks.
+    # Of the sets with a value in common, those outside the largest group are searched for among all of them.
+    # What meets is gathered by that group, so sets that share many values meet once.
     roots = connected_components(spark, links)
-    rooted = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    largest = rooted.groupBy("main", "root").count().groupBy("main").agg(F.max_by("root", "count").alias("largest"))
-    rooted = staged(spark, rooted.join(largest, "main"), "open-sets")
-    asking = rooted.where("root != largest")
-    turns = asking.groupBy("main").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("turns"))
+    rooted = staged(spark, large.join(roots, "node", "left").select(
+        "node", "n", F.coalesce("root", "node").alias("root")), "rooted-sets")
+    shared = possibly_among(keys, rooted.select(F.col("node").alias("id")), "node").join(rooted, "node")
+    largest = shared.groupBy("value", "root").count().groupBy("value").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    met = staged(spark, shared.join(largest, "value").select("main", "node", "root", "n").distinct(), "open-sets")
+    asking = met.where("root != main")
+    homes, turns = (rows.groupBy("main").agg(blocks.alias(name)) for rows, name in ((met, "blocks"), (asking, "turns")))
+    met, asking = (rows.join(homes, "main").join(turns, "main") for rows in (met, asking))
     block = F.col("home") * F.col("turns") + F.col("turn")
-    held = rooted.join(turns, "main").select("main", _dealt(F.col("blocks")).alias("home"), "turns", _every(
+    held = met.select("main", _dealt(F.col("blocks")).alias("home"), "turns", _every(
         F.col("turns")).alias("turn"), "node", "root").select("main", block.alias("block"), "node", "root",
                                                              yes.alias("held"), no.alias("asks"))
-    asks = asking.join(turns, "main").select("main", _every(F.col("blocks")).alias("home"), "turns", _dealt(
+    asks = asking.select("main", _every(F.col("blocks")).alias("home"), "turns", _dealt(
         F.col("turns"), 1).alias("turn"), "node", "root").select("main", block.alias("block"), "node", "root",
                                                                 no.alias("held"), yes.alias("asks"))
     return links.union(compared(held.union(asks)))
@@ -173,11 +187,12 @@ def similar_documents(spark: SparkSession, docs: DataFrame, *, shingle_words: in
     classes = staged(spark, read.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("need").alias("need"),
         F.first("first_values").alias("first_values")), "set-classes")
-    near = staged(spark, connected_components(spark, _possible_links(spark, classes)).select(
+    keys = _rare_values(spark, classes)
+    near = staged(spark, connected_components(spark, _possible_links(keys)).select(
         "node", F.col("root").alias("main")), "near-classes")
     sets = staged(spark, shingle_sets(docs, classes.select("node", "doc_id").join(near, "node", "left_semi"),
                                       shingle_words).dropDuplicates(["node"]), "ngram-sets")
-    roots = connected_components(spark, ngram_links(spark, sets, near, percent, block_sets, block_shingles))
+    roots = connected_components(spark, ngram_links(spark, sets, near, keys, percent, block_sets, block_shingles))
     groups = classes.select("node", "doc_id").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     groups = groups.join(groups.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select(

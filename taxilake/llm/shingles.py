@@ -7,10 +7,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.llm.words import ASCII_LOWER, WordHashes, bounded_slices, utf8, window_hashes
+from taxilake.operators.bitmaps import possibly_among
 
 
 def shingle_set(text: bytes | None, size: int, hashes: WordHashes) -> np.ndarray:
@@ -36,26 +37,6 @@ def _set_reader(size: int):
     return run
 
 
-def possibly_among(docs: DataFrame, ids: DataFrame, bits: int = 27) -> DataFrame:
-    """The documents whose id may be among ``ids``, to shuffle fewer texts.
-
-    The ids are marked in a bitmap of ``2**bits`` bits, 16 MB in parts of 4 KB,
-    which is small enough to broadcast whatever their number.  None of them is
-    missed; others pass where their marks coincide.
-    """
-    def mark(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(1 << bits))
-
-    marks = ids.select(F.bitmap_bucket_number(mark("id")).alias("part"),
-                       F.bitmap_bit_position(mark("id")).alias("bit")).groupBy("part").agg(
-        F.bitmap_construct_agg("bit").alias("marks"))
-    own = docs.withColumn("bit", F.bitmap_bit_position(mark("doc_id")).cast("int")).withColumn(
-        "part", F.bitmap_bucket_number(mark("doc_id")))
-    byte = F.conv(F.hex(F.expr("substring(marks, bit div 8 + 1, 1)")), 16, 10).cast("int")
-    return own.join(F.broadcast(marks), "part").where(
-        F.getbit(byte, F.pmod("bit", F.lit(8))) == 1).select(*docs.columns)
-
-
 def shingle_sets(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
     """The shingle sets of ``classes`` (``node``, and ``doc_id`` of a document with this set).
 

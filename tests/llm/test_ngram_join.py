@@ -75,3 +75,21 @@ def test_tree_finds_a_link_to_every_similar_group():
         tree = PrefixTree(sets, list(range(80)), 80)
         found = tree.links(own, "own", np.zeros(300, np.int8))
         assert sorted(found) == [i for i, other in enumerate(sets) if similar(own.tolist(), other.tolist())]
+
+
+def test_connected_but_unlike_texts_are_not_all_compared(spark, monkeypatch):
+    """Texts of which only neighbours share n-grams are connected in chains; a
+    set must not meet a whole chain for that."""
+    from taxilake.llm import ngram_join
+
+    steps, staged = {}, ngram_join.staged
+    monkeypatch.setattr(ngram_join, "staged", lambda spark, rows, purpose: steps.setdefault(
+        purpose, staged(spark, rows, purpose)))
+    word = lambda n: f"link{n}"
+    # Made up for the test: each text shares 15 of its 17 four-word sequences with the next one.
+    rows = [(n, " ".join(word(w) for w in range(n * 2, n * 2 + 20)), None, None, None) for n in range(60)]
+    found = similar_documents(spark, frame(spark, rows), block_sets=4).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    chains, met = ([r["count"] for r in steps[name].groupBy("main").count().collect()]
+                   for name in ("near-classes", "open-sets"))
+    assert max(chains) > 30 and 0 < max(met) < 20
