@@ -160,7 +160,8 @@ def restate_views_after_corrections(spark: SparkSession, data_dir: str) -> DataF
 def sync_reporting_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the live trip table, then carry what differs over to a reporting
     copy made before; returns the records that the two held in different numbers."""
-    copy, live = (_trips_by_month(spark, data_dir, purpose) for purpose in ("reporting", "live"))
+    live, copy = _trips_by_month(spark, data_dir, "live"), _trip_table(spark, "reporting")
+    layouts.exchange_by_month(copy, [], live.read().limit(0), "initial copy", kept=live.read())
     layouts.apply_corrections(live, _latest_corrections(spark, data_dir))
     return sync_copy(copy, live.read(), fresh_dir(spark, "differences"))
 

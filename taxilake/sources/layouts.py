@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from taxilake.functions.geo import box_filter, boxes_around, distance_m, place_code
 from taxilake.functions.time import month_key, month_label, utc_date
-from taxilake.schema import PICKUP, TRIP_FIELDS
+from taxilake.operators.bitmaps import possibly_among, surely_not_among
+from taxilake.schema import PICKUP, TRIP_FIELDS, TRIP_SCHEMA
 from taxilake.sources.store import VersionedTable
 
 
@@ -38,9 +39,26 @@ def month_of(folder: str) -> str | None:
     return month if found else None
 
 
-def exchange_by_month(table: VersionedTable, folders: list[str], trips: DataFrame, note: str) -> None:
-    """Put ``trips`` in the place of the given folders, in a folder for each month."""
-    table.exchange(folders, trips.withColumn("pickup_month", pickup_month()), "pickup_month", note)
+def exchange_by_month(table: VersionedTable, folders: list[str], trips: DataFrame, note: str,
+                      kept: DataFrame | None = None) -> None:
+    """Put ``trips`` in the place of the given folders, in a folder for each month.
+
+    ``kept`` are more trips of those folders, which aren't shuffled again where
+    they come from month folders.
+    """
+    if kept is not None and not all(map(month_of, folders)):
+        trips, kept = trips.unionByName(kept), None
+    trips = trips.withColumn("pickup_month", pickup_month())
+    if kept is None:
+        table.exchange(folders, trips, "pickup_month", note)
+    else:
+        table.exchange(folders, kept.withColumn("pickup_month", pickup_month()).unionByName(
+            trips.hint("rebalance", "pickup_month")), "pickup_month", note, gathered=True)
+
+
+def record_mark(prefix: str = "") -> F.Column:
+    """A hash of the whole trip record; equal records have equal ones."""
+    return F.xxhash64(*[F.col(f"{prefix}{f.name}").cast(f.dataType) for f in TRIP_SCHEMA])
 
 
 def months_between(start: dt.datetime, end: dt.datetime) -> list[str]:
@@ -174,7 +192,8 @@ def apply_corrections(table: VersionedTable, corrections: DataFrame) -> None:
     ``corrections`` holds, per corrected record, its 19 original columns
     prefixed ``old_`` and its 19 corrected columns.  Every stored row equal
     to an original (NULL equal to NULL) is replaced by the correction; other
-    rows are kept.  One join keyed on the whole record, then one commit.  Of a
+    rows are kept.  One join keyed on the whole record, which only rows that may be
+    among the originals go through, then one commit.  Of a
     table kept in month folders, only the months of the originals are read and
     written again; corrected trips of other months get folders beside the old.
     """
@@ -185,7 +204,9 @@ def apply_corrections(table: VersionedTable, corrections: DataFrame) -> None:
     touched = [folder for folder in table.current().data_dirs if month_of(folder) in months | {None}]
     if not touched:
         return
-    rows = table.spark.read.schema(table.read().schema).parquet(*touched)
+    stored = table.spark.read.schema(table.read().schema).parquet(*touched).withColumn("_mark", record_mark())
+    marks = keyed.select(record_mark("old_").alias("id"))
+    rows, kept = (part(stored, marks, "_mark").drop("_mark") for part in (possibly_among, surely_not_among))
     cond = None
     for c, o in zip(TRIP_FIELDS, old):
         term = rows[c].eqNullSafe(keyed[o])
@@ -193,7 +214,7 @@ def apply_corrections(table: VersionedTable, corrections: DataFrame) -> None:
     joined = rows.join(keyed, cond, "left")
     fixed = joined.select(*[F.when(F.col("__fixed").isNotNull(), F.col(f"__fixed.{c}"))
                             .otherwise(rows[c]).alias(c) for c in TRIP_FIELDS])
-    exchange_by_month(table, touched, fixed, "corrections applied")
+    exchange_by_month(table, touched, fixed, "corrections applied", kept)
 
 
 def open_bucketed(spark: SparkSession, folder: str, buckets: int, key: str = PICKUP) -> DataFrame:

@@ -183,17 +183,18 @@ class VersionedTable:
         return commit
 
     def exchange(self, folders: list[str], rows: DataFrame, split_by: str | None = None,
-                 note: str | None = None) -> Commit:
+                 note: str | None = None, gathered: bool = False) -> Commit:
         """Commit ``rows`` in the place of some of the table's folders; all
         other folders stay as they are, without being read or written.
 
         With ``split_by``, a column of ``rows`` beside the table's own, each of
-        its values gets a folder, so that later exchanges can be smaller.
+        its values gets a folder, so that later exchanges can be smaller.  Rows
+        that lie together by it already (``gathered``) are written without a shuffle.
         """
         previous = self.current()
         held = previous.data_dirs if previous else []
         schema = rows.drop(split_by).schema if split_by else rows.schema
-        written = self._write_data(rows.hint("rebalance", split_by) if split_by else rows,
+        written = self._write_data(rows.hint("rebalance", split_by) if split_by and not gathered else rows,
                                    partition_by=[split_by] if split_by else None)
         new = meta.list_dirs(written) if split_by else [written]
         # Parquet keeps row counts in its footers, so counting reads no rows.

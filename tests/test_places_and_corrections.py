@@ -14,7 +14,7 @@ from taxilake.functions.geo import boxes_around
 from taxilake.plans.zone_reports import fewest_taxis_by_day
 from taxilake.schema import TRIP_SCHEMA
 from taxilake.session import fresh_dir
-from taxilake.sources import layouts
+from taxilake.sources import layouts, replicas
 from taxilake.sources.replicas import record_differences, sync_copy
 from taxilake.sources.store import VersionedTable
 from taxilake.view_sums import SummedViews
@@ -132,6 +132,27 @@ def test_a_copy_is_brought_in_line_by_its_differences(spark):
     assert sync_copy(copy, live.read(), fresh_dir(spark, "d")).count() == 0
 
 
+def test_only_trips_that_differ_are_gathered_again(spark, monkeypatch):
+    """Trips that a correction or a sync leaves alone stay where they lie in their month."""
+    copy, live = (VersionedTable(spark, fresh_dir(spark, name), TRIP_SCHEMA) for name in ("copy", "live"))
+    for table in (copy, live):
+        layouts.exchange_by_month(table, [], edge_trips(spark), "start")
+    gathered, exchange = [], layouts.exchange_by_month
+
+    def counted(table, folders, trips, note, kept=None):
+        gathered.append((trips.count(), kept.count() if kept is not None else 0))
+        exchange(table, folders, trips, note, kept)
+
+    for module in (layouts, replicas):
+        monkeypatch.setattr(module, "exchange_by_month", counted)
+    wrong, fixed = (trip("2015-01-15 08:00:00", "2015-01-15 08:02:00", -73.9855, 40.7585, tip) for tip in ("1.25", "7.77"))
+    layouts.apply_corrections(live, corrections(spark, [(wrong, fixed)]))
+    sync_copy(copy, live.read(), fresh_dir(spark, "d"))
+    assert [n for n, _ in gathered] == [1, 1] and all(kept > 0 for _, kept in gathered)
+    assert record_differences(copy.read(), live.read()).count() == 0
+    assert copy.current().rows == live.current().rows == edge_trips(spark).count()
+
+
 def test_fewest_taxis_is_the_best_matching(spark):
     rng = random.Random(3)
     cells = spark.createDataFrame([(1, "-73.980", "40.750"), (2, "-73.970", "40.750")], "zone_id long, x string, y string").select(
